@@ -65,3 +65,21 @@ def card_decryption_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The card decryption job over the card files held in ``card_lines``."""
     out_dir = f"{job_folder(spark, 'card_decryption')}/out"
     return run_card_decryption(spark, _parsed(spark, tables_dir), CARD_KEY, out_dir)
+
+
+# Reference SQL (DuckDB): positional fields and rendered lines.
+CARD_FIELDS_SQL = """
+WITH parts AS (SELECT line_id, file_name, line_no, string_split(line, ',') AS f FROM card_lines)
+SELECT line_id, file_name, line_no, len(f)::INTEGER AS n_fields,
+       f[1] AS cardMasking, f[2] AS tokenNo, f[3] AS phone, f[4] AS holderName,
+       f[5] AS f6no, f[6] AS l4no, f[7] AS clientUserId, f[8] AS cardNumber
+FROM parts
+"""
+CARD_LINES_RENDERED_SQL = f"""
+SELECT line_id,
+       concat_ws(',', coalesce(cardMasking, 'null'), coalesce(tokenNo, 'null'), coalesce(phone, 'null'),
+                 coalesce(holderName, 'null'), coalesce(f6no, 'null'), coalesce(l4no, 'null'),
+                 coalesce(clientUserId, 'null'))
+       || CASE WHEN cardNumber IS NOT NULL AND cardNumber <> '' THEN ',' || cardNumber ELSE '' END AS out_line
+FROM ({CARD_FIELDS_SQL})
+"""

@@ -57,3 +57,30 @@ def fraud_alerts_event_gap_stream(spark: SparkSession, tables_dir: str) -> DataF
 def fraud_alerts_wall_clock_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming alerts whose 60 s expiry runs on the engine's processing-time clock."""
     return _stream_alerts(spark, tables_dir, "wall_clock", "fraud_wall_clock").select(*STREAM_COLUMNS)
+
+
+# Reference SQL (DuckDB): each row paired with the account's previous row in arrival order.
+_PAIRED = """WITH paired AS (
+  SELECT account_id, txn_seq, amount, event_ms, arrival_ts,
+         lag(txn_seq) OVER w AS small_txn_seq, lag(amount) OVER w AS small_amount,
+         lag(event_ms) OVER w AS small_event_ms, lag(arrival_ts) OVER w AS small_arrival_ts
+  FROM account_txns
+  WINDOW w AS (PARTITION BY account_id ORDER BY arrival_ts, txn_seq)
+), alerts AS (
+  SELECT *, amount AS large_amount, event_ms - small_event_ms AS gap_ms,
+         'Alert{id=' || account_id::VARCHAR || '}' AS alert_line
+  FROM paired
+  WHERE small_txn_seq IS NOT NULL AND NOT isnan(amount) AND amount > 500.0
+    AND NOT isnan(small_amount) AND small_amount < 1.0
+)"""
+
+FRAUD_ALERTS_SQL = (f"{_PAIRED} SELECT account_id, txn_seq, small_txn_seq, small_amount, large_amount "
+                    "FROM alerts")
+FRAUD_ALERTS_EVENT_GAP_SQL = (f"{_PAIRED} SELECT account_id, txn_seq, small_txn_seq, small_amount, "
+                              "large_amount, gap_ms FROM alerts WHERE gap_ms < 60000")
+FRAUD_ALERTS_EVENT_GAP_LINES_SQL = (f"{_PAIRED} SELECT account_id, txn_seq, small_amount, large_amount, "
+                                    "alert_line FROM alerts WHERE gap_ms < 60000")
+FRAUD_ALERTS_ARRIVAL_GAP_LINES_SQL = (
+    f"{_PAIRED} SELECT account_id, txn_seq, small_amount, large_amount, alert_line FROM alerts "
+    "WHERE epoch_us(arrival_ts) - epoch_us(small_arrival_ts) < 60000000")
+ACCOUNT_TXNS_SQL = "SELECT txn_seq, account_id, event_ms, amount, arrival_ts FROM account_txns"

@@ -73,3 +73,16 @@ def adult_holders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = keep(spark, H.adults(read_table(spark, tables_dir, "holders")), "adult_holders")
     print_lines(kept, "line")
     return kept
+
+
+# Reference SQL (DuckDB).
+PEOPLE_SQL = "SELECT holder_id::INTEGER AS ID, name AS NAME, strftime(dob, '%Y-%m-%d') AS DOB FROM holders"
+ORDERS_SQL = "SELECT order_id::INTEGER AS ORDER_ID, prod AS PROD, color AS COLOR FROM holder_orders"
+PERSON_12_SQL = f"SELECT * FROM ({PEOPLE_SQL}) WHERE ID = 12"
+PEOPLE_WITH_ORDERS_SQL = (f"SELECT p.ID, p.NAME, p.DOB, o.COLOR FROM ({PEOPLE_SQL}) p "
+                          f"JOIN ({ORDERS_SQL}) o ON p.ID = o.ORDER_ID")
+TABLE_QUERIES_SQL = (f"SELECT 'select' AS query, ID, NAME, DOB, NULL::VARCHAR AS COLOR FROM ({PEOPLE_SQL}) "
+                     f"UNION ALL SELECT 'by_id', ID, NAME, DOB, NULL::VARCHAR FROM ({PERSON_12_SQL}) "
+                     f"UNION ALL SELECT 'join', ID, NAME, DOB, COLOR FROM ({PEOPLE_WITH_ORDERS_SQL})")
+ADULTS_SQL = ("SELECT holder_id, name, age, name || ': age ' || age::VARCHAR AS line "
+              "FROM holders WHERE age >= 18")

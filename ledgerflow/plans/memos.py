@@ -21,3 +21,17 @@ def memo_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     print_lines(counts, F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"),
                                  F.lit(")")))
     return counts
+
+
+# Reference SQL (DuckDB): tokens at single spaces, trailing empty tokens dropped.
+MEMO_TOKENS_SQL = """
+WITH split AS (
+  SELECT line_id,
+         CASE WHEN text = '' THEN ['']
+              WHEN rtrim(text, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(text, ' '), ' ') END AS toks
+  FROM memo_lines WHERE text IS NOT NULL
+)
+SELECT line_id, unnest(generate_series(1, len(toks)))::INTEGER AS pos, unnest(toks) AS token FROM split
+"""
+WORD_COUNTS_SQL = f"SELECT token AS word, COUNT(*)::BIGINT AS count FROM ({MEMO_TOKENS_SQL}) GROUP BY token"

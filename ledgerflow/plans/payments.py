@@ -110,3 +110,86 @@ def user_totals_batch_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     """The streaming totals job's per-micro-batch updates: ``batch_id, UserId, AmountTT``."""
     updates = UT.read_updates(spark, _run_totals_stream(spark, tables_dir))
     return updates.select("batch_id", "UserId", "AmountTT")
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what each query returns.
+
+# Every message decoded: typed fields and fault (null when accepted).
+DECODED_PAYMENTS_SQL = r"""
+WITH msg AS (
+  SELECT msg_offset, msg_ts, TRY(decode(value)) AS raw FROM payment_messages
+), obj AS (
+  SELECT *, coalesce(TRY(json_type(raw::JSON)) = 'OBJECT', false) AS is_object FROM msg
+), txt AS (
+  SELECT *,
+    CASE WHEN is_object THEN json_extract_string(raw, '$.transId') END AS t_transId,
+    CASE WHEN is_object THEN json_extract_string(raw, '$.amount') END AS t_amount,
+    CASE WHEN is_object THEN json_extract_string(raw, '$.totalAmount') END AS t_totalAmount,
+    CASE WHEN is_object THEN json_extract_string(raw, '$.userId') END AS userId,
+    CASE WHEN is_object THEN json_extract_string(raw, '$.transTime') END AS transTime,
+    CASE WHEN is_object THEN json_extract_string(raw, '$.bank') END AS bank,
+    CASE WHEN is_object THEN json_extract_string(raw, '$.status') END AS status,
+    CASE WHEN is_object THEN json_keys(raw) END AS keys
+  FROM obj
+), num AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_transId, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(t_transId AS DECIMAL(38, 18))) AS BIGINT) END AS n_transId,
+    CASE WHEN regexp_full_match(t_amount, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(t_amount AS DECIMAL(38, 18))) AS BIGINT) END AS amount,
+    CASE WHEN regexp_full_match(t_totalAmount, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(t_totalAmount AS DECIMAL(38, 18))) AS BIGINT) END AS totalAmount
+  FROM txt
+)
+SELECT msg_offset, msg_ts, raw,
+  coalesce(n_transId, 0)::BIGINT AS transId, userId, amount, transTime, bank, status, totalAmount,
+  CASE WHEN NOT is_object THEN 'malformed'
+       WHEN (t_transId IS NOT NULL AND n_transId IS NULL)
+         OR (t_amount IS NOT NULL AND amount IS NULL)
+         OR (t_totalAmount IS NOT NULL AND totalAmount IS NULL) THEN 'malformed'
+       WHEN NOT list_has_all(['transId', 'userId', 'amount', 'transTime', 'bank', 'status', 'totalAmount'], keys)
+         THEN 'unknown_field'
+  END AS fault
+FROM num
+"""
+
+_PAYMENTS = f"WITH decoded AS ({DECODED_PAYMENTS_SQL}), payments AS (SELECT * FROM decoded WHERE fault IS NULL)"
+_FIELDS = "msg_offset, transId, userId, amount, transTime, bank, status, totalAmount"
+_VIEW = ("msg_offset, transId AS TransId, userId AS UserId, amount AS Amount, transTime AS TransTime, "
+         "bank AS Bank, status AS Status, totalAmount AS TotalAmount")
+
+ACCEPTED_PAYMENTS_SQL = f"{_PAYMENTS} SELECT {_FIELDS} FROM payments"
+REJECTED_MESSAGES_SQL = (f"WITH decoded AS ({DECODED_PAYMENTS_SQL}) "
+                         "SELECT msg_offset, msg_ts, raw, fault AS reason FROM decoded WHERE fault IS NOT NULL")
+STAMPED_PAYMENTS_SQL = (f"{_PAYMENTS} SELECT msg_offset, transId, userId, amount, transTime, bank, "
+                        "'SUC' AS status, totalAmount FROM payments")
+LARGE_PAYMENTS_SQL = f"{_PAYMENTS} SELECT {_FIELDS} FROM payments WHERE amount > 3000"
+PAYMENTS_VIEW_SQL = f"{_PAYMENTS} SELECT {_VIEW} FROM payments"
+USERS_AFTER_5_SQL = f"{_PAYMENTS} SELECT {_VIEW} FROM payments WHERE userId > '5'"
+USER_TOTALS_AFTER_5_SQL = (f"{_PAYMENTS} SELECT userId AS UserId, SUM(amount)::BIGINT AS AmountTT "
+                           "FROM payments WHERE userId > '5' GROUP BY userId")
+USER_TOTALS_ALL_SQL = (f"{_PAYMENTS} SELECT userId, SUM(amount)::BIGINT AS total_amount, "
+                       "COUNT(*)::BIGINT AS n_payments FROM payments GROUP BY userId")
+MERGED_PAIRS_SQL = f"""{_PAYMENTS}, ordered AS (
+  SELECT *, lag(msg_offset) OVER w AS first_offset, lag(amount) OVER w AS first_amount,
+         row_number() OVER w AS rn
+  FROM payments WHERE userId IS NOT NULL
+  WINDOW w AS (PARTITION BY lower(userId) ORDER BY msg_ts, msg_offset)
+)
+SELECT first_offset, msg_offset AS second_offset, 0::BIGINT AS transId, userId, amount,
+       NULL::VARCHAR AS transTime, bank, NULL::VARCHAR AS status,
+       (first_amount + amount)::BIGINT AS totalAmount
+FROM ordered WHERE rn > 1"""
+TOTALS_CHANGELOG_SQL = f"""{_PAYMENTS}, running AS (
+  SELECT msg_offset, userId,
+         SUM(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+         SUM(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after,
+         row_number() OVER w AS rn
+  FROM payments WHERE userId > '5'
+  WINDOW w AS (PARTITION BY userId ORDER BY msg_ts, msg_offset)
+)
+SELECT msg_offset, '+I' AS op, userId AS UserId, after::BIGINT AS AmountTT FROM running WHERE rn = 1
+UNION ALL
+SELECT msg_offset, '-U', userId, before::BIGINT FROM running WHERE rn > 1 AND before IS DISTINCT FROM after
+UNION ALL
+SELECT msg_offset, '+U', userId, after::BIGINT FROM running WHERE rn > 1 AND before IS DISTINCT FROM after"""
