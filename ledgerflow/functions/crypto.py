@@ -65,6 +65,10 @@ def try_decrypt_from_base64url(masked: Column, key: str) -> Column:
         key_bytes, iv = key_and_iv(key)
     except ValueError:
         return F.lit(None).cast("string")
-    sealed = F.concat(F.lit(iv), base64url_bytes(masked))
+    body = base64url_bytes(masked)
+    # CBC ciphertext is a positive number of 16-byte blocks; Spark would read an empty
+    # body after the IV as an empty plaintext.
+    whole_blocks = (F.length(body) > 0) & (F.length(body) % 16 == 0)
+    sealed = F.concat(F.lit(iv), body)
     plain = F.try_aes_decrypt(sealed, F.lit(key_bytes), F.lit("CBC"), F.lit("PKCS"))
-    return F.make_valid_utf8(plain.cast("string"))
+    return F.when(whole_blocks, F.make_valid_utf8(plain.cast("string")))

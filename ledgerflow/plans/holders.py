@@ -43,9 +43,15 @@ def holder_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _printed(spark, H.select_people(_people(spark, tables_dir)), "holder_select")
 
 
+def _person(spark: SparkSession, tables_dir: str, person_id: int) -> DataFrame:
+    # The id predicate is also placed on the raw column, where the parquet scan can use
+    # it to skip row groups; a predicate on the cast ID column cannot be pushed down.
+    raw = read_table(spark, tables_dir, "holders").where(F.col("holder_id") == F.lit(person_id))
+    return H.person_by_id(H.select_people(H.conform_holders(raw)), person_id)
+
+
 def holder_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _printed(spark, H.person_by_id(H.select_people(_people(spark, tables_dir)), HOLDER_ID),
-                    "holder_by_id")
+    return _printed(spark, _person(spark, tables_dir, HOLDER_ID), "holder_by_id")
 
 
 def holder_order_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def holder_table_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     by ``query`` (``select``, ``by_id``, ``join``) with ``COLOR`` null outside the join."""
     people = _people(spark, tables_dir)
     selected = H.select_people(people).withColumn("COLOR", F.lit(None).cast("string"))
-    by_id = H.person_by_id(H.select_people(people), HOLDER_ID).withColumn("COLOR", F.lit(None).cast("string"))
+    by_id = _person(spark, tables_dir, HOLDER_ID).withColumn("COLOR", F.lit(None).cast("string"))
     joined = H.join_orders(people, _orders(spark, tables_dir))
     tagged = (selected.withColumn("query", F.lit("select"))
               .unionByName(by_id.withColumn("query", F.lit("by_id")))

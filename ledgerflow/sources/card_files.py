@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def read_card_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, line`` for every line of the files under ``path``."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
         F.regexp_replace("value", r"\r?\n$", "").alias("text"))
     return (files.select("file_name", F.posexplode(F.split("text", r"\r?\n", -1)).alias("i", "line"))
