@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import payments as P
+from ledgerflow.plans.common import keep
 from ledgerflow.schemas import PAYMENT_FIELDS
 from ledgerflow.session import job_folder
 from ledgerflow.sources.tables import read_table, stream_table
@@ -74,12 +75,18 @@ def user_totals_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.totals_all_users(_accepted(spark, tables_dir))
 
 
+def _accepted_kept(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    # The ordered scans read their input twice (hot-key count, then the scan itself), so
+    # the messages are decoded once and kept as a table in the shared folder.
+    return keep(spark, _accepted(spark, tables_dir), job)
+
+
 def payment_merge_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.merge_pairs(_accepted(spark, tables_dir))
+    return P.merge_pairs(_accepted_kept(spark, tables_dir, "payment_merge_pairs"))
 
 
 def user_totals_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = P.payments_view(_accepted(spark, tables_dir))
+    view = P.payments_view(_accepted_kept(spark, tables_dir, "user_totals_changelog"))
     return P.totals_changelog(P.users_after(view, USER_BOUND))
 
 
