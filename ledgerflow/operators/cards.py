@@ -64,3 +64,24 @@ def decrypt_and_render(cards: DataFrame, key: str) -> DataFrame:
     return (render_cards(decrypted, "card_number")
             .select(*LINE_KEYS, F.col("cardMasking").alias("card_masking"),
                     "card_number", "decrypt_ok", "out_line"))
+
+
+def card_indexes(spark, first: int, last: int, num_partitions: int | None = None) -> DataFrame:
+    """Indexes ``first`` to ``last``, both included, as a parallel range ``idx``."""
+    return spark.range(first, last + 1, numPartitions=num_partitions).withColumnRenamed("id", "idx")
+
+
+def generate_cards(indexes: DataFrame, phone: str, holder_prefix: str, token_base: int,
+                   unique_tokens: bool = False, index_col: str = "idx") -> DataFrame:
+    """One card record per index: the given phone, ``holder_prefix`` followed by the index
+    as holder name, and token ``token_base + 1`` on every row (or ``token_base + index``
+    with ``unique_tokens``).  The other five fields are null.  Tokens are computed as
+    64-bit integers, never through a double, since they exceed 2^53."""
+    idx = F.col(index_col)
+    step = idx if unique_tokens else F.lit(1).cast("bigint")
+    token = (F.lit(token_base).cast("bigint") + step).cast("string")
+    null = F.lit(None).cast("string")
+    return indexes.select(
+        idx.alias(index_col), null.alias("cardMasking"), token.alias("tokenNo"), F.lit(phone).alias("phone"),
+        F.concat(F.lit(holder_prefix), idx.cast("string")).alias("holderName"), null.alias("f6no"),
+        null.alias("l4no"), null.alias("clientUserId"), null.alias("cardNumber"))

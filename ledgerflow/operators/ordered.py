@@ -8,8 +8,9 @@ The helpers here split such hot keys into time slices:
    most ``max_hot_keys`` of them are fetched; beyond that every key is sliced.
 2. A hot key's rows are cut into slices of ``slice_seconds`` of the order's time
    column; other keys form one slice each.  The window runs per (key, slice).
-3. Each slice's last row (or its total) is carried to the next slice of the same key
-   through a small per-slice table, which is joined back on (key, slice).
+3. Each slice's last row is carried to the next slice's first row by a lag over the
+   slice edge rows only (two per slice); running totals add the sum of the key's
+   earlier slices, from a partially aggregated per-slice table joined on (key, slice).
 
 When no key is hot the plain window is used.  Keys must not be null on the sliced path.
 """
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 _SLICE = "_slice"
 _RN = "_rn"
 _IS_LAST = "_is_last"
-_BEFORE = "_before"
 
 
 @dataclass(frozen=True)
@@ -86,17 +86,21 @@ def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], ti
              .withColumn(_IS_LAST, F.lead(F.lit(1)).over(w).isNull()))
     for c in carry:
         inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    # The last row of each slice, handed to the next slice of the same key.
-    bridge = (inner.where(F.col(_IS_LAST))
-              .select(key, _SLICE, F.struct(*carry).alias("_last"))
-              .withColumn(_BEFORE, F.lag("_last").over(Window.partitionBy(key).orderBy(_SLICE)))
-              .select(key, _SLICE, _BEFORE))
-    joined = inner.join(bridge, [key, _SLICE], "left")
-    first = F.col(_RN) == 1
-    out = joined.withColumn("has_prev", ~first | F.col(_BEFORE).isNotNull())
+    # Rows after the first of their slice already have their predecessor.
+    rest = inner.where(F.col(_RN) > 1).withColumn("has_prev", F.lit(True))
+    for c in carry:
+        rest = rest.withColumn(f"prev_{c}", F.col(f"_lag_{c}"))
+    # A slice's first row follows the previous slice's last row: among the edge rows
+    # (first and last of each slice, two per slice) that is simply the preceding one.
+    # Both branches read the same shuffled rows, so Spark reuses one exchange.
+    edge_order = Window.partitionBy(key).orderBy(_SLICE, *order)
+    edges = inner.where((F.col(_RN) == 1) | F.col(_IS_LAST))
+    edges = edges.withColumn("has_prev", F.lag(F.lit(True)).over(edge_order).isNotNull())
     for c in carry:
-        out = out.withColumn(f"prev_{c}", F.when(first, F.col(_BEFORE)[c]).otherwise(F.col(f"_lag_{c}")))
-    return out.drop(_SLICE, _RN, _IS_LAST, _BEFORE, *[f"_lag_{c}" for c in carry])
+        edges = edges.withColumn(f"prev_{c}", F.lag(c).over(edge_order))
+    firsts = edges.where(F.col(_RN) == 1)
+    drop = [_SLICE, _RN, _IS_LAST, *[f"_lag_{c}" for c in carry]]
+    return rest.drop(*drop).unionByName(firsts.drop(*drop))
 
 
 def _null_add(a: Column, b: Column) -> Column:
@@ -122,13 +126,13 @@ def running_total(df: DataFrame, key: str, order: list[str], value: str, time_co
     sliced = df.withColumn(_SLICE, _slice_column(key, time_col, hot, slicing.slice_seconds))
     w = Window.partitionBy(key, _SLICE).orderBy(*order)
     inner = (sliced.withColumn(_RN, F.row_number().over(w))
-             .withColumn(_IS_LAST, F.lead(F.lit(1)).over(w).isNull())
              .withColumn("_in_before", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
              .withColumn("_in_after", F.sum(value).over(
                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # Slice totals come from a partial aggregation, so only one small row per slice and
+    # task crosses the network; the offsets then need one row per slice of a key.
     earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    bridge = (inner.where(F.col(_IS_LAST))
-              .select(key, _SLICE, F.col("_in_after").alias("_slice_total"))
+    bridge = (sliced.groupBy(key, _SLICE).agg(F.sum(value).alias("_slice_total"))
               .withColumn("_offset", F.sum("_slice_total").over(earlier))
               .withColumn("_n_before", F.count(F.lit(1)).over(earlier))
               .select(key, _SLICE, "_offset", "_n_before"))
@@ -137,4 +141,4 @@ def running_total(df: DataFrame, key: str, order: list[str], value: str, time_co
             .withColumn("total_before", _null_add(F.col("_offset"), F.col("_in_before")))
             .withColumn("total_after", _null_add(F.col("_offset"), F.col("_in_after")))
             .withColumn("is_first", (F.col(_RN) == 1) & (F.col("_n_before") == 0))
-            .drop(_SLICE, _RN, _IS_LAST, "_in_before", "_in_after", "_offset", "_n_before"))
+            .drop(_SLICE, _RN, "_in_before", "_in_after", "_offset", "_n_before"))

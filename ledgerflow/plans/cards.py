@@ -61,6 +61,23 @@ def run_card_decryption(spark: SparkSession, cards: DataFrame, key: str, out_dir
     return result.select("line_id", "file_name", "line_no", "card_number", "decrypt_ok", "out_line")
 
 
+# Generated card fields: phone, holder-name prefix and token base.
+GENERATED_PHONE = "000"
+GENERATED_HOLDER_PREFIX = "Holder"
+GENERATED_TOKEN_BASE = 9_100_000_000_000_000
+
+
+def card_generation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate one card record per holder (the holder id is the index), render the
+    records as card lines and write them as headerless text files."""
+    holder_ids = read_table(spark, tables_dir, "holders").select(F.col("holder_id").alias("idx"))
+    cards = C.generate_cards(holder_ids, GENERATED_PHONE, GENERATED_HOLDER_PREFIX, GENERATED_TOKEN_BASE)
+    lines = keep(spark, C.render_cards(cards).select(F.col("idx").alias("holder_id"), "out_line"),
+                 "card_generation")
+    write_lines(lines, "out_line", f"{job_folder(spark, 'card_generation')}/out")
+    return lines
+
+
 def card_decryption_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The card decryption job over the card files held in ``card_lines``."""
     out_dir = f"{job_folder(spark, 'card_decryption')}/out"
@@ -83,3 +100,8 @@ SELECT line_id,
        || CASE WHEN cardNumber IS NOT NULL AND cardNumber <> '' THEN ',' || cardNumber ELSE '' END AS out_line
 FROM ({CARD_FIELDS_SQL})
 """
+CARDS_GENERATED_SQL = """
+SELECT holder_id, 'null,' || (9100000000000000 + 1)::VARCHAR || ',000,Holder' || holder_id::VARCHAR
+       || ',null,null,null' AS out_line
+FROM holders
+"""

@@ -116,3 +116,13 @@ def test_card_files_round_trip(spark, sf001, scratch):
     left = sorted((r["line_no"], r["line"]) for r in table.collect())
     right = sorted((r["line_no"], r["line"]) for r in back.collect())
     assert left == right
+
+
+def test_generated_cards(spark):
+    cards = C.generate_cards(C.card_indexes(spark, 0, 400_000, 4), "000", "Holder", 9_100_000_000_000_000)
+    rendered = C.render_cards(cards)
+    assert rendered.count() == 400_001
+    assert rendered.where("idx = 7").first()["out_line"] == "null,9100000000000001,000,Holder7,null,null,null"
+    assert rendered.select("tokenNo").distinct().count() == 1
+    unique = C.generate_cards(C.card_indexes(spark, 0, 9), "000", "H", 9_100_000_000_000_000, unique_tokens=True)
+    assert unique.select("tokenNo").distinct().count() == 10

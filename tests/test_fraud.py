@@ -112,3 +112,22 @@ def test_stream_equals_batch_across_batches_and_restart(spark, sf001, scratch, c
                                                 "large_amount").collect()) == expected
     lines = spark.read.text(f"{scratch}/out/alert_lines").count()
     assert lines == len(expected)
+
+
+def test_sliced_running_total_equals_plain(spark, sf001):
+    from ledgerflow.operators import payments as P
+    view = P.users_after(P.payments_view(P.accepted_payments(P.decode_messages(
+        read_table(spark, sf001, "payment_messages")))))
+    plain = sorted(tuple(r) for r in P.totals_changelog(view, hot_keys=[]).collect())
+    sliced = sorted(tuple(r) for r in P.totals_changelog(view, slicing=Slicing(min_rows=5, slice_seconds=600)).collect())
+    every = sorted(tuple(r) for r in P.totals_changelog(
+        view, slicing=Slicing(min_rows=1, slice_seconds=1, max_hot_keys=0)).collect())
+    assert sliced == plain and every == plain and plain
+
+
+def test_sliced_pairs_equal_plain(spark, sf001):
+    from ledgerflow.operators import payments as P
+    pays = P.accepted_payments(P.decode_messages(read_table(spark, sf001, "payment_messages")))
+    plain = sorted(tuple(r) for r in P.merge_pairs(pays, hot_keys=[]).collect())
+    sliced = sorted(tuple(r) for r in P.merge_pairs(pays, slicing=Slicing(min_rows=5, slice_seconds=600)).collect())
+    assert sliced == plain and plain

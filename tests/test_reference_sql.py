@@ -29,6 +29,7 @@ CASES = [
     (holders.adult_holders_job, holders.ADULTS_SQL),
     (cards.parse_card_lines, cards.CARD_FIELDS_SQL),
     (cards.render_card_lines, cards.CARD_LINES_RENDERED_SQL),
+    (cards.card_generation_job, cards.CARDS_GENERATED_SQL),
     (fraud.account_txns_by_account, fraud.ACCOUNT_TXNS_SQL),
     (fraud.fraud_alerts, fraud.FRAUD_ALERTS_SQL),
     (fraud.fraud_alerts_within_gap, fraud.FRAUD_ALERTS_EVENT_GAP_SQL),
