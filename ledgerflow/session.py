@@ -14,6 +14,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Settings the jobs are designed for on a large cluster: AQE re-plans shuffles at run
+# time (coalescing small partitions, splitting skewed join partitions); a high shuffle
+# partition count keeps partitions small at 100 TB and AQE merges them back when
+# small; RocksDB keeps large per-key stream state off the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "ledgerflow", extra: dict | None = None) -> SparkSession:
     """A local session with the settings the jobs expect: UTC, AQE, no web UI."""

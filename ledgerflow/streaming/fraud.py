@@ -54,22 +54,25 @@ def make_detector(clock: str, gap_ms: int | None, small_below: float = SMALL_BEL
         if not frames:
             return
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(["arrival_us", "txn_seq"], kind="mergesort")
+        arrival = pdf["arrival_us"].to_numpy(np.int64)
         seq = pdf["txn_seq"].to_numpy(np.int64)
-        amount = pdf["amount"].to_numpy(np.float64)
-        event = pdf["event_ms"].to_numpy(np.int64)
+        order = np.lexsort((seq, arrival))  # arrival order: arrival_ts, then txn_seq
+        seq, arrival = seq[order], arrival[order]
+        amount = pdf["amount"].to_numpy(np.float64)[order]
+        event = pdf["event_ms"].to_numpy(np.int64)[order]
         if clock == "wall_clock":
-            time_us = np.full(len(pdf), state.getCurrentProcessingTimeMs() * 1000, np.int64)
+            time_us = np.full(len(seq), state.getCurrentProcessingTimeMs() * 1000, np.int64)
         else:
-            time_us = pdf["arrival_us"].to_numpy(np.int64)
+            time_us = arrival
         with np.errstate(invalid="ignore"):
             small = amount < small_below
             large = amount > large_above
-        prev_small = np.zeros(len(pdf), bool)
-        prev_seq = np.zeros(len(pdf), np.int64)
-        prev_amount = np.zeros(len(pdf), np.float64)
-        prev_time = np.zeros(len(pdf), np.int64)
-        prev_event = np.zeros(len(pdf), np.int64)
+        n = len(seq)
+        prev_small = np.zeros(n, bool)
+        prev_seq = np.zeros(n, np.int64)
+        prev_amount = np.zeros(n, np.float64)
+        prev_time = np.zeros(n, np.int64)
+        prev_event = np.zeros(n, np.int64)
         prev_small[1:], prev_seq[1:], prev_amount[1:] = small[:-1], seq[:-1], amount[:-1]
         prev_time[1:], prev_event[1:] = time_us[:-1], event[:-1]
         if state.exists:
