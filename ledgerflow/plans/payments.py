@@ -102,8 +102,10 @@ def payment_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_totals_stream(spark: SparkSession, tables_dir: str) -> str:
     folder = job_folder(spark, "user_totals")
+    # The table is read as one file stream, which arrives in few partitions.
     queries = UT.start_user_totals(stream_table(spark, tables_dir, "payment_messages"),
-                                   f"{folder}/out", f"{folder}/checkpoint", CATCH_UP)
+                                   f"{folder}/out", f"{folder}/checkpoint", CATCH_UP,
+                                   source_partitions=spark.sparkContext.defaultParallelism)
     finish(*queries)
     return f"{folder}/out"
 

@@ -2,8 +2,9 @@
 
 One stream feeds three outputs per micro-batch: the relayed messages (``msg_offset``,
 the stamped payment fields and the JSON ``value``), the quarantine of rejected
-messages, and a printout of the relayed payments.  The decoded micro-batch is
-persisted so that decoding runs once for the three outputs.
+messages, and a printout of the relayed payments.  Each micro-batch is decoded once
+and persisted for the outputs; a micro-batch that arrives in fewer partitions than the
+cluster has cores is spread first, since JSON decoding is the costly step.
 """
 
 from __future__ import annotations
@@ -39,10 +40,8 @@ def start_relay(messages: DataFrame, out_dir: str, checkpoint_dir: str, threshol
     ``{out_dir}/quarantine``, one folder per micro-batch, and prints each relayed
     payment's JSON on the executors.
     """
-    decoded = decode_messages(messages)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write_batch(raw: DataFrame, batch_id: int) -> None:
+        batch = decode_messages(raw).persist()
         try:
             rejected_messages(batch).write.mode("overwrite").parquet(
                 batch_path(f"{out_dir}/quarantine", batch_id))
@@ -53,7 +52,7 @@ def start_relay(messages: DataFrame, out_dir: str, checkpoint_dir: str, threshol
         if print_relayed:
             print_lines(batch.sparkSession.read.parquet(relayed_path), "value")
 
-    return (decoded.writeStream.foreachBatch(write_batch)
+    return (messages.select("msg_offset", "msg_ts", "value").writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{checkpoint_dir}/relay")
             .trigger(**(trigger or CATCH_UP))
             .start())

@@ -26,9 +26,16 @@ UPDATES_SCHEMA = "UserId STRING, AmountTT BIGINT, batch_id BIGINT"
 
 def start_user_totals(messages: DataFrame, out_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None, sql: str = USER_TOTALS_SQL,
-                      view_name: str = VIEW_NAME) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the totals query and the quarantine query; returns both."""
+                      view_name: str = VIEW_NAME, source_partitions: int | None = None,
+                      ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the totals query and the quarantine query; returns both.
+
+    ``source_partitions`` spreads each micro-batch over that many tasks before decoding,
+    for sources that deliver few partitions (a message log has one per topic partition).
+    """
     spark = messages.sparkSession
+    if source_partitions:
+        messages = messages.repartition(source_partitions)
     decoded = decode_messages(messages)
     payments_view(accepted_payments(decoded), view_name)
     totals = spark.sql(sql)
