@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.cards import card_fields, render_card_line, split_fields
 from ledgerflow.functions.crypto import encrypt_to_base64url, try_decrypt_from_base64url
+from ledgerflow.operators.common import with_columns_once
 from ledgerflow.schemas import CARD_FIELDS
+from ledgerflow.sources.tables import spread
 
 LINE_KEYS = ["line_id", "file_name", "line_no"]
 
@@ -25,7 +27,7 @@ def parse_card_lines(lines: DataFrame) -> DataFrame:
 def decrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
     """Adds ``card_number`` (``''`` when decryption fails) and ``decrypt_ok``."""
     plain = try_decrypt_from_base64url(F.col("cardMasking"), key)
-    return (cards.withColumn("_plain", plain)
+    return (with_columns_once(spread(cards), {"_plain": plain})
             .withColumn("card_number", F.coalesce(F.col("_plain"), F.lit("")))
             .withColumn("decrypt_ok", F.col("_plain").isNotNull())
             .drop("_plain"))
@@ -33,7 +35,7 @@ def decrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
 
 def encrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
     """``line_id, card_number, card_masking`` for lines with a non-empty card number."""
-    return cards.where(F.col("cardNumber") != "").select(
+    return spread(cards).where(F.col("cardNumber") != "").select(
         "line_id", F.col("cardNumber").alias("card_number"),
         encrypt_to_base64url(F.col("cardNumber"), key).alias("card_masking"))
 
@@ -48,7 +50,7 @@ def rotate_key(cards: DataFrame, old_key: str, new_key: str) -> DataFrame:
     """``line_id, old_masking, new_masking, rotated``: decryptable card numbers are
     re-encrypted under ``new_key``; the others keep their old text."""
     plain = try_decrypt_from_base64url(F.col("cardMasking"), old_key)
-    return (cards.select("line_id", F.col("cardMasking").alias("old_masking"), plain.alias("_plain"))
+    return (spread(cards).select("line_id", F.col("cardMasking").alias("old_masking"), plain.alias("_plain"))
             .select("line_id", "old_masking",
                     F.when(F.col("_plain").isNotNull(), encrypt_to_base64url(F.col("_plain"), new_key))
                     .otherwise(F.col("old_masking")).alias("new_masking"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.json_codec import (encode_payment, message_text, object_keys,
                                             parse_text_fields, payment_fault, payment_fields)
 from ledgerflow.sources.tables import spread
+from ledgerflow.operators.common import with_columns_once
 from ledgerflow.operators.ordered import DEFAULT_SLICING, Slicing, previous_row, running_total
 from ledgerflow.schemas import PAYMENT_FIELDS
 
@@ -33,22 +34,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its text and decoding: ``msg_offset, msg_ts, raw``, the seven
     fields and ``fault`` (null when accepted).  Works on batch and streaming input.
 
-    The decoded row comes out of a one-row generator.  Filters on its columns (such as
-    ``fault IS NULL``) then stay above the JSON parse; pushed below it, the optimizer
-    would inline the parse once per column reference and parse each message many times.
+    The decoded columns come out of a one-row generator (``with_columns_once``), so a
+    filter such as ``fault IS NULL`` stays above the JSON parse instead of inlining it.
     """
     base = ["msg_offset", "msg_ts", "raw"]
     with_text = spread(messages).select("msg_offset", "msg_ts",
                                         message_text(F.col("value")).alias("raw"))
     parsed = with_text.select(*base, parse_text_fields(F.col("raw")).alias("_parsed"),
                               object_keys(F.col("raw")).alias("_keys"))
-    typed = parsed.select(*base, "_parsed", "_keys", *payment_fields(F.col("_parsed")))
-    fault = payment_fault(F.col("raw"), F.col("_parsed"), F.col("_keys"),
-                          {name: F.col(name) for name in PAYMENT_FIELDS})
-    fields = [F.coalesce(F.col(n), F.lit(0).cast("bigint")).alias(n) if n == "transId" else F.col(n)
-              for n in PAYMENT_FIELDS]
-    row = F.struct(*fields, fault.alias("fault"))
-    return typed.select(*base, F.inline(F.array(row)))
+    typed = parsed.select(*base, "_parsed", "_keys", *[
+        col.alias(f"_{name}") for name, col in zip(PAYMENT_FIELDS, payment_fields(F.col("_parsed")))])
+    typed_fields = {name: F.col(f"_{name}") for name in PAYMENT_FIELDS}
+    decoded = dict(typed_fields)
+    decoded["transId"] = F.coalesce(typed_fields["transId"], F.lit(0).cast("bigint"))
+    decoded["fault"] = payment_fault(F.col("raw"), F.col("_parsed"), F.col("_keys"), typed_fields)
+    return with_columns_once(typed, decoded).select(*base, *PAYMENT_FIELDS, "fault")
 
 
 def accepted_payments(decoded: DataFrame) -> DataFrame:
