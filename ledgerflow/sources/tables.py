@@ -20,16 +20,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table as a file stream: every file that lands in it is read once.
 
-    The stream is pointed at the folder holding the table and filtered to the table's
-    name, which works whether the table is one file or a folder of part files.
+    A table kept as a folder of part files is streamed as that folder; a table kept as
+    one file is streamed from the folder holding it, filtered to the table's name.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(tables_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
     return (reader.option("pathGlobFilter", f"{name}.parquet")
             .option("recursiveFileLookup", "false")
             .parquet(tables_dir.rstrip("/")))

@@ -131,3 +131,15 @@ def test_sliced_pairs_equal_plain(spark, sf001):
     plain = sorted(tuple(r) for r in P.merge_pairs(pays, hot_keys=[]).collect())
     sliced = sorted(tuple(r) for r in P.merge_pairs(pays, slicing=Slicing(min_rows=5, slice_seconds=600)).collect())
     assert sliced == plain and plain
+
+
+def test_wall_clock_stream_in_one_batch_equals_no_limit(spark, sf001, scratch):
+    from ledgerflow.streaming.runner import EVERY_SECOND, drain
+    table = read_table(spark, sf001, "account_txns")
+    expected = sorted(tuple(r) for r in fraud_alerts(table).select("account_id", "txn_seq").collect())
+    table.coalesce(1).write.parquet(f"{scratch}/landing/account_txns.parquet")
+    stream = stream_table(spark, f"{scratch}/landing", "account_txns")
+    # All rows share one micro-batch, so every gap on the engine's clock is zero.
+    drain(start_fraud_job(stream, f"{scratch}/out", f"{scratch}/ck", "wall_clock", 60_000, EVERY_SECOND))
+    got = spark.read.schema(ALERT_ROW_SCHEMA).parquet(f"{scratch}/out/alerts")
+    assert sorted(tuple(r) for r in got.select("account_id", "txn_seq").collect()) == expected
