@@ -59,3 +59,18 @@ def test_totals_stream_equals_batch(spark, sf001, scratch):
     assert sorted(tuple(r) for r in UT.read_totals(spark, f"{scratch}/out").collect()) == expected
     updates = UT.read_updates(spark, f"{scratch}/out")
     assert updates.select("batch_id").distinct().count() == 3
+
+
+def test_totals_compaction_keeps_latest_rows(spark, sf001, scratch):
+    table = read_table(spark, sf001, "payment_messages")
+    landing = _staged_slices(spark, table, f"{scratch}/staged", 1)[0]
+    stream = spark.readStream.schema(PAYMENT_MESSAGES).parquet(landing)
+    finish(*UT.start_user_totals(stream, f"{scratch}/out", f"{scratch}/ck", CATCH_UP))
+    snapshot = UT.compact_totals(spark, f"{scratch}/out", f"{scratch}/snapshot")
+    current = UT.read_totals(spark, f"{scratch}/out")
+    assert snapshot.exceptAll(current).count() == 0 and current.exceptAll(snapshot).count() == 0
+
+
+def test_print_sink_runs_on_executors(spark):
+    from ledgerflow.sinks import print_lines
+    print_lines(spark.range(5).selectExpr("cast(id as string) AS line"), "line")
