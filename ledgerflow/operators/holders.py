@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Casts run under ANSI mode, so an id that does not fit 32 bits raises instead of wrapping.
+_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+def to_int32(col, what: str):
+    """A 64-bit id as a 32-bit integer; an id out of range raises, whatever the session's
+    ANSI setting, instead of wrapping."""
+    return (F.when(col.isNull() | col.between(_INT_MIN, _INT_MAX), col.cast("int"))
+            .otherwise(F.raise_error(F.concat(F.lit(f"{what} does not fit 32 bits: "), col.cast("string"))))
+            .cast("int"))
 
 
 def conform_holders(holders: DataFrame) -> DataFrame:
     """Person rows ``ID INT, NAME STRING, DOB STRING`` (birth date as ``yyyy-MM-dd``)."""
     return holders.select(
-        F.col("holder_id").cast("int").alias("ID"),
+        to_int32(F.col("holder_id"), "holder_id").alias("ID"),
         F.col("name").alias("NAME"),
         F.date_format("dob", "yyyy-MM-dd").alias("DOB"),
     )
@@ -20,7 +28,7 @@ def conform_holders(holders: DataFrame) -> DataFrame:
 def conform_orders(orders: DataFrame) -> DataFrame:
     """Order rows ``ORDER_ID INT, PROD STRING, COLOR STRING``."""
     return orders.select(
-        F.col("order_id").cast("int").alias("ORDER_ID"),
+        to_int32(F.col("order_id"), "order_id").alias("ORDER_ID"),
         F.col("prod").alias("PROD"),
         F.col("color").alias("COLOR"),
     )
