@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import bounded
@@ -97,19 +97,25 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             found = [anchors(kind.read(text or ""), kind.window, kind.gram) for text in batch.column("text").to_pylist()]
-            sizes = [len(places) for _, places in found]
+            rows = np.repeat(np.arange(len(found)), [len(places) for _, places in found])
+            hashed, place = (np.concatenate(column) for column in zip(*found, strict=True))
+            # Text with a short period has one anchor again and again, which makes one row.
+            new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | np.append(True, hashed[1:] != hashed[:-1])[:len(rows)])
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([a for a, _ in found]).view(np.int64)),
-                batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
-                pa.array(np.concatenate([p for _, p in found]).astype(np.int32))], ["anchor", "doc_id", "place"])
+                pa.array(hashed[new].view(np.int64)), batch.column("doc_id").take(pa.array(rows[new])),
+                pa.array(place[new].astype(np.int32)),
+                pa.array(place[np.append(new[1:], len(rows)) - 1].astype(np.int32) if len(new) else place, pa.int32())],
+                ["anchor", "doc_id", "place", "until"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows = []
             for doc, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
+                if not places:
+                    continue
                 symbols, last = kind.read(text), None
-                for shard, place in sorted((p["shard"], p["place"]) for p in places):
-                    start, end = max(0, place - kind.window + kind.gram), min(len(symbols), place + kind.window)
+                for shard, place, until in sorted((p["shard"], p["place"], p["until"]) for p in places):
+                    start, end = max(0, place - kind.window + kind.gram), min(len(symbols), until + kind.window)
                     if last and last[0] == shard and start <= last[3]:
                         last[3] = end
                     else:
@@ -122,16 +128,18 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
                     pa.array([t[a:b].tobytes() for a, b, t in zip(starts, ends, texts, strict=True)])],
                     ["shard", "doc_id", "start", "symbols"])
 
-    texts = docs.select("doc_id", "text").dropna()
-    same = Window.partitionBy("anchor")
-    shared = F.col("first") < F.col("final") if across else F.col("places") > 1
-    found = (texts.mapInArrow(find, "anchor long, doc_id long, place int")
-             .withColumns({"first": F.min("doc_id").over(same), "final": F.max("doc_id").over(same),
-                           "places": F.count("*").over(same)}).where(shared)
-             .select("doc_id", F.struct(
-                 F.when(F.col("places") > COMMON, F.col("anchor")).otherwise(F.xxhash64("first")).alias("shard"), "place").alias("at"))
-             .groupBy("doc_id").agg(F.collect_list("at").alias("places")))
-    return texts.join(found, "doc_id").mapInArrow(cut, "shard long, doc_id long, start int, symbols binary")
+    texts = docs.select("doc_id", "text")
+    found = texts.dropna().mapInArrow(find, "anchor long, doc_id long, place int, until int")
+    # Counted before the shuffle and joined back, so that no task gathers a common anchor.
+    shared = (found.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("final"),
+        F.sum(F.when(F.col("until") > F.col("place"), 2).otherwise(1)).alias("places"))
+        .where(F.col("first") < F.col("final") if across else F.col("places") > 1)
+        .select("anchor", F.when(F.col("places") > COMMON, F.col("anchor")).otherwise(F.xxhash64("first")).alias("shard")))
+    places = found.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_list(F.struct("shard", "place", "until")).alias("places"))
+    # The same left join as the one that removes the spans: Spark shuffles the texts once for both.
+    return texts.join(places, "doc_id", "left").mapInArrow(cut, "shard long, doc_id long, start int, symbols binary")
 
 
 def repeated_spans(docs: DataFrame, kind: Symbols, index: Callable[[Shard, int], np.ndarray],
