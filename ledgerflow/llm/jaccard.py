@@ -21,7 +21,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import bounded, table
@@ -57,15 +57,15 @@ def size_classes(similarity: int, largest: int) -> list[int]:
     """Least size of each class: partners are of one class or of neighbouring ones."""
     bounds = [1]
     while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // similarity + 1)
+        bounds.append((bounds[-1] * 100 // similarity + 1) * 100 // similarity + 1)
     return bounds
 
 
 def part_keys(tokens: np.ndarray, bounds: list[int], similarity: int) -> np.ndarray:
-    """Hashes of the parts of a set, for partners of its own size class and of the next smaller one."""
+    """Hashes of the parts of a set, for all size classes that its smallest partners may have."""
     own = int(np.searchsorted(bounds, len(tokens), "right")) - 1
     totals, keys = np.append(np.uint64(0), np.cumsum(tokens * MIX | np.uint64(1), dtype=np.uint64)), []
-    for size_class in range(max(own - 1, 0), own + 1):
+    for size_class in range(own - (len(tokens) * similarity <= 100 * (bounds[own] - 1)), own + 1):
         largest = bounds[size_class + 1] - 1
         # The most tokens that only one of two partners has, when the smaller one has ``largest``.
         parts = largest * (100 - similarity) // similarity + 1
@@ -179,9 +179,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
     described = docs.mapInArrow(describe, "doc_id long, n_shingles long, same binary").checkpoint()
     firsts = described.dropna().groupBy("same").agg(F.min("doc_id").alias("first"))
     parts = docs.dropna().mapInArrow(cut, "part long, doc_id long")
-    heads = parts.groupBy("part").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("final")).where(
-        "head < final").drop("final")
-    near = (parts.join(heads, "part").select("head", "doc_id").distinct()
+    # A very common set has many parts, which spreads its rows over as many keys.
+    alike = Window.partitionBy("part")
+    near = (parts.select("doc_id", F.min("doc_id").over(alike).alias("head"), F.max("doc_id").over(alike).alias("final"))
+            .where("head < final").select("head", "doc_id").distinct()
             .join(firsts.select(F.col("first").alias("doc_id")), "doc_id").checkpoint())
     counts = near.groupBy("head").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("n")).join(
         near.where("head != doc_id").select("head").distinct(), "head")

@@ -26,6 +26,7 @@ from ledgerflow.llm.labels import examples, held_out
 # The model learns from at most this many labelled rows.
 EXAMPLES = 20_000
 TREES, DEPTH, BINS, RATE, LEAST_WEIGHT = 80, 4, 64, 0.15, 1.0
+GOOD = 0.5
 # Bytes counted together, each as a share of all bytes; 'other' is what lies beyond ASCII.
 CLASSES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789", "space": b" \t", "line": b"\n",
            "stop": b".,;:", "loud": b"!?", "sign": b"#*$%&@~^=+", "bar": b"|<>[]{}_\\/", "other": bytes(range(128, 256))}
@@ -130,9 +131,19 @@ def score_documents(docs: DataFrame, trees: Trees) -> DataFrame:
         run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, trees: Trees, least: float = GOOD) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            x = np.stack([statistics(text) for text in batch.column("text").to_pylist()])
+            yield batch.filter(pa.array(trees.score(x) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones outside the held-out third."""
     docs = table(spark, tables_dir, "documents")
     scores = score_documents(docs, train(docs, table(spark, tables_dir, "labels")))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.llm.common import bounded
 
@@ -110,7 +111,7 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows = []
-            for doc, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
+            for doc, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "_places")), strict=True):
                 if not places:
                     continue
                 symbols, last = kind.read(text), None
@@ -128,8 +129,7 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
                     pa.array([t[a:b].tobytes() for a, b, t in zip(starts, ends, texts, strict=True)])],
                     ["shard", "doc_id", "start", "symbols"])
 
-    texts = docs.select("doc_id", "text")
-    found = texts.dropna().mapInArrow(find, "anchor long, doc_id long, place int, until int")
+    found = docs.select("doc_id", "text").dropna().mapInArrow(find, "anchor long, doc_id long, place int, until int")
     # Counted before the shuffle and joined back, so that no task gathers a common anchor.
     shared = (found.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("final"),
@@ -137,14 +137,14 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
         .where(F.col("first") < F.col("final") if across else F.col("places") > 1)
         .select("anchor", F.when(F.col("places") > COMMON, F.col("anchor")).otherwise(F.xxhash64("first")).alias("shard")))
     places = found.join(shared, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("shard", "place", "until")).alias("places"))
+        F.collect_list(F.struct("shard", "place", "until")).alias("_places"))
     # The same left join as the one that removes the spans: Spark shuffles the texts once for both.
-    return texts.join(places, "doc_id", "left").mapInArrow(cut, "shard long, doc_id long, start int, symbols binary")
+    return docs.join(places, "doc_id", "left").mapInArrow(cut, "shard long, doc_id long, start int, symbols binary")
 
 
 def repeated_spans(docs: DataFrame, kind: Symbols, index: Callable[[Shard, int], np.ndarray],
                    across: bool = False, shard_symbols: int = SHARD_SYMBOLS) -> DataFrame:
-    """``doc_id`` and ``spans``: the stretches covered by windows that occur earlier.
+    """``doc_id`` and ``_spans``: the stretches covered by windows that occur earlier.
 
     ``index`` marks the places in a shard where such a window starts.  Spans are maximal
     within a shard; those of different shards may overlap.
@@ -184,7 +184,7 @@ def repeated_spans(docs: DataFrame, kind: Symbols, index: Callable[[Shard, int],
 
     return (candidate_segments(docs, kind, across).repartition("shard").sortWithinPartitions("shard", "doc_id", "start")
             .mapInArrow(run, "doc_id long, first int, last int")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_spans")))
 
 
 def spans(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
@@ -204,15 +204,16 @@ def removal(size: int, found: list[dict] | None) -> np.ndarray:
 
 def without_repeats(docs: DataFrame, found: DataFrame, strip: Callable[[str, list[dict] | None], tuple],
                     columns: str) -> DataFrame:
-    """Every document after ``strip(text, spans)``, which gives the values of ``columns``."""
-    schema = docs.sparkSession.createDataFrame([], f"doc_id long, {columns}").schema
-    names = schema.names[1:]
+    """Every document with ``strip(text, spans)``, the values of ``columns``, in place of its text."""
+    new = docs.sparkSession.createDataFrame([], columns).schema
+    others = [field for field in docs.schema if field.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows = [strip(text or "", s) for text, s in zip(
-                batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows, strict=True))],
-                                             ["doc_id", *names])
+                batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(field.name) for field in others), *map(pa.array, zip(*rows, strict=True))],
+                [*(field.name for field in others), *new.names])
 
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").mapInArrow(run, schema)
+    return docs.join(found, "doc_id", "left").mapInArrow(run, StructType([*others, *new]))

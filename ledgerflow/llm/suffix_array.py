@@ -73,6 +73,10 @@ def strip(text: str, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
     return len(data), int(removed.sum()), int((np.diff(removed, prepend=False) & removed).sum()), data[~removed].tobytes()
 
 
+def find_repeats(docs: DataFrame, window: int) -> DataFrame:
+    return repeated_spans(docs, Symbols(read_bytes, window, min(GRAM, window)), repeats)
+
+
 def remove_repeated_bytes(docs: DataFrame, window: int = LEAST_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept`` of every document.
 
@@ -80,8 +84,19 @@ def remove_repeated_bytes(docs: DataFrame, window: int = LEAST_BYTES) -> DataFra
     ``doc_id`` or further ahead in the same document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = repeated_spans(docs, Symbols(read_bytes, window, min(GRAM, window)), repeats)
-    return without_repeats(docs, found, strip, "n_bytes long, n_removed long, n_spans long, kept binary")
+    return without_repeats(docs, find_repeats(docs, window), strip,
+                           "n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def shorten(docs: DataFrame, window: int = LEAST_BYTES) -> DataFrame:
+    """The documents with all their columns, and without repeated bytes in ``text``.
+
+    Of a character that a removed string cuts apart, the rest goes too.
+    """
+    def shortened(text: str, spans: list[dict] | None) -> tuple[str]:
+        return (strip(text, spans)[-1].decode(errors="ignore") if spans else text,)
+
+    return without_repeats(docs, find_repeats(docs, window), shortened, "text string").select(docs.columns)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
