@@ -67,12 +67,16 @@ def part_keys(tokens: np.ndarray, bounds: list[int], similarity: int) -> np.ndar
     totals, keys = np.append(np.uint64(0), np.cumsum(tokens * MIX | np.uint64(1), dtype=np.uint64)), []
     for size_class in range(own - (len(tokens) * similarity <= 100 * (bounds[own] - 1)), own + 1):
         largest = bounds[size_class + 1] - 1
-        # The most tokens that only one of two partners has, when the smaller one has ``largest``.
-        parts = largest * (100 - similarity) // similarity + 1
+        # One more than the tokens that only one of two partners can have, and some to spare.
+        least = largest * (100 - similarity) // similarity + 1
+        parts = least + (2 + least // 20 if least > 1 else 0)
         step = np.uint64((2 ** 64 - 1) // parts)
         cuts = np.searchsorted(tokens, np.arange(1, parts, dtype=np.uint64) * step)
-        sums = np.diff(totals[np.concatenate([[0], cuts, [len(tokens)]])])
-        keys.append(mixed(mixed(sums) + np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40)))
+        ends = np.concatenate([[0], cuts, [len(tokens)]])
+        found = mixed(mixed(np.diff(totals[ends])) + np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40))
+        # Empty parts are alike in unrelated sets; they count only if too few others are left.
+        filled = np.diff(ends) > 0
+        keys.append(found[filled] if np.count_nonzero(filled) >= least else found)
     return np.concatenate(keys)
 
 
