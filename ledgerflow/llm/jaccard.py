@@ -1,7 +1,7 @@
 """N-gram Jaccard join: classes of documents whose word shingles are nearly the same.
 
 The set of a document is cut into so many parts that a partner similar enough must have at
-least one part alike.  Documents with a like part form a group around the first of them.
+least some parts alike.  Documents with like parts form a group around the first of them.
 Within a group, similar documents lie in blocks that store the union of their tokens; the
 overlap of a document with a union bounds its overlap with every member, so only blocks that
 reach the least overlap are opened.  Blocks whose members are already linked to the document
@@ -61,23 +61,26 @@ def size_classes(similarity: int, largest: int) -> list[int]:
     return bounds
 
 
-def part_keys(tokens: np.ndarray, bounds: list[int], similarity: int) -> np.ndarray:
-    """Hashes of the parts of a set, for all size classes that its smallest partners may have."""
+def part_keys(tokens: np.ndarray, bounds: list[int], similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of a set, for all size classes that its smallest partners may have.
+
+    Beside each stands a number for its size class and the least count of parts alike.
+    """
     own = int(np.searchsorted(bounds, len(tokens), "right")) - 1
-    totals, keys = np.append(np.uint64(0), np.cumsum(tokens * MIX | np.uint64(1), dtype=np.uint64)), []
+    totals, keys, marks = np.append(np.uint64(0), np.cumsum(tokens * MIX | np.uint64(1), dtype=np.uint64)), [], []
     for size_class in range(own - (len(tokens) * similarity <= 100 * (bounds[own] - 1)), own + 1):
-        largest = bounds[size_class + 1] - 1
-        # One more than the tokens that only one of two partners can have, and some to spare.
-        least = largest * (100 - similarity) // similarity + 1
-        parts = least + (2 + least // 20 if least > 1 else 0)
+        # The most tokens that only one of two partners has; each makes one part differ at most.
+        apart = (bounds[size_class + 1] - 1) * (100 - similarity) // similarity
+        parts = apart + 1 + (2 + apart // 2 if apart else 0)
         step = np.uint64((2 ** 64 - 1) // parts)
         cuts = np.searchsorted(tokens, np.arange(1, parts, dtype=np.uint64) * step)
         ends = np.concatenate([[0], cuts, [len(tokens)]])
         found = mixed(mixed(np.diff(totals[ends])) + np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40))
         # Empty parts are alike in unrelated sets; they count only if too few others are left.
         filled = np.diff(ends) > 0
-        keys.append(found[filled] if np.count_nonzero(filled) >= least else found)
-    return np.concatenate(keys)
+        keys.append(found[filled] if np.count_nonzero(filled) > apart else found)
+        marks.append(np.full(len(keys[-1]), size_class << 40 | len(keys[-1]) - apart))
+    return np.concatenate(keys), np.concatenate(marks)
 
 
 class Group:
@@ -148,10 +151,11 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
         bounds = size_classes(similarity, 1 << 40)
         for batch in bounded(batches):
             sets = [shingles(text, words) for text in batch.column("text").to_pylist()]
-            keys = [part_keys(s, bounds, similarity) if len(s) else s for s in sets]
-            rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), batch.column("doc_id").take(pa.array(rows))], ["part", "doc_id"])
+            found = [part_keys(s, bounds, similarity) if len(s) else (s, np.zeros(0, np.int64)) for s in sets]
+            rows = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
+            keys, marks = (np.concatenate(column) for column in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(rows)),
+                                              pa.array(marks)], ["part", "doc_id", "mark"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -182,11 +186,15 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
 
     described = docs.mapInArrow(describe, "doc_id long, n_shingles long, same binary").checkpoint()
     firsts = described.dropna().groupBy("same").agg(F.min("doc_id").alias("first"))
-    parts = docs.dropna().mapInArrow(cut, "part long, doc_id long")
+    parts = docs.dropna().mapInArrow(cut, "part long, doc_id long, mark long")
     # A very common set has many parts, which spreads its rows over as many keys.
     alike = Window.partitionBy("part")
-    near = (parts.select("doc_id", F.min("doc_id").over(alike).alias("head"), F.max("doc_id").over(alike).alias("final"))
-            .where("head < final").select("head", "doc_id").distinct()
+    shared = (parts.select("doc_id", "mark", F.min("doc_id").over(alike).alias("head"), F.max("doc_id").over(alike).alias("final"))
+              .where("head < final").groupBy("doc_id", "mark", "head").agg(F.count("*").alias("n")))
+    # Partners have many parts alike, and most of them under a head that holds its share of those.
+    own, least = Window.partitionBy("doc_id", "mark"), F.col("mark").bitwiseAND((1 << 40) - 1)
+    near = (shared.withColumns({"all": F.sum("n").over(own), "heads": F.count("*").over(own)})
+            .where((F.col("all") >= least) & (F.col("n") * F.col("heads") >= least)).select("head", "doc_id").distinct()
             .join(firsts.select(F.col("first").alias("doc_id")), "doc_id").checkpoint())
     counts = near.groupBy("head").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("n")).join(
         near.where("head != doc_id").select("head").distinct(), "head")
