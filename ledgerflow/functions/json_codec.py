@@ -60,8 +60,10 @@ def message_text(value: Column) -> Column:
 
 def _whole_number(text: Column) -> Column:
     """Number text -> BIGINT cut toward zero; null when not a number or out of range."""
-    as_decimal = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(_NUMBER_TEXT), as_decimal.try_cast("bigint"))
+    # Digits beyond the decimal's scale are cut off, since a cast would round them.
+    as_decimal = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
+    return (F.when(text.rlike("^-?[0-9]{1,18}$"), text.try_cast("bigint"))
+            .when(text.rlike(_NUMBER_TEXT), as_decimal.try_cast("bigint")))
 
 
 def parse_text_fields(raw: Column) -> Column:
@@ -97,6 +99,13 @@ def payment_fields(parsed: Column) -> list[Column]:
     return out
 
 
+def texts_are_strings(raw: Column) -> Column:
+    """False when a text field holds a JSON number, boolean, array or object."""
+    names = "|".join(name for name in PAYMENT_FIELDS if name not in PAYMENT_NUMBER_FIELDS)
+    types = F.schema_of_variant(F.try_parse_json(raw))
+    return F.coalesce(~types.rlike(f"[<, ]({names}): (?!STRING|VOID)"), F.lit(True))
+
+
 def payment_fault(raw: Column, parsed: Column, keys: Column, typed: dict[str, Column]) -> Column:
     """Null for an accepted message, else ``'unknown_field'`` or ``'malformed'``."""
     known = F.array(*[F.lit(name) for name in PAYMENT_FIELDS])
@@ -106,7 +115,7 @@ def payment_fault(raw: Column, parsed: Column, keys: Column, typed: dict[str, Co
     only_known = F.forall(keys, lambda k: F.array_contains(known, k))
     return (F.when(parsed.isNull() | parsed[_CORRUPT].isNotNull() | keys.isNull(), F.lit(MALFORMED))
             .when(~single_value(raw), F.lit(MALFORMED))
-            .when(~numbers_ok, F.lit(MALFORMED))
+            .when(~numbers_ok | ~texts_are_strings(raw), F.lit(MALFORMED))
             .when(~only_known, F.lit(UNKNOWN_FIELD)))
 
 

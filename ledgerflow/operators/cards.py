@@ -15,13 +15,13 @@ LINE_KEYS = ["line_id", "file_name", "line_no"]
 
 
 def parse_card_lines(lines: DataFrame) -> DataFrame:
-    """``line_id, file_name, line_no, n_fields`` and the eight card fields.
+    """The line's keys, as far as it has them, ``n_fields`` and the eight card fields.
 
     Empty fields stay ``''``; fields past the end of a line are null.  Nothing is
     trimmed or converted, so leading zeros and spaces survive.
     """
     parts = split_fields(F.col("line"))
-    return lines.select(*LINE_KEYS, F.size(parts).alias("n_fields"), *card_fields(parts))
+    return lines.select(*(key for key in LINE_KEYS if key in lines.columns), F.size(parts).alias("n_fields"), *card_fields(parts))
 
 
 def decrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
@@ -33,6 +33,18 @@ def decrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
             .drop("_plain"))
 
 
+def audit_files(cards: DataFrame) -> DataFrame:
+    """Per ``file_name``, how many decrypted card numbers agree with the digits kept in clear."""
+    number, first, last = F.col("card_number"), F.col("f6no"), F.col("l4no")
+    unchecked = (F.coalesce(first, F.lit("")) == "") | (F.coalesce(last, F.lit("")) == "")
+    kind = (F.when(~F.col("decrypt_ok"), "failed").when(unchecked, "unchecked")
+            .when((F.substring(number, 1, 6) == first) & (F.right(number, F.lit(4)) == last), "confirmed")
+            .otherwise("conflicting"))
+    return cards.select("file_name", kind.alias("kind")).groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in ("failed", "unchecked", "confirmed", "conflicting")))
+
+
 def encrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
     """``line_id, card_number, card_masking`` for lines with a non-empty card number."""
     return spread(cards).where(F.col("cardNumber") != "").select(
@@ -64,7 +76,7 @@ def decrypt_and_render(cards: DataFrame, key: str) -> DataFrame:
     decrypt_ok, out_line``."""
     decrypted = decrypt_card_numbers(cards, key)
     return (render_cards(decrypted, "card_number")
-            .select(*LINE_KEYS, F.col("cardMasking").alias("card_masking"),
+            .select(*(key for key in LINE_KEYS if key in cards.columns), F.col("cardMasking").alias("card_masking"),
                     "card_number", "decrypt_ok", "out_line"))
 
 

@@ -136,7 +136,10 @@ def running_total(df: DataFrame, key: str, order: list[str], value: str, time_co
               .withColumn("_offset", F.sum("_slice_total").over(earlier))
               .withColumn("_n_before", F.count(F.lit(1)).over(earlier))
               .select(key, _SLICE, "_offset", "_n_before"))
-    joined = inner.join(bridge, [key, _SLICE], "left")
+    # Rows without a key are a key of their own, as in a window.
+    bridge = bridge.withColumnsRenamed({key: "_bridge_key", _SLICE: "_bridge_slice"})
+    joined = inner.join(bridge, inner[key].eqNullSafe(bridge["_bridge_key"])
+                        & inner[_SLICE].eqNullSafe(bridge["_bridge_slice"]), "left").drop("_bridge_key", "_bridge_slice")
     return (joined
             .withColumn("total_before", _null_add(F.col("_offset"), F.col("_in_before")))
             .withColumn("total_after", _null_add(F.col("_offset"), F.col("_in_after")))

@@ -152,3 +152,15 @@ def totals_changelog(view: DataFrame, slicing: Slicing = DEFAULT_SLICING, hot_ke
               .otherwise(F.array().cast(f"array<{entry}>")))
     return (totals.select("msg_offset", "UserId", F.explode(events).alias("e"))
             .select("msg_offset", "e.op", "UserId", "e.AmountTT"))
+
+
+def ledger(messages: DataFrame) -> DataFrame:
+    """Each accepted payment once, with ``msg_offset`` of its first delivery and ``n_deliveries``.
+
+    Messages of the same bytes are deliveries of one payment; only the first is decoded.
+    """
+    firsts = (messages.groupBy("value").agg(F.min(F.struct("msg_ts", "msg_offset")).alias("first"),
+                                            F.count("*").alias("n_deliveries"))
+              .select("first.*", "value", "n_deliveries"))
+    return (accepted_payments(decode_messages(firsts)).join(firsts.select("msg_offset", "n_deliveries"), "msg_offset")
+            .select("msg_offset", *PAYMENT_FIELDS, "n_deliveries"))

@@ -35,6 +35,11 @@ def card_decrypt_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("line_id", "file_name", "line_no", F.col("cardMasking").alias("card_masking")))
 
 
+def card_decryption_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many numbers of each card file decrypt and agree with their first and last digits."""
+    return C.audit_files(C.decrypt_card_numbers(_parsed(spark, tables_dir), CARD_KEY))
+
+
 def encrypt_card_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.encrypt_card_numbers(_parsed(spark, tables_dir), CARD_KEY)
 

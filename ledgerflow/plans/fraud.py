@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import fraud as FR
 from ledgerflow.session import job_folder
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming import fraud as FS
-from ledgerflow.streaming.runner import CATCH_UP, EVERY_SECOND, drain, finish
+from ledgerflow.streaming.runner import finish
 
 GAP_MS = 60_000
 STREAM_COLUMNS = ["account_id", "txn_seq", "small_amount", "large_amount", "alert_line"]
@@ -30,18 +31,22 @@ def fraud_alerts_within_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "account_id", "txn_seq", "small_txn_seq", "small_amount", "large_amount", "gap_ms")
 
 
-def _stream_alerts(spark: SparkSession, tables_dir: str, clock: str, job: str) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, clock: str, job: str) -> str:
+    """Run a fraud stream over all of the table and return its output folder."""
     folder = job_folder(spark, job)
-    # A processing-time timeout keeps a catch-up run scheduling batches, so the
-    # wall-clock job runs on its one-second trigger until the input is drained.
-    trigger = EVERY_SECOND if clock == "wall_clock" else CATCH_UP
-    query = FS.start_fraud_job(stream_table(spark, tables_dir, "account_txns"), f"{folder}/out",
-                               f"{folder}/checkpoint", clock, GAP_MS, trigger)
-    if clock == "wall_clock":
-        drain(query)
-    else:
-        finish(query)
-    return spark.read.schema(FS.ALERT_ROW_SCHEMA).parquet(f"{folder}/out/alerts")
+    finish(FS.start_fraud_job(stream_table(spark, tables_dir, "account_txns"), f"{folder}/out",
+                              f"{folder}/checkpoint", clock, GAP_MS))
+    return f"{folder}/out"
+
+
+def _stream_alerts(spark: SparkSession, tables_dir: str, clock: str, job: str) -> DataFrame:
+    return spark.read.schema(FS.ALERT_ROW_SCHEMA).parquet(f"{_run(spark, tables_dir, clock, job)}/alerts")
+
+
+def fraud_alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that the streaming fraud job writes to its text folder, one for each alert."""
+    lines = f"{_run(spark, tables_dir, 'arrival', 'fraud_alert_lines')}/alert_lines"
+    return spark.read.text(lines).select(F.col("value").alias("alert_line"))
 
 
 def fraud_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +89,4 @@ FRAUD_ALERTS_ARRIVAL_GAP_LINES_SQL = (
     f"{_PAIRED} SELECT account_id, txn_seq, small_amount, large_amount, alert_line FROM alerts "
     "WHERE epoch_us(arrival_ts) - epoch_us(small_arrival_ts) < 60000000")
 ACCOUNT_TXNS_SQL = "SELECT txn_seq, account_id, event_ms, amount, arrival_ts FROM account_txns"
+FRAUD_ALERT_TEXT_SQL = f"SELECT alert_line FROM ({FRAUD_ALERTS_ARRIVAL_GAP_LINES_SQL})"

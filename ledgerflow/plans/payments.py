@@ -64,6 +64,11 @@ def filter_users_lexicographic(spark: SparkSession, tables_dir: str) -> DataFram
     return P.users_after(view, USER_BOUND).select(*VIEW_COLUMNS)
 
 
+def payment_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment once, however often its message was delivered."""
+    return P.ledger(read_table(spark, tables_dir, "payment_messages"))
+
+
 def user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user totals for user ids above '5' as text, in SQL over the payments view."""
     P.payments_view(_accepted(spark, tables_dir))

@@ -1,9 +1,8 @@
-"""Headerless, unquoted card CSV files read as positional text lines.
+"""Headerless, unquoted card CSV files read as text lines.
 
-Spark's CSV reader turns an empty field into null; card files need ``''`` and a
-missing field (null) kept apart, so files are read as text and split by position.
-Each file is read whole (card files hold at most a few thousand lines) so that line
-numbers are exact; files are spread over tasks.
+Spark's CSV reader turns an empty field into null; card files need ``''`` and a missing
+field (null) kept apart, so files are read as text and split by position.  Large files are
+split over tasks like any text.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from pyspark.sql import functions as F
 
 
 def read_card_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line`` for every line of the files under ``path``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("text"))
-    return (files.select("file_name", F.posexplode(F.split("text", r"\r?\n", -1)).alias("i", "line"))
-            .select("file_name", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
+    """``file_name, line`` for every line of the files under ``path``, empty ones included."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("line"))

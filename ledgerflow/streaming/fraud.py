@@ -8,11 +8,14 @@ stream must deliver each account's rows in that order, as a log keyed by account
 Three ways to expire the small amount:
 
 - ``"arrival"``: the large row must arrive less than ``gap_ms`` after the small one,
-  measured on ``arrival_ts``.  State is dropped by an event-time timeout on an
-  ``arrival_ts`` watermark, so accounts that go quiet do not keep state.
+  measured on ``arrival_ts``.
 - ``"event"``: ``event_ms`` of the large row minus that of the small row must be below
-  ``gap_ms``; negative differences pass, so state lasts until the account's next row.
-- ``"wall_clock"``: the engine's processing time, with a processing-time timeout.
+  ``gap_ms``; negative differences pass.
+- ``"wall_clock"``: the same limit on the engine's processing time.
+
+Times are compared when the account's next row comes, so no timeout or watermark is
+needed and late rows are never dropped.  State is one row per account whose last
+transaction was small.
 
 The state function is the only Python that runs on executors.  A micro-batch's rows
 of one account arrive as Arrow batches and are scanned with numpy; batch size bounds
@@ -47,9 +50,6 @@ def make_detector(clock: str, gap_ms: int | None, small_below: float = SMALL_BEL
         raise ValueError(f"clock must be one of {CLOCKS}")
 
     def detect(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         frames = [b for b in batches if len(b)]
         if not frames:
             return
@@ -87,15 +87,6 @@ def make_detector(clock: str, gap_ms: int | None, small_below: float = SMALL_BEL
                 hit &= (time_us - prev_time) < gap_ms * 1000
         if small[-1]:
             state.update((int(seq[-1]), float(amount[-1]), int(time_us[-1]), int(event[-1])))
-            if clock == "arrival" and gap_ms is not None:
-                deadline_ms = int(time_us[-1]) // 1000 + gap_ms
-                watermark = state.getCurrentWatermarkMs()
-                if watermark > 0 and deadline_ms <= watermark:
-                    state.remove()
-                else:
-                    state.setTimeoutTimestamp(deadline_ms)
-            elif clock == "wall_clock" and gap_ms is not None:
-                state.setTimeoutDuration(gap_ms)
         elif state.exists:
             state.remove()
         if hit.any():
@@ -112,31 +103,22 @@ def make_detector(clock: str, gap_ms: int | None, small_below: float = SMALL_BEL
 
 
 def detect_stream(txns: DataFrame, clock: str = "arrival", gap_ms: int | None = 60_000,
-                  small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
-                  watermark_delay: str = "10 minutes") -> DataFrame:
+                  small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE) -> DataFrame:
     """Streaming alerts over a stream of account transactions (``ALERT_SCHEMA`` + ``alert_line``)."""
     rows = txns.select("txn_seq", "account_id", "event_ms", "amount", "arrival_ts",
                        F.unix_micros("arrival_ts").alias("arrival_us"))
-    if clock == "arrival" and gap_ms is not None:
-        rows = rows.withWatermark("arrival_ts", watermark_delay)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    elif clock == "wall_clock" and gap_ms is not None:
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
-    else:
-        timeout = GroupStateTimeout.NoTimeout
     alerts = rows.groupBy("account_id").applyInPandasWithState(
         make_detector(clock, gap_ms, small_below, large_above),
-        ALERT_SCHEMA, STATE_SCHEMA, "append", timeout)
+        ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return alerts.withColumn("alert_line", alert_line(F.col("account_id")))
 
 
 def start_fraud_job(txns: DataFrame, out_dir: str, checkpoint_dir: str, clock: str = "arrival",
                     gap_ms: int | None = 60_000, trigger: dict | None = None,
-                    small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
-                    watermark_delay: str = "10 minutes") -> StreamingQuery:
+                    small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE) -> StreamingQuery:
     """Run the detector, writing each micro-batch's alerts to ``{out_dir}/alerts`` (parquet)
     and their lines to ``{out_dir}/alert_lines`` (text)."""
-    alerts = detect_stream(txns, clock, gap_ms, small_below, large_above, watermark_delay)
+    alerts = detect_stream(txns, clock, gap_ms, small_below, large_above)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows_path = batch_path(f"{out_dir}/alerts", batch_id)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Trigger of a long-running job: one micro-batch, and one checkpoint, per second.
@@ -23,29 +22,3 @@ def finish(*queries: StreamingQuery) -> None:
         error = query.exception()
         if error is not None:
             raise error
-
-
-def _caught_up(query: StreamingQuery) -> bool:
-    """True once a micro-batch has completed and the sources report no further data."""
-    return query.lastProgress is not None and not query.status.get("isDataAvailable", True)
-
-
-def drain(*queries: StreamingQuery, poll_seconds: float = 0.5) -> None:
-    """Run queries until every source is read up to its latest offset, then stop them.
-
-    For queries that would not stop on their own, such as those whose state has
-    processing-time timeouts: those keep scheduling micro-batches without new data,
-    so neither a catch-up trigger nor ``processAllAvailable`` returns.
-    """
-    for query in queries:
-        while query.isActive and not _caught_up(query):
-            query.awaitTermination(poll_seconds)
-        query.stop()
-        error = query.exception()
-        if error is not None:
-            raise error
-
-
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``folder`` (``batch_id`` included)."""
-    return spark.read.schema(schema).parquet(folder)

@@ -112,10 +112,17 @@ def test_card_files_round_trip(spark, sf001, scratch):
     (table.repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select(F.col("line").alias("value"), "file_name").write.partitionBy("file_name").text(f"{scratch}/files"))
     back = read_card_files(spark, f"{scratch}/files")
-    # Each folder holds one file; compare lines and line numbers per folder name.
-    left = sorted((r["line_no"], r["line"]) for r in table.collect())
-    right = sorted((r["line_no"], r["line"]) for r in back.collect())
-    assert left == right
+    assert sorted(r["line"] for r in table.collect()) == sorted(r["line"] for r in back.collect())
+
+
+def test_card_files_go_through_the_card_operators(spark, tmp_path):
+    # Made up for the test: an encrypted number, other line ends, and an empty last line.
+    masked = spark.range(1).select(encrypt_to_base64url(F.lit("1234567890123456"), CARD_KEY)).first()[0]
+    (tmp_path / "cards.csv").write_bytes(f"{masked},t,0123\r\na,,\n\n".encode())
+    rows = C.decrypt_and_render(C.parse_card_lines(read_card_files(spark, str(tmp_path))), CARD_KEY).collect()
+    assert sorted((r.card_number, r.out_line) for r in rows) == [
+        ("", ",null,null,null,null,null,null"), ("", "a,,,null,null,null,null"),
+        ("1234567890123456", f"{masked},t,0123,null,null,null,null,1234567890123456")]
 
 
 def test_generated_cards(spark):

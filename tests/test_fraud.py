@@ -1,4 +1,4 @@
-"""Fraud alerts: the 52-transaction sample, edge cases, gaps, and stream equals batch."""
+"""Fraud alerts: a sample, edge cases, gaps, and stream equals batch."""
 
 import datetime
 
@@ -14,13 +14,11 @@ from ledgerflow.streaming.runner import CATCH_UP, finish
 
 T0 = datetime.datetime(2019, 1, 1, tzinfo=datetime.timezone.utc)
 
-# The classic 52-row sample as account:amount, in arrival order.
-SAMPLE = """1:188.23 13:0.44 13:600 2:374.79 3:112.15 4:478.75 5:208.85 1:0.12 1:500.44 3:320.75
-4:259.42 5:273.44 1:267.25 2:0.51 2:701 4:231.94 5:384.73 1:419.62 2:412.91 3:0.77
-4:22.10 5:377.54 1:375.44 2:230.18 3:0.80 4:350.89 5:127.55 1:483.91 2:228.22 3:871.15
-4:64.19 5:79.43 1:56.12 2:256.48 3:148.16 4:199.95 5:252.37 1:274.73 2:473.54 3:119.92
-4:323.59 5:353.16 1:211.90 2:280.93 3:347.89 4:459.86 5:82.31 1:373.26 2:479.83 3:454.25
-4:83.64 5:292.44"""
+# Made up for the test: accounts 1 to 4 take turns; small rows stand before large ones of
+# the same account, before others, and before large rows of other accounts.
+SAMPLE = [(1, 40), (2, 0.3), (2, 900), (3, 0.9), (4, 700), (1, 0.2), (2, 15), (1, 650), (3, 20), (3, 800),
+          (4, 0.5), (1, 33), (2, 61), (3, 0.1), (1, 72), (4, 510), (2, 0.7), (1, 8), (4, 90), (3, 999),
+          (1, 12), (4, 3), (2, 501)]
 
 
 def txns(spark, pairs, event_step_ms=360_000, arrival_step_ms=10):
@@ -32,16 +30,15 @@ def txns(spark, pairs, event_step_ms=360_000, arrival_step_ms=10):
 
 
 def sample(spark):
-    pairs = [(int(a), float(x)) for a, x in (p.split(":") for p in SAMPLE.split())]
-    return txns(spark, pairs)
+    return txns(spark, SAMPLE)
 
 
-def test_sample_gives_four_alerts(spark):
+def test_sample_alerts(spark):
     got = sorted((r["txn_seq"], r["account_id"]) for r in fraud_alerts(sample(spark)).collect())
-    assert got == [(2, 13), (8, 1), (14, 2), (29, 3)]
+    assert got == [(2, 2), (7, 1), (15, 4), (19, 3), (22, 2)]
 
 
-@pytest.mark.parametrize("gap_minutes,expected", [(1, 0), (6, 0), (7, 3), (30, 3), (31, 4)])
+@pytest.mark.parametrize("gap_minutes,expected", [(1, 0), (6, 0), (7, 1), (12, 1), (13, 2), (31, 3), (37, 5)])
 def test_event_gap(spark, gap_minutes, expected):
     assert fraud_alerts(sample(spark), max_event_gap_ms=gap_minutes * 60_000).count() == expected
 
@@ -134,12 +131,31 @@ def test_sliced_pairs_equal_plain(spark, sf001):
 
 
 def test_wall_clock_stream_in_one_batch_equals_no_limit(spark, sf001, scratch):
-    from ledgerflow.streaming.runner import EVERY_SECOND, drain
     table = read_table(spark, sf001, "account_txns")
     expected = sorted(tuple(r) for r in fraud_alerts(table).select("account_id", "txn_seq").collect())
     table.coalesce(1).write.parquet(f"{scratch}/landing/account_txns.parquet")
     stream = stream_table(spark, f"{scratch}/landing", "account_txns")
     # All rows share one micro-batch, so every gap on the engine's clock is zero.
-    drain(start_fraud_job(stream, f"{scratch}/out", f"{scratch}/ck", "wall_clock", 60_000, EVERY_SECOND))
+    finish(start_fraud_job(stream, f"{scratch}/out", f"{scratch}/ck", "wall_clock", 60_000, CATCH_UP))
     got = spark.read.schema(ALERT_ROW_SCHEMA).parquet(f"{scratch}/out/alerts")
     assert sorted(tuple(r) for r in got.select("account_id", "txn_seq").collect()) == expected
+
+
+def test_stream_keeps_rows_that_arrive_an_hour_behind_others(spark, scratch):
+    pairs = [(1, 0.5), (1, 600)]
+    for i, behind in enumerate([0, 0, 3600]):
+        rows = txns(spark, [(a + 10 * i, x) for a, x in pairs]).withColumns({
+            "txn_seq": F.col("txn_seq") + 10 * i, "arrival_ts": F.col("arrival_ts") - F.make_dt_interval(secs=F.lit(behind))})
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(ACCOUNT_TXNS).parquet(f"{scratch}/in")
+        finish(start_fraud_job(stream, f"{scratch}/out", f"{scratch}/ck", "arrival", 60_000, CATCH_UP))
+    got = spark.read.schema(ALERT_ROW_SCHEMA).parquet(f"{scratch}/out/alerts")
+    assert sorted(r["txn_seq"] for r in got.collect()) == [1, 11, 21]
+
+
+def test_running_total_of_rows_without_key(spark):
+    from ledgerflow.operators.ordered import running_total
+    rows = spark.createDataFrame([(None, T0, 1, 5), (None, T0, 2, 7), (1, T0, 3, 2)], "k long, ts timestamp, seq long, v long")
+    for slicing in (Slicing(min_rows=10), Slicing(min_rows=1, slice_seconds=1, max_hot_keys=0)):
+        got = running_total(rows, "k", ["ts", "seq"], "v", "ts", slicing).collect()
+        assert sorted((r.seq, r.total_after, r.is_first) for r in got) == [(1, 5, True), (2, 12, False), (3, 2, True)]

@@ -10,14 +10,14 @@ from ledgerflow.operators import memos as M
 
 def test_people_and_orders(spark):
     people = H.conform_holders(spark.createDataFrame(
-        [(12, "Alice", datetime.date(1984, 3, 12), 40), (32, "Bob", datetime.date(1990, 10, 14), 34),
-         (7, "Kyle", datetime.date(1979, 2, 23), 45)], "holder_id bigint, name string, dob date, age int"))
+        [(12, "Linh Tran", datetime.date(1971, 5, 2), 53), (40, "Omar", datetime.date(2001, 1, 30), 23),
+         (5, "Ines", datetime.date(1966, 8, 9), 58)], "holder_id bigint, name string, dob date, age int"))
     orders = H.conform_orders(spark.createDataFrame(
-        [(12, "Hat", "RED"), (32, "Shoe", "WHITE"), (7, "Coat", "BLUE"), (99, "Cap", None)],
+        [(12, "Lamp", "GREEN"), (40, "Desk", "GREY"), (5, "Rug", "PINK"), (77, "Vase", None)],
         "order_id bigint, prod string, color string"))
-    assert [tuple(r) for r in H.person_by_id(people, 12).collect()] == [(12, "Alice", "1984-03-12")]
+    assert [tuple(r) for r in H.person_by_id(people, 12).collect()] == [(12, "Linh Tran", "1971-05-02")]
     assert sorted(tuple(r) for r in H.join_orders(people, orders).collect()) == [
-        (7, "Kyle", "1979-02-23", "BLUE"), (12, "Alice", "1984-03-12", "RED"), (32, "Bob", "1990-10-14", "WHITE")]
+        (5, "Ines", "1966-08-09", "PINK"), (12, "Linh Tran", "1971-05-02", "GREEN"), (40, "Omar", "2001-01-30", "GREY")]
 
 
 def test_id_beyond_32_bits_raises(spark):
@@ -28,10 +28,10 @@ def test_id_beyond_32_bits_raises(spark):
 
 def test_adults(spark):
     people = spark.createDataFrame(
-        [(1, "Fred", 35), (2, "Wilma", 35), (3, "Pebbles", 2), (4, "Edge", 18), (5, "Young", 17),
+        [(1, "Mai", 61), (2, "Jon", 44), (3, "Kim", 9), (4, "Edge", 18), (5, "Young", 17),
          (6, "Unknown", None), (7, None, 40)], "holder_id bigint, name string, age int")
     got = sorted((r["holder_id"], r["line"]) for r in H.adults(people).collect())
-    assert got == [(1, "Fred: age 35"), (2, "Wilma: age 35"), (4, "Edge: age 18"), (7, None)]
+    assert got == [(1, "Mai: age 61"), (2, "Jon: age 44"), (4, "Edge: age 18"), (7, None)]
 
 
 @pytest.mark.parametrize("text,tokens", [
