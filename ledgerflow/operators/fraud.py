@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import alert_line
-from ledgerflow.operators.ordered import DEFAULT_SLICING, Slicing, previous_row
+from ledgerflow.operators.ordered import previous_row
 
 SMALL_BELOW = 1.0
 LARGE_ABOVE = 500.0
@@ -42,13 +42,12 @@ def by_account(txns: DataFrame, num_partitions: int | None = None) -> DataFrame:
 
 def fraud_alerts(txns: DataFrame, small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
                  max_event_gap_ms: int | None = None, max_arrival_gap_ms: int | None = None,
-                 slicing: Slicing = DEFAULT_SLICING, hot_keys=None) -> DataFrame:
+                 slices: int | None = None) -> DataFrame:
     """One row per alert: ``account_id, txn_seq`` (the large row), ``small_txn_seq,
     small_amount, large_amount, gap_ms`` (event-time difference), ``alert_line``."""
     with_arrival = txns.withColumn("_arrival_us", F.unix_micros("arrival_ts"))
     paired = previous_row(with_arrival, "account_id", ARRIVAL_ORDER,
-                          ["txn_seq", "amount", "event_ms", "_arrival_us"], "arrival_ts",
-                          slicing, hot_keys)
+                          ["txn_seq", "amount", "event_ms", "_arrival_us"], slices)
     gap = F.col("event_ms") - F.col("prev_event_ms")
     hit = (F.col("has_prev") & is_large(F.col("amount"), large_above)
            & is_small(F.col("prev_amount"), small_below))

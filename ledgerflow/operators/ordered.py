@@ -1,24 +1,22 @@
 """Ordered scans within a key that stay balanced when one key holds many rows.
 
-A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one task, so a
-key holding a third of a 100 TB table would be sorted and scanned by a single task.
-The helpers here split such hot keys into time slices:
-
-1. Keys with at least ``Slicing.min_rows`` rows are found with one aggregation.  At
-   most ``max_hot_keys`` of them are fetched; beyond that every key is sliced.
-2. A hot key's rows are cut into slices of ``slice_seconds`` of the order's time
-   column; other keys form one slice each.  The window runs per (key, slice).
-3. Each slice's last row is carried to the next slice's first row by a lag over the
-   slice edge rows only (two per slice); running totals add the sum of the key's
-   earlier slices, from a partially aggregated per-slice table joined on (key, slice).
-
-When no key is hot the plain window is used.  Keys must not be null on the sliced path.
+A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one task, so a key
+holding a third of a table would be sorted and scanned by a single task.  The helpers here
+work the same way at every size and for every key:
+
+1. Rows are dealt into slices of about equal size by ranges of key and order columns.  A
+   key with many rows spreads over many slices, even if all its rows have one time.  The
+   dealt rows are checkpointed, so that all later steps see the same slices.
+2. The window runs per (key, slice).
+3. Each slice's last row is carried to the next slice's first row by a lag over the slice
+   edge rows only (two per key and slice); running totals add the sum of the key's earlier
+   slices, from a partially aggregated table of slice totals.
+
+Rows without a key are a key of their own, as in a window.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,62 +25,24 @@ _RN = "_rn"
 _IS_LAST = "_is_last"
 
 
-@dataclass(frozen=True)
-class Slicing:
-    """When and how finely to split hot keys."""
-
-    min_rows: int = 1_000_000
-    slice_seconds: int = 10
-    max_hot_keys: int = 10_000
-
-
-DEFAULT_SLICING = Slicing()
-
-
-def find_hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> list | None:
-    """Keys with at least ``min_rows`` rows, or None when there are more than ``max_keys``.
+def in_slices(df: DataFrame, key: str, order: list[str], slices: int | None = None) -> DataFrame:
+    """Rows with ``_slice``: within a key, no row of a slice comes before one of an earlier slice.
 
-    Only ``max_keys + 1`` keys ever reach the driver, so the list is bounded.
+    Without a number of slices Spark picks it by the size of the data.
     """
-    rows = (df.groupBy(key).count().where(F.col("count") >= min_rows)
-            .select(key).limit(max_keys + 1).collect())
-    if len(rows) > max_keys:
-        return None
-    return [row[0] for row in rows]
+    dealt = df.repartitionByRange(*([slices] if slices else []), key, *order)
+    return dealt.withColumn(_SLICE, F.spark_partition_id()).checkpoint()
 
 
-def _slice_column(key: str, time_col: str, hot: list | None, slice_seconds: int) -> Column:
-    width = slice_seconds * 1_000_000
-    fine = F.floor(F.unix_micros(F.col(time_col)) / F.lit(width))
-    if hot is None:
-        return fine
-    return F.when(F.col(key).isin(hot), fine).otherwise(F.lit(-1).cast("bigint"))
-
-
-def _hot_keys(df: DataFrame, key: str, slicing: Slicing, hot_keys) -> list | None:
-    if hot_keys is not None:
-        return list(hot_keys)
-    return find_hot_keys(df, key, slicing.min_rows, slicing.max_hot_keys)
-
-
-def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], time_col: str,
-                 slicing: Slicing = DEFAULT_SLICING, hot_keys=None) -> DataFrame:
+def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str],
+                 slices: int | None = None) -> DataFrame:
     """Adds ``prev_<c>`` for each ``c`` in ``carry``: the value on the row just before,
     within the same key in ``order``; and ``has_prev``, false on a key's first row.
 
-    ``order`` must identify rows within a key and start with ``time_col`` (a timestamp).
+    ``order`` must identify rows within a key.
     """
-    hot = _hot_keys(df, key, slicing, hot_keys)
-    if hot == []:
-        w = Window.partitionBy(key).orderBy(*order)
-        out = df.withColumn("has_prev", F.row_number().over(w) > 1)
-        for c in carry:
-            out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-        return out
-
-    sliced = df.withColumn(_SLICE, _slice_column(key, time_col, hot, slicing.slice_seconds))
     w = Window.partitionBy(key, _SLICE).orderBy(*order)
-    inner = (sliced.withColumn(_RN, F.row_number().over(w))
+    inner = (in_slices(df, key, order, slices).withColumn(_RN, F.row_number().over(w))
              .withColumn(_IS_LAST, F.lead(F.lit(1)).over(w).isNull()))
     for c in carry:
         inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
@@ -108,22 +68,12 @@ def _null_add(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
-def running_total(df: DataFrame, key: str, order: list[str], value: str, time_col: str,
-                  slicing: Slicing = DEFAULT_SLICING, hot_keys=None) -> DataFrame:
+def running_total(df: DataFrame, key: str, order: list[str], value: str, slices: int | None = None) -> DataFrame:
     """Adds ``total_before`` and ``total_after``: the sum of non-null ``value`` over the
     key's earlier rows, without and with the current row (null until a value is seen);
     and ``is_first``, true on each key's first row.  Overflow raises under ANSI mode.
     """
-    hot = _hot_keys(df, key, slicing, hot_keys)
-    if hot == []:
-        w = Window.partitionBy(key).orderBy(*order)
-        return (df.withColumn("total_before", F.sum(value).over(
-                    w.rowsBetween(Window.unboundedPreceding, -1)))
-                .withColumn("total_after", F.sum(value).over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .withColumn("is_first", F.row_number().over(w) == 1))
-
-    sliced = df.withColumn(_SLICE, _slice_column(key, time_col, hot, slicing.slice_seconds))
+    sliced = in_slices(df, key, order, slices)
     w = Window.partitionBy(key, _SLICE).orderBy(*order)
     inner = (sliced.withColumn(_RN, F.row_number().over(w))
              .withColumn("_in_before", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
@@ -135,11 +85,9 @@ def running_total(df: DataFrame, key: str, order: list[str], value: str, time_co
     bridge = (sliced.groupBy(key, _SLICE).agg(F.sum(value).alias("_slice_total"))
               .withColumn("_offset", F.sum("_slice_total").over(earlier))
               .withColumn("_n_before", F.count(F.lit(1)).over(earlier))
-              .select(key, _SLICE, "_offset", "_n_before"))
-    # Rows without a key are a key of their own, as in a window.
-    bridge = bridge.withColumnsRenamed({key: "_bridge_key", _SLICE: "_bridge_slice"})
+              .select(F.col(key).alias("_bridge_key"), F.col(_SLICE).alias("_bridge_slice"), "_offset", "_n_before"))
     joined = inner.join(bridge, inner[key].eqNullSafe(bridge["_bridge_key"])
-                        & inner[_SLICE].eqNullSafe(bridge["_bridge_slice"]), "left").drop("_bridge_key", "_bridge_slice")
+                        & (inner[_SLICE] == bridge["_bridge_slice"]), "left").drop("_bridge_key", "_bridge_slice")
     return (joined
             .withColumn("total_before", _null_add(F.col("_offset"), F.col("_in_before")))
             .withColumn("total_after", _null_add(F.col("_offset"), F.col("_in_after")))

@@ -14,7 +14,7 @@ from ledgerflow.functions.json_codec import (encode_payment, message_text, objec
                                             parse_text_fields, payment_fault, payment_fields)
 from ledgerflow.sources.tables import spread
 from ledgerflow.operators.common import with_columns_once
-from ledgerflow.operators.ordered import DEFAULT_SLICING, Slicing, previous_row, running_total
+from ledgerflow.operators.ordered import previous_row, running_total
 from ledgerflow.schemas import PAYMENT_FIELDS
 
 VIEW_NAME = "Transaction"
@@ -112,16 +112,16 @@ def totals_all_users(payments: DataFrame) -> DataFrame:
         F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("n_payments"))
 
 
-def merge_pairs(payments: DataFrame, slicing: Slicing = DEFAULT_SLICING, hot_keys=None) -> DataFrame:
+def merge_pairs(payments: DataFrame, slices: int | None = None) -> DataFrame:
     """One merged record per consecutive pair of a user's payments.
 
     Users match ignoring case; payments are ordered by delivery.  The merged record has
     the second payment's user, amount and bank, ``totalAmount`` = sum of both amounts,
     ``transId`` 0 and null ``transTime`` and ``status``.
     """
-    users = payments.where(F.col("userId").isNotNull()).withColumn("_user", F.lower("userId"))
-    paired = previous_row(users, "_user", DELIVERY_ORDER, ["msg_offset", "amount"], "msg_ts",
-                          slicing, hot_keys)
+    users = payments.where(F.col("userId").isNotNull()).select(
+        "msg_ts", "msg_offset", "userId", "amount", "bank", F.lower("userId").alias("_user"))
+    paired = previous_row(users, "_user", DELIVERY_ORDER, ["msg_offset", "amount"], slices)
     return paired.where("has_prev").select(
         F.col("prev_msg_offset").alias("first_offset"),
         F.col("msg_offset").alias("second_offset"),
@@ -135,13 +135,13 @@ def merge_pairs(payments: DataFrame, slicing: Slicing = DEFAULT_SLICING, hot_key
     )
 
 
-def totals_changelog(view: DataFrame, slicing: Slicing = DEFAULT_SLICING, hot_keys=None) -> DataFrame:
+def totals_changelog(view: DataFrame, slices: int | None = None) -> DataFrame:
     """Change log of the running per-user totals, in delivery order.
 
     A user's first payment gives ``+I`` with its total; a later payment that changes
     the total gives ``-U`` with the old total and ``+U`` with the new one.
     """
-    totals = running_total(view, "UserId", DELIVERY_ORDER, "Amount", "msg_ts", slicing, hot_keys)
+    totals = running_total(view.select(*DELIVERY_ORDER, "UserId", "Amount"), "UserId", DELIVERY_ORDER, "Amount", slices)
     changed = ~F.col("total_before").eqNullSafe(F.col("total_after"))
     entry = "struct<op:string,AmountTT:bigint>"
     events = (F.when(F.col("is_first"), F.array(F.struct(F.lit("+I").alias("op"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import payments as P
-from ledgerflow.plans.common import keep
 from ledgerflow.schemas import PAYMENT_FIELDS
 from ledgerflow.session import job_folder
 from ledgerflow.sources.tables import read_table, stream_table
@@ -79,19 +78,16 @@ def user_totals_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.totals_all_users(_accepted(spark, tables_dir))
 
 
-def _accepted_kept(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    # The ordered scans read their input twice (hot-key count, then the scan itself), so
-    # the messages are decoded once and kept as a table in the shared folder.
-    return keep(spark, _accepted(spark, tables_dir), job)
-
+# Dealing rows by ranges reads them twice, so the next two keep the decoded columns that they need.
 
 def payment_merge_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.merge_pairs(_accepted_kept(spark, tables_dir, "payment_merge_pairs"))
+    payments = _accepted(spark, tables_dir).select("msg_ts", "msg_offset", "userId", "amount", "bank")
+    return P.merge_pairs(payments.where("userId IS NOT NULL").checkpoint())
 
 
 def user_totals_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = P.payments_view(_accepted_kept(spark, tables_dir, "user_totals_changelog"))
-    return P.totals_changelog(P.users_after(view, USER_BOUND))
+    view = P.users_after(P.payments_view(_accepted(spark, tables_dir)), USER_BOUND)
+    return P.totals_changelog(view.select("msg_ts", "msg_offset", "UserId", "Amount").checkpoint())
 
 
 def payment_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:

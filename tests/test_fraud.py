@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.fraud import fraud_alerts
-from ledgerflow.operators.ordered import Slicing
 from ledgerflow.schemas import ACCOUNT_TXNS
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming.fraud import ALERT_ROW_SCHEMA, start_fraud_job
@@ -68,12 +67,10 @@ def _alert_rows(df):
 
 def test_sliced_scan_equals_plain_window(spark, sf001):
     table = read_table(spark, sf001, "account_txns")
-    plain = _alert_rows(fraud_alerts(table, hot_keys=[]))
-    # Every account with 50 rows or more is cut into one-minute slices.
-    sliced = _alert_rows(fraud_alerts(table, slicing=Slicing(min_rows=50, slice_seconds=60)))
-    assert sliced == plain and plain
-    # Cut every account, with slices so short that most hold one row.
-    assert _alert_rows(fraud_alerts(table, slicing=Slicing(min_rows=1, slice_seconds=1, max_hot_keys=0))) == plain
+    plain = _alert_rows(fraud_alerts(table, slices=1))
+    assert plain and _alert_rows(fraud_alerts(table, slices=7)) == plain
+    # So many slices that most hold a few rows.
+    assert _alert_rows(fraud_alerts(table, slices=60)) == plain
 
 
 def _land_in_slices(spark, table, folder, n_slices):
@@ -115,18 +112,17 @@ def test_sliced_running_total_equals_plain(spark, sf001):
     from ledgerflow.operators import payments as P
     view = P.users_after(P.payments_view(P.accepted_payments(P.decode_messages(
         read_table(spark, sf001, "payment_messages")))))
-    plain = sorted(tuple(r) for r in P.totals_changelog(view, hot_keys=[]).collect())
-    sliced = sorted(tuple(r) for r in P.totals_changelog(view, slicing=Slicing(min_rows=5, slice_seconds=600)).collect())
-    every = sorted(tuple(r) for r in P.totals_changelog(
-        view, slicing=Slicing(min_rows=1, slice_seconds=1, max_hot_keys=0)).collect())
+    plain = sorted(tuple(r) for r in P.totals_changelog(view, slices=1).collect())
+    sliced = sorted(tuple(r) for r in P.totals_changelog(view, slices=7).collect())
+    every = sorted(tuple(r) for r in P.totals_changelog(view, slices=60).collect())
     assert sliced == plain and every == plain and plain
 
 
 def test_sliced_pairs_equal_plain(spark, sf001):
     from ledgerflow.operators import payments as P
     pays = P.accepted_payments(P.decode_messages(read_table(spark, sf001, "payment_messages")))
-    plain = sorted(tuple(r) for r in P.merge_pairs(pays, hot_keys=[]).collect())
-    sliced = sorted(tuple(r) for r in P.merge_pairs(pays, slicing=Slicing(min_rows=5, slice_seconds=600)).collect())
+    plain = sorted(tuple(r) for r in P.merge_pairs(pays, slices=1).collect())
+    sliced = sorted(tuple(r) for r in P.merge_pairs(pays, slices=7).collect())
     assert sliced == plain and plain
 
 
@@ -156,6 +152,14 @@ def test_stream_keeps_rows_that_arrive_an_hour_behind_others(spark, scratch):
 def test_running_total_of_rows_without_key(spark):
     from ledgerflow.operators.ordered import running_total
     rows = spark.createDataFrame([(None, T0, 1, 5), (None, T0, 2, 7), (1, T0, 3, 2)], "k long, ts timestamp, seq long, v long")
-    for slicing in (Slicing(min_rows=10), Slicing(min_rows=1, slice_seconds=1, max_hot_keys=0)):
-        got = running_total(rows, "k", ["ts", "seq"], "v", "ts", slicing).collect()
+    for slices in (None, 1, 3):
+        got = running_total(rows, "k", ["ts", "seq"], "v", slices).collect()
         assert sorted((r.seq, r.total_after, r.is_first) for r in got) == [(1, 5, True), (2, 12, False), (3, 2, True)]
+
+
+def test_a_key_with_one_time_only_spreads_over_slices(spark):
+    from ledgerflow.operators.ordered import in_slices, running_total
+    rows = spark.range(20_000).selectExpr("7L AS k", "timestamp'2026-03-02' AS ts", "id AS seq", "1L AS v")
+    sizes = [r["count"] for r in in_slices(rows, "k", ["ts", "seq"], 8).groupBy("_slice").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 5_000
+    assert running_total(rows, "k", ["ts", "seq"], "v", 8).where("total_after != seq + 1 OR is_first != (seq = 0)").count() == 0

@@ -34,7 +34,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_sliced_scan_shuffles_its_input_once(spark, sf001):
-    df = fraud_alerts(read_table(spark, sf001, "account_txns"), hot_keys=[900000000000])
+    df = fraud_alerts(read_table(spark, sf001, "account_txns"), slices=4)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final
