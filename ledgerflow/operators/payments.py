@@ -30,15 +30,23 @@ GROUP BY UserId
 """
 
 
+def message_place(df: DataFrame) -> list[str]:
+    """The columns that identify a message in its topic."""
+    return [c for c in ("msg_partition", "msg_offset") if c in df.columns]
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its text and decoding: ``msg_offset, msg_ts, raw``, the seven
     fields and ``fault`` (null when accepted).  Works on batch and streaming input.
 
+    Offsets are unique within a topic partition only, so ``msg_partition`` is kept if there.
+
     The decoded columns come out of a one-row generator (``with_columns_once``), so a
     filter such as ``fault IS NULL`` stays above the JSON parse instead of inlining it.
     """
-    base = ["msg_offset", "msg_ts", "raw"]
-    with_text = spread(messages).select("msg_offset", "msg_ts",
+    place = message_place(messages)
+    base = [*place, "msg_ts", "raw"]
+    with_text = spread(messages).select(*place, "msg_ts",
                                         message_text(F.col("value")).alias("raw"))
     parsed = with_text.select(*base, parse_text_fields(F.col("raw")).alias("_parsed"),
                               object_keys(F.col("raw")).alias("_keys"))
@@ -52,14 +60,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_payments(decoded: DataFrame) -> DataFrame:
-    """Accepted messages as payments: ``msg_offset, msg_ts`` and the seven fields."""
-    return decoded.where(F.col("fault").isNull()).select("msg_offset", "msg_ts", *PAYMENT_FIELDS)
+    """Accepted messages as payments: their place, ``msg_ts`` and the seven fields."""
+    return decoded.where(F.col("fault").isNull()).select(*message_place(decoded), "msg_ts", *PAYMENT_FIELDS)
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """Quarantine rows: ``msg_offset, msg_ts, raw, reason``."""
+    """Quarantine rows: the message's place, ``msg_ts, raw, reason``."""
     return decoded.where(F.col("fault").isNotNull()).select(
-        "msg_offset", "msg_ts", "raw", F.col("fault").alias("reason"))
+        *message_place(decoded), "msg_ts", "raw", F.col("fault").alias("reason"))
 
 
 def stamp_status(payments: DataFrame, status: str = "SUC") -> DataFrame:

@@ -9,6 +9,7 @@ from ledgerflow.operators import cards as C
 from ledgerflow.plans.common import keep
 from ledgerflow.session import job_folder
 from ledgerflow.sinks import print_lines, write_lines
+from ledgerflow.sources.card_files import read_card_files
 from ledgerflow.sources.tables import read_table
 
 # Key of the card files: AES-256 key text (its last 16 characters are the IV).
@@ -59,13 +60,28 @@ def run_card_decryption(spark: SparkSession, cards: DataFrame, key: str, out_dir
     result = keep(spark, C.decrypt_and_render(cards, key), "card_decryption")
     ordered = result.repartition("file_name").sortWithinPartitions("file_name", "line_no")
     write_lines(ordered, "out_line", out_dir, partition_by=["file_name"])
-    failures = result.where(~F.col("decrypt_ok"))
-    print_lines(failures, F.concat_ws(" ", F.lit("decrypt failed:"), "file_name",
-                                      F.col("line_no").cast("string"),
-                                      F.coalesce("card_masking", F.lit("null"))))
+    print_failures(result)
     return result.select("line_id", "file_name", "line_no", "card_number", "decrypt_ok", "out_line")
 
 
+def print_failures(result: DataFrame) -> None:
+    place = [F.col(c).cast("string") for c in ("file_name", "line_no") if c in result.columns]
+    print_lines(result.where(~F.col("decrypt_ok")), F.concat_ws(
+        " ", F.lit("decrypt failed:"), *place, F.coalesce("card_masking", F.lit("null"))))
+
+
+def decrypt_card_folder(spark: SparkSession, cards_dir: str, key: str, out_dir: str) -> DataFrame:
+    """Decrypt a folder of card files into ``out_dir``, one text line for each of theirs.
+
+    Earlier output there is replaced, and every failed line is printed with its ciphertext.
+    Returns the lines as ``out_line``.
+    """
+    result = keep(spark, C.decrypt_and_render(C.parse_card_lines(read_card_files(spark, cards_dir)), key), "card_folder")
+    write_lines(result, "out_line", out_dir)
+    print_failures(result)
+    return result.select("out_line")
+
+
 # Generated card fields: phone, holder-name prefix and token base.
 GENERATED_PHONE = "000"
 GENERATED_HOLDER_PREFIX = "Holder"
@@ -83,9 +99,12 @@ def card_generation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
-def card_decryption_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The card decryption job over the card files held in ``card_lines``."""
-    out_dir = f"{job_folder(spark, 'card_decryption')}/out"
+def card_decryption_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The card decryption job over the card files held in ``card_lines``.
+
+    In a named ``folder`` the lines in ``out`` replace those of the last run there.
+    """
+    out_dir = f"{job_folder(spark, 'card_decryption', folder)}/out"
     return run_card_decryption(spark, _parsed(spark, tables_dir), CARD_KEY, out_dir)
 
 

@@ -31,16 +31,18 @@ def fraud_alerts_within_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "account_id", "txn_seq", "small_txn_seq", "small_amount", "large_amount", "gap_ms")
 
 
-def _run(spark: SparkSession, tables_dir: str, clock: str, job: str) -> str:
-    """Run a fraud stream over all of the table and return its output folder."""
-    folder = job_folder(spark, job)
-    finish(FS.start_fraud_job(stream_table(spark, tables_dir, "account_txns"), f"{folder}/out",
+def _run(spark: SparkSession, tables_dir: str, clock: str, job: str, folder: str | None = None) -> str:
+    """Run a fraud stream over all new files of the table and return its output folder."""
+    folder = job_folder(spark, job, folder)
+    # Files of a table are in no order, but an account's rows must come in theirs: one
+    # micro-batch takes all files that are there.
+    finish(FS.start_fraud_job(stream_table(spark, tables_dir, "account_txns", None), f"{folder}/out",
                               f"{folder}/checkpoint", clock, GAP_MS))
     return f"{folder}/out"
 
 
-def _stream_alerts(spark: SparkSession, tables_dir: str, clock: str, job: str) -> DataFrame:
-    return spark.read.schema(FS.ALERT_ROW_SCHEMA).parquet(f"{_run(spark, tables_dir, clock, job)}/alerts")
+def _stream_alerts(spark: SparkSession, tables_dir: str, clock: str, job: str, folder: str | None = None) -> DataFrame:
+    return spark.read.schema(FS.ALERT_ROW_SCHEMA).parquet(f"{_run(spark, tables_dir, clock, job, folder)}/alerts")
 
 
 def fraud_alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,9 +51,12 @@ def fraud_alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(lines).select(F.col("value").alias("alert_line"))
 
 
-def fraud_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming fraud job: the small amount expires 60 s after its arrival."""
-    return _stream_alerts(spark, tables_dir, "arrival", "fraud_detection").select(*STREAM_COLUMNS)
+def fraud_detection_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The streaming fraud job: the small amount expires 60 s after its arrival.
+
+    In a named ``folder`` the job goes on where its last run there stopped.
+    """
+    return _stream_alerts(spark, tables_dir, "arrival", "fraud_detection", folder).select(*STREAM_COLUMNS)
 
 
 def fraud_alerts_event_gap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

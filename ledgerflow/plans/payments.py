@@ -90,9 +90,12 @@ def user_totals_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.totals_changelog(view.select("msg_ts", "msg_offset", "UserId", "Amount").checkpoint())
 
 
-def payment_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relay the message table as a stream; returns the relayed messages."""
-    folder = job_folder(spark, "payment_relay")
+def payment_relay_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Relay the message table as a stream; returns the relayed messages.
+
+    In a named ``folder`` the job goes on where its last run there stopped.
+    """
+    folder = job_folder(spark, "payment_relay", folder)
     query = R.start_relay(stream_table(spark, tables_dir, "payment_messages"), f"{folder}/out",
                           f"{folder}/checkpoint", LARGE_ABOVE, CATCH_UP)
     finish(query)
@@ -100,24 +103,36 @@ def payment_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relayed.select(*PAYMENT_COLUMNS, "value")
 
 
-def _run_totals_stream(spark: SparkSession, tables_dir: str) -> str:
-    folder = job_folder(spark, "user_totals")
-    # The table is read as one file stream, which arrives in few partitions.
+def relay_topic(spark: SparkSession, topic: DataFrame, folder: str) -> DataFrame:
+    """Relay a topic of several partitions into ``folder``; returns the relayed messages so far.
+
+    ``topic`` is a stream of ``msg_partition, msg_offset, msg_ts, value``.  A later run in the
+    same folder goes on where this one stops.
+    """
+    finish(R.start_relay(topic, f"{folder}/out", f"{folder}/checkpoint", LARGE_ABOVE, CATCH_UP))
+    relayed = spark.read.schema(f"msg_partition INT, {R.RELAYED_SCHEMA}").parquet(f"{folder}/out/relayed")
+    return relayed.select("msg_partition", *PAYMENT_COLUMNS, "value")
+
+
+def _run_totals_stream(spark: SparkSession, tables_dir: str, folder: str | None) -> str:
+    folder = job_folder(spark, "user_totals", folder)
     queries = UT.start_user_totals(stream_table(spark, tables_dir, "payment_messages"),
-                                   f"{folder}/out", f"{folder}/checkpoint", CATCH_UP,
-                                   source_partitions=spark.sparkContext.defaultParallelism)
+                                   f"{folder}/out", f"{folder}/checkpoint", CATCH_UP)
     finish(*queries)
     return f"{folder}/out"
 
 
-def user_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming totals job from the earliest message; returns the totals table."""
-    return UT.read_totals(spark, _run_totals_stream(spark, tables_dir))
+def user_totals_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The streaming totals job from the earliest message; returns the totals table.
+
+    In a named ``folder`` the job goes on where its last run there stopped.
+    """
+    return UT.read_totals(spark, _run_totals_stream(spark, tables_dir, folder))
 
 
-def user_totals_batch_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_totals_batch_updates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The streaming totals job's per-micro-batch updates: ``batch_id, UserId, AmountTT``."""
-    updates = UT.read_updates(spark, _run_totals_stream(spark, tables_dir))
+    updates = UT.read_updates(spark, _run_totals_stream(spark, tables_dir, folder))
     return updates.select("batch_id", "UserId", "AmountTT")
 
 

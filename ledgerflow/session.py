@@ -14,26 +14,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-# Settings the jobs are designed for on a large cluster: AQE re-plans shuffles at run
-# time (coalescing small partitions, splitting skewed join partitions); a high shuffle
-# partition count keeps partitions small at 100 TB and AQE merges them back when
-# small; RocksDB keeps large per-key stream state off the JVM heap.
-CLUSTER_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.shuffle.partitions": "8000",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "ledgerflow", extra: dict | None = None) -> SparkSession:
-    """A local session with the settings the jobs expect: UTC, AQE, no web UI."""
+    """A local session with the settings the jobs expect: UTC, AQE, no web UI.
+
+    Rows are spread over all cores before costly work, since local tables are often one file.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -45,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.ledgerflow.spreadPartitions", str(cores))
         .config("spark.driver.memory", "8g")
     )
     for key, value in (extra or {}).items():
@@ -65,6 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/ledgerflow/{job}/{uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
+    """``folder`` if the caller names one, else a new one for this run under the shared folder."""
+    return folder or f"{shared_dir(spark)}/ledgerflow/{job}/{uuid.uuid4().hex}"

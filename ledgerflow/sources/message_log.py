@@ -8,6 +8,8 @@ stand in for a topic where no broker is reachable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +39,15 @@ def sink_options(servers: str, topic: str, checkpoint_dir: str) -> dict[str, str
     return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint_dir}
 
 
+def publisher(servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """Sends the ``value`` column of a batch to a topic, with no key."""
+    def publish(messages: DataFrame) -> None:
+        (messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
+         .options(**{"kafka.bootstrap.servers": servers, "topic": topic}).save())
+
+    return publish
+
+
 def write_message_log(messages: DataFrame, servers: str, topic: str, checkpoint_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Publish the ``value`` column (text or bytes) of a stream to a topic, with no key."""

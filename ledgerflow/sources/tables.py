@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
 
+# Most bytes of files that one micro-batch takes.
+BATCH_BYTES = 16 << 30
+# Session setting: into how many partitions rows are dealt before costly work on each.
+SPREAD_KEY = "spark.ledgerflow.spreadPartitions"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -28,15 +33,17 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int | None = BATCH_BYTES) -> DataFrame:
     """The table as a file stream: every file that lands in it is read once.
 
+    A micro-batch takes files up to ``max_bytes_per_trigger``, one at least; None takes all.
+
     A table kept as a folder of part files is streamed as that folder; a table kept as
     one file is streamed from the folder holding it, filtered to the table's name.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     path = table_path(tables_dir, name)
     if _is_folder(spark, path):
         return reader.parquet(path)
@@ -46,15 +53,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+    """Deal rows into as many partitions as the session sets in ``spark.ledgerflow.spreadPartitions``.
 
-    CPU-heavy per-row work (JSON parsing, AES) would otherwise run in a handful of
-    tasks when a table is one small file.  Inputs that already have enough partitions,
-    as any large table does, and streams are returned unchanged, with no shuffle.
+    CPU-heavy per-row work (JSON parsing, AES) would otherwise run in a handful of tasks when
+    a table is one file of one row group, or a topic has few partitions.  Unset, as is right
+    for tables of many files, rows stay where they are and nothing is shuffled.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(SPREAD_KEY, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -26,16 +26,9 @@ UPDATES_SCHEMA = "UserId STRING, AmountTT BIGINT, batch_id BIGINT"
 
 def start_user_totals(messages: DataFrame, out_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None, sql: str = USER_TOTALS_SQL,
-                      view_name: str = VIEW_NAME, source_partitions: int | None = None,
-                      ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the totals query and the quarantine query; returns both.
-
-    ``source_partitions`` spreads each micro-batch over that many tasks before decoding,
-    for sources that deliver few partitions (a message log has one per topic partition).
-    """
+                      view_name: str = VIEW_NAME) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the totals query and the quarantine query; returns both."""
     spark = messages.sparkSession
-    if source_partitions:
-        messages = messages.repartition(source_partitions)
     decoded = decode_messages(messages)
     payments_view(accepted_payments(decoded), view_name)
     totals = spark.sql(sql)
@@ -63,12 +56,25 @@ def latest_totals(updates: DataFrame) -> DataFrame:
     return updates.groupBy("UserId").agg(F.max_by("AmountTT", "batch_id").alias("AmountTT"))
 
 
-def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current totals table: ``UserId, AmountTT``."""
-    return latest_totals(read_updates(spark, out_dir))
+def read_totals(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The current totals table: ``UserId, AmountTT``.
+
+    With a snapshot, only the updates of later micro-batches are read beside it.
+    """
+    updates = read_updates(spark, out_dir)
+    if snapshot_dir:
+        snapshot = spark.read.schema(UPDATES_SCHEMA).parquet(snapshot_dir)
+        folded = snapshot.agg(F.max("batch_id")).first()[0]
+        updates = snapshot.unionByName(updates.where(F.col("batch_id") > F.lit(-1 if folded is None else folded)))
+    return latest_totals(updates)
+
 
+def compact_totals(spark: SparkSession, out_dir: str, snapshot_dir: str) -> None:
+    """Write the current totals to the new folder ``snapshot_dir`` for ``read_totals``.
 
-def compact_totals(spark: SparkSession, out_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the current totals as one snapshot table and return it."""
-    read_totals(spark, out_dir).write.mode("overwrite").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+    Folders ``updates/batch_id=N`` up to the snapshot's ``batch_id`` may then be deleted.
+    """
+    updates = read_updates(spark, out_dir)
+    last = updates.agg(F.max("batch_id")).first()[0]
+    latest_totals(updates.where(F.col("batch_id") <= F.lit(last))).withColumn(
+        "batch_id", F.lit(last).cast("long")).write.parquet(snapshot_dir)

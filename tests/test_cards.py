@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.crypto import encrypt_to_base64url, try_decrypt_from_base64url
 from ledgerflow.operators import cards as C
-from ledgerflow.plans.cards import CARD_KEY, NEW_CARD_KEY, run_card_decryption
+from ledgerflow.plans.cards import (CARD_KEY, NEW_CARD_KEY, card_decrypt_failures, decrypt_card_folder,
+                                    run_card_decryption)
 from ledgerflow.sources.card_files import read_card_files
 from ledgerflow.sources.tables import read_table
 
@@ -133,3 +134,18 @@ def test_generated_cards(spark):
     assert rendered.select("tokenNo").distinct().count() == 1
     unique = C.generate_cards(C.card_indexes(spark, 0, 9), "000", "H", 9_100_000_000_000_000, unique_tokens=True)
     assert unique.select("tokenNo").distinct().count() == 10
+
+
+def test_card_folder_job_replaces_its_output(spark, sf001, scratch):
+    table = read_table(spark, sf001, "card_lines")
+    table.select("line").write.text(f"{scratch}/in")
+    expected = sorted(r.out_line for r in C.decrypt_and_render(C.parse_card_lines(table), CARD_KEY).collect())
+    for _ in range(2):
+        assert sorted(r.out_line for r in decrypt_card_folder(spark, f"{scratch}/in", CARD_KEY, f"{scratch}/out").collect()) == expected
+    assert spark.read.text(f"{scratch}/out", lineSep="\n").count() == sum(x.count("\n") + 1 for x in expected)
+
+
+def test_decrypt_failures_are_the_lines_without_a_number(spark, sf001):
+    failures = {r.line_id for r in card_decrypt_failures(spark, sf001).collect()}
+    cards = C.decrypt_card_numbers(C.parse_card_lines(read_table(spark, sf001, "card_lines")), CARD_KEY)
+    assert failures and failures == {r.line_id for r in cards.where("card_number = '' AND NOT decrypt_ok").collect()}

@@ -1,12 +1,16 @@
 """Relay and per-user totals as streams equal their batch forms, across batches and a restart."""
 
+import re
 import shutil
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import payments as P
+from ledgerflow.plans.payments import relay_topic
 from ledgerflow.schemas import PAYMENT_MESSAGES
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming import relay as R
 from ledgerflow.streaming import totals as UT
 from ledgerflow.streaming.runner import CATCH_UP, finish
@@ -66,11 +70,46 @@ def test_totals_compaction_keeps_latest_rows(spark, sf001, scratch):
     landing = _staged_slices(spark, table, f"{scratch}/staged", 1)[0]
     stream = spark.readStream.schema(PAYMENT_MESSAGES).parquet(landing)
     finish(*UT.start_user_totals(stream, f"{scratch}/out", f"{scratch}/ck", CATCH_UP))
-    snapshot = UT.compact_totals(spark, f"{scratch}/out", f"{scratch}/snapshot")
-    current = UT.read_totals(spark, f"{scratch}/out")
-    assert snapshot.exceptAll(current).count() == 0 and current.exceptAll(snapshot).count() == 0
+    UT.compact_totals(spark, f"{scratch}/out", f"{scratch}/snapshot")
+    def rows(totals):
+        return {(r.UserId, r.AmountTT) for r in totals.collect()}
+
+    current = rows(UT.read_totals(spark, f"{scratch}/out"))
+    assert current and rows(spark.read.schema(UT.UPDATES_SCHEMA).parquet(f"{scratch}/snapshot")) == current
+    # More payments after the snapshot: both ways of reading see them.
+    table.limit(200).coalesce(1).write.mode("append").parquet(landing)
+    finish(*UT.start_user_totals(stream, f"{scratch}/out", f"{scratch}/ck", CATCH_UP))
+    now = rows(UT.read_totals(spark, f"{scratch}/out"))
+    assert now != current and rows(UT.read_totals(spark, f"{scratch}/out", f"{scratch}/snapshot")) == now
+
+
+def test_print_sink_prints_every_line():
+    # In a process of its own, since executors print to the streams that Spark was started with.
+    code = ("from ledgerflow.session import local_session; from ledgerflow.sinks import print_lines; "
+            "print_lines(local_session(2).range(5).selectExpr(\"concat('printed-', id) AS line\"), 'line')")
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120, check=True)
+    assert sorted(re.findall("printed-[0-9]", done.stdout + done.stderr)) == [f"printed-{i}" for i in range(5)]
 
 
-def test_print_sink_runs_on_executors(spark):
-    from ledgerflow.sinks import print_lines
-    print_lines(spark.range(5).selectExpr("cast(id as string) AS line"), "line")
+def test_relay_tells_equal_offsets_of_two_partitions_apart(spark, scratch):
+    # Made-up messages: the same offset in two partitions of a topic, in two files.
+    for partition, amount in ((0, 4000), (1, 5000)):
+        spark.createDataFrame([(partition, 7, None, f'{{"amount":{amount}}}'.encode()), (partition, 8, None, b"x")],
+                              "msg_partition int, msg_offset long, msg_ts timestamp, value binary").coalesce(1).write.mode(
+                                  "append").parquet(f"{scratch}/topic")
+    topic = spark.readStream.schema("msg_partition int, msg_offset long, msg_ts timestamp, value binary").option(
+        "maxFilesPerTrigger", "1").parquet(f"{scratch}/topic")
+    for _ in range(2):  # the second run finds nothing new
+        rows = relay_topic(spark, topic, f"{scratch}/job").collect()
+        assert sorted((r.msg_partition, r.msg_offset, r.amount) for r in rows) == [(0, 7, 4000), (1, 7, 5000)]
+    quarantine = spark.read.parquet(f"{scratch}/job/out/quarantine")
+    assert sorted((r.msg_partition, r.msg_offset) for r in quarantine.collect()) == [(0, 8), (1, 8)]
+
+
+def test_table_of_many_files_runs_in_bounded_batches(spark, sf001, scratch):
+    table = read_table(spark, sf001, "payment_messages")
+    table.repartition(4).write.parquet(f"{scratch}/payment_messages.parquet")
+    relayed = []
+    finish(R.start_relay(stream_table(spark, scratch, "payment_messages", 1), f"{scratch}/out", f"{scratch}/ck",
+                         print_relayed=False, publish=lambda batch: relayed.append(batch.count())))
+    assert len(relayed) == 4 and sum(relayed) == R.relay(P.accepted_payments(P.decode_messages(table))).count()
