@@ -77,9 +77,11 @@ def part_keys(tokens: np.ndarray, bounds: list[int], similarity: int) -> tuple[n
         ends = np.concatenate([[0], cuts, [len(tokens)]])
         found = mixed(mixed(np.diff(totals[ends])) + np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40))
         # Empty parts are alike in unrelated sets; they count only if too few others are left.
+        # A partner may leave out its own, so that one part alike has to do then.
         filled = np.diff(ends) > 0
-        keys.append(found[filled] if np.count_nonzero(filled) > apart else found)
-        marks.append(np.full(len(keys[-1]), size_class << 40 | len(keys[-1]) - apart))
+        enough = np.count_nonzero(filled) > apart
+        keys.append(found[filled] if enough else found)
+        marks.append(np.full(len(keys[-1]), size_class << 40 | (len(keys[-1]) - apart if enough else 1)))
     return np.concatenate(keys), np.concatenate(marks)
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import jaccard
@@ -55,6 +56,17 @@ def test_made_up_rows(spark, monkeypatch, size, similarity, group):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == by_all_pairs(docs, size, similarity)
 
 
+def test_partners_with_empty_parts_have_enough_parts_alike():
+    one = np.arange(1, 11, dtype=np.uint64)
+    other = np.append(one, np.uint64(1 << 63))
+    bounds = jaccard.size_classes(90, 100)
+    found = [jaccard.part_keys(tokens, bounds, 90) for tokens in (one, other)]
+    alike = set(found[0][0].tolist()) & set(found[1][0].tolist())
+    for keys, marks in found:
+        shared = [mark for key, mark in zip(keys.tolist(), marks.tolist(), strict=True) if key in alike]
+        assert shared and len(shared) >= min(shared) & ((1 << 40) - 1)
+
+
 def test_real_documents(spark, sf001):
     rows = jaccard.document_classes(spark, sf001).collect()
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
