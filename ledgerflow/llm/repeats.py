@@ -130,8 +130,9 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
                     ["shard", "doc_id", "start", "symbols"])
 
     found = docs.select("doc_id", "text").dropna().mapInArrow(find, "anchor long, doc_id long, place int, until int")
-    # Counted before the shuffle and joined back, so that no task gathers a common anchor.
-    shared = (found.groupBy("anchor").agg(
+    # Counted before the shuffle and joined back.  Grouped by more than the anchor, so that the
+    # join shuffles both sides and Spark can split a common anchor over several tasks.
+    shared = (found.groupBy("anchor", F.col("anchor") > 0).agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("final"),
         F.sum(F.when(F.col("until") > F.col("place"), 2).otherwise(1)).alias("places"))
         .where(F.col("first") < F.col("final") if across else F.col("places") > 1)
