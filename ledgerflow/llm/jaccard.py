@@ -187,7 +187,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
         yield links()
 
     described = docs.mapInArrow(describe, "doc_id long, n_shingles long, same binary").checkpoint()
-    firsts = described.dropna().groupBy("same").agg(F.min("doc_id").alias("first"))
+    # Grouped by more than the set, so that the last join shuffles both sides and Spark can split a common set.
+    firsts = described.dropna().groupBy("same", "n_shingles").agg(F.min("doc_id").alias("first"))
     parts = docs.dropna().mapInArrow(cut, "part long, doc_id long, mark long")
     # A very common set has many parts, which spreads its rows over as many keys.
     alike = Window.partitionBy("part")
@@ -207,8 +208,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
         read, "head long, slices string, doc_id long, tokens binary")
     linked = components(sets.repartition("head", "slices").sortWithinPartitions("head", "slices", "doc_id").mapInArrow(
         link, "high long, low long"))
-    return (described.join(firsts, "same", "left").join(linked.withColumnRenamed("node", "first"), "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
+    classes = firsts.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
+        "same", F.coalesce("component", "first").alias("component"))
+    return described.join(classes, "same", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
