@@ -199,8 +199,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
     near = (shared.withColumns({"all": F.sum("n").over(own), "heads": F.count("*").over(own)})
             .where((F.col("all") >= least) & (F.col("n") * F.col("heads") >= least)).select("head", "doc_id").distinct()
             .join(firsts.select(F.col("first").alias("doc_id")), "doc_id").checkpoint())
-    counts = near.groupBy("head").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("n")).join(
-        near.where("head != doc_id").select("head").distinct(), "head")
+    # Grouped by more than the head for the same reason: a head may have very many documents.
+    counts = near.groupBy("head", F.col("head") > 0).agg(
+        F.ceil(F.count("*") / GROUP).cast("int").alias("n"),
+        F.bool_or(F.col("head") != F.col("doc_id")).alias("several")).where("several").select("head", "n")
     own = F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int")
     places = near.join(counts, "head").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
         "doc_id", F.struct("head", F.concat_ws("-", F.least(own, "other"), F.greatest(own, "other")).alias("slices")).alias("at"))
