@@ -101,7 +101,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
                         F.unhex(F.sha2(F.coalesce(text, F.lit("null")), 256)).alias("same"), text.isNull().alias("none"),
                         F.monotonically_increasing_id().alias("node")).checkpoint()
-    groups = nodes.groupBy("same", "none").agg(F.count("*").alias("n"), F.min("node").alias("group")).where("n > 1")
+    # Grouped by more than the join needs, so that it shuffles both sides and Spark can split a common text.
+    groups = nodes.groupBy("same", "none", "size").agg(
+        F.count("*").alias("n"), F.min("node").alias("group")).where("n > 1").drop("size")
     most = max(1, nodes.count() // shards // 2)
     part = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / most)))
     linked = nodes.join(groups, ["same", "none"], "left").withColumn("part", F.when(F.col("n").isNotNull(), part))
