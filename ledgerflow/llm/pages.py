@@ -33,15 +33,19 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 DROPPED = {*"head nav header footer aside form button select menu dialog iframe object audio video canvas title".split()}
 ARTICLE = {"article", "main"}
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-TEMPLATE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|header"
-                      r"|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe"
-                      r"|toolbar|widget)(?:$|[\s_-])", re.I)
+# Words for layout count as whole names only: "no-sidebar" tells of a page, not of a sidebar.
+LAYOUT = re.compile(r"(?:^|\s)(?:banner|complementary|contentinfo|footer|header|menu|nav\w*|sidebar|toolbar|widget)(?:$|\s)", re.I)
+EXTRAS = (r"(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|modal|newsletter|notice|popup|promo\w*|related|share|sharing"
+          r"|social|sponsor\w*|subscribe)")
+TEMPLATE = re.compile(rf"(?:^|[\s_-]){EXTRAS}(?:$|[\s_-])", re.I)
+# Elements of these very names hold articles of their own, such as comments and teasers.
+OTHERS = re.compile(rf"(?:^|\s){EXTRAS}(?:$|\s)", re.I)
 
 
 def blocks(html: str | None) -> tuple[list[str], list[str]]:
     """Text blocks inside articles, and all others that markup doesn't rule out."""
     inside, outside, text = [], [], []
-    article, skipped, depth, within, at = 0, "", 0, 0, 0
+    article, skipped, wrapper, depth, within, at = 0, "", False, 0, 0, 0
 
     def close() -> None:
         line = " ".join(unescape("".join(text)).split())
@@ -58,6 +62,9 @@ def blocks(html: str | None) -> tuple[list[str], list[str]]:
             if name == "br" and not skipped:
                 text.append(" ")
             continue
+        if skipped and wrapper and name in ARTICLE and not (tag[2] or article or inside):
+            # What seemed template holds the page's article.
+            skipped = ""
         if skipped:
             within += name in ARTICLE and (-1 if tag[2] else 1)
             # A paragraph may stay open; the next block or the end of the article closes it.
@@ -70,8 +77,10 @@ def blocks(html: str | None) -> tuple[list[str], list[str]]:
         named = " ".join(filter(None, sum(NAMED.findall(tag[4]), ())))
         if name not in INLINE:
             close()
-        if not tag[2] and name not in VOID and name not in ARTICLE | {"html", "body"} and (name in DROPPED or TEMPLATE.search(named)):
+        if not tag[2] and name not in VOID and name not in ARTICLE | {"html", "body"} and (
+                name in DROPPED or LAYOUT.search(named) or TEMPLATE.search(named)):
             skipped, depth, within = name, 1, 0
+            wrapper = name == "form" or name not in DROPPED and not OTHERS.search(named)
         elif name in ARTICLE:
             article = max(0, article + (-1 if tag[2] else 1))
     if not skipped:

@@ -10,6 +10,10 @@ PAGES = {
     "<nav><p>Menu</p></nav><article><h1>A &amp; B</h1><p>one<br>two <b>thr</b>ee<p>next\n line</article><footer>f</footer>": "A & B\n\none two three\n\nnext line",
     "<article><p>x</p><div class='ad box'><div>buy</div>now</div><p class=notice>n<p>y</p><!-- <p>c</p> --></article>": "x\n\ny",
     "<article>a<script>var t='</p>';</script>b<style>p{}</style></article><section id=comments><article>me too</article></section>": "ab",
+    "<div class='content no-sidebar'><p>m</p><article>in a wrapper</article></div><div class=related-posts><article>t</article></div>": "in a wrapper",
+    "<div class='site has-sidebar'><p>no article</p><div class='sidebar left'>s</div></div>": "no article",
+    "<div id=page class=comments-open><h1>t</h1><main><p>main</p></main></div><p>after</p>": "main",
+    "<p>own</p><section class=comments><article>me too</article></section>": "own",
     "<body><p>open &lt;b&gt; &#233;": "open <b> é",
     "plain > text": "plain > text", "": "", None: "",
 }
