@@ -2,13 +2,14 @@
 
 Markup decides where it can: menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and comments go, and the blocks of an article stay.  All other blocks are
-lines of the page outside any article.  Pages are sorted by host and path, so that each lies
-beside the page with the nearest address; the lines of both are aligned by their longest
-common subsequence, and lines that they share are template text.  A page without an article
-keeps its lines that neither neighbour shares.
-
-Null and empty pages have no text.  Repeated rows of one address say nothing about its
-template and are not compared.  A page alone on its host keeps all its lines.
+lines of the page outside any article.  Addresses without their fragments are sorted within
+each host; the lines of a page and of those with the nearest address on either side are aligned
+by their longest common subsequence, and lines that they share are template text.  A page
+without an article keeps its lines that neither neighbour shares.
+
+Null and empty pages have no text.  Repeated rows of one address, and addresses with the same
+lines, say nothing about the template and are not compared: the next other page is.  A page
+alone on its host keeps all its lines.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import bounded, table
+from ledgerflow.operators.ordered import previous_row
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
                  r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
@@ -89,9 +92,14 @@ def blocks(html: str | None) -> tuple[list[str], list[str]]:
     return inside, outside
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def mark(line: str) -> int:
+    """A number of 64 bits that stands for the line when pages are compared."""
+    return int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def shared_lines(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence with ``b``."""
-    places: dict[str, list[int]] = {}
+    places: dict[object, list[int]] = {}
     for j, line in enumerate(b):
         places.setdefault(line, []).append(j)
     ends, chains = [], []
@@ -111,50 +119,53 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def near_pages(pages: DataFrame) -> DataFrame:
+    """``marks`` of the nearest pages ``before`` and ``after`` each address of a host.
+
+    One page stands for each address, and one address for all with the same lines.
+    """
+    addresses = pages.where(F.size("marks") > 0).groupBy("host", "path").agg(F.max("marks").alias("marks"))
+    ordered = previous_row(addresses.groupBy("host", "marks").agg(F.min("path").alias("path")), "host", ["path"], ["path", "marks"])
+    after = ordered.where("has_prev").select("host", F.col("prev_path").alias("path"), F.col("marks").alias("after"))
+    near = ordered.join(after, ["host", "path"], "left").select("host", "marks", F.col("prev_marks").alias("before"), "after")
+    return addresses.join(near, ["host", "marks"]).drop("marks")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, its blocks two line feeds apart."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html"):
             found = [blocks(html) for html in batch.column("html").to_pylist()]
-            # Packed, so that the shuffle carries less than the pages themselves.
+            # Packed, so that less is written than the pages themselves.
             yield pa.RecordBatch.from_arrays([
                 batch.column("page_id"), batch.column("url"),
-                pa.array([zlib.compress("\n\n".join(inside).encode(), 1) for inside, _ in found], pa.binary()),
-                pa.array([outside for _, outside in found], pa.list_(pa.string()))], ["page_id", "url", "article", "lines"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, page = None, None
-
-        def finish(page: dict, *others: dict | None) -> str:
-            text = zlib.decompress(page["article"]).decode()
-            if text:
-                return text
-            shared = set().union(*(shared_lines(page["lines"], other["lines"]) for other in others
-                                   if other and other["host"] == page["host"] and other["path"] != page["path"]))
-            return "\n\n".join(line for i, line in enumerate(page["lines"]) if i not in shared)
-
-        def rows(done: list[tuple]) -> pa.RecordBatch:
-            ids, urls, texts = zip(*done, strict=True) if done else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
-                                              ["page_id", "url", "text"])
-
-        for batch in bounded(batches, "article", 1 << 20):
-            done = []
-            for after in batch.to_pylist():
-                if page:
-                    done.append((page["page_id"], page["url"], finish(page, before, after)))
-                before, page = page, after
-            yield rows(done)
-        if page:
-            yield rows([(page["page_id"], page["url"], finish(page, before))])
+                pa.array([zlib.compress("\n\n".join(inside or outside).encode(), 1) for inside, outside in found], pa.binary()),
+                pa.array([bool(inside) for inside, _ in found], pa.bool_()),
+                pa.array([[mark(line) for line in outside] for _, outside in found], pa.list_(pa.int64()))],
+                ["page_id", "url", "packed", "article", "marks"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def text(packed: bytes, article: bool, marks: list[int], *others: list[int] | None) -> str:
+            whole = zlib.decompress(packed).decode()
+            if article or not any(others):
+                return whole
+            shared = set().union(*(shared_lines(marks, other) for other in others if other and other != marks))
+            return "\n\n".join(line for i, line in enumerate(whole.split("\n\n")) if i not in shared)
+
+        for batch in bounded(batches, "packed", 1 << 20):
+            columns = (batch.column(name).to_pylist() for name in ("packed", "article", "marks", "before", "after"))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(
+                [text(*row) for row in zip(*columns, strict=True)], pa.string())], ["page_id", "url", "text"])
 
     url = F.coalesce("url", F.lit(""))
-    return (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-            .mapInArrow(read, "page_id long, url string, article binary, lines array<string>")
-            .withColumn("host", F.lower(F.regexp_extract(url, r"^(?:\w+:)?//([^/?#]*)", 1)))
-            .withColumn("path", F.regexp_extract(url, r"^(?:(?:\w+:)?//[^/?#]*)?([^?#]*)", 1))
-            .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-            .mapInArrow(compare, "page_id long, url string, text string"))
+    found = (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+             .mapInArrow(read, "page_id long, url string, packed binary, article boolean, marks array<long>")
+             .withColumn("host", F.lower(F.regexp_extract(url, r"^(?:\w+:)?//([^/?#]*)", 1)))
+             .withColumn("path", F.regexp_extract(url, r"^(?:(?:\w+:)?//[^/?#]*)?([^#]*)", 1)).checkpoint())
+    none = F.lit(None).cast("array<long>")
+    return (found.where("article").withColumns({"before": none, "after": none})
+            .unionByName(found.where("NOT article").join(near_pages(found), ["host", "path"], "left"))
+            .drop("host", "path").mapInArrow(finish, "page_id long, url string, text string"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,25 @@ def test_lines_of_near_pages_go(spark):
     assert got[9, "http://g/"] == "Site name\n\nalone\n\nAll rights" and got[10, None] == ""
 
 
+def test_nearest_other_address(spark):
+    page = "<p>Site name</p><p>{}</p><p>All rights</p>"
+    rows = [(i, f"http://h/view.php?id={i}#top", page.format(f"own {i}")) for i in range(40)]
+    # Several copies of one address, and one page at two addresses.
+    rows += [(100 + i, "http://h/view.php?id=20", page.format("own 20")) for i in range(5)]
+    rows += [(200 + i, f"http://h/view.php?id=7&print={i}", page.format("own 7")) for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {i: html[len("<p>Site name</p><p>"):-len("</p><p>All rights</p>")] for i, _, html in rows}
+    slices = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in (1, 13):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+            assert {r.page_id: r.text for r in main_text(pages.repartition(n)).collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", slices)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_longest_common_subsequence():
     assert shared_lines(list("abcbdab"), list("bdcaba")) and len(shared_lines(list("abcbdab"), list("bdcaba"))) == 4
     assert blocks(None) == ([], [])
