@@ -35,3 +35,17 @@ def test_odd_rows(spark, n):
     texts = [(None if i % 9 == 8 else i % 250, [None, "", "same", "é", f"own {i}", "same"][i % 6]) for i in range(n)]
     docs = spark.createDataFrame([(*t, 1) for t in texts], "doc_id long, text string, shard int")
     check(shard_documents(docs).collect(), texts)
+
+
+def test_large_groups_take_as_few_shards_as_they_can(spark):
+    # Of 1,600 documents a shard holds 100.
+    sizes = {"a": 250, "b": 100, "c": 90, "d": 60, "e": 55, "f": 40, **{f"pair {i}": 2 for i in range(200)}}
+    texts = [t for t, n in sizes.items() for _ in range(n)]
+    texts = list(enumerate([*texts, *(f"own {i}" for i in range(1600 - len(texts)))]))
+    rows = shard_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    check(rows, texts)
+    found = {}
+    for r in rows:
+        found.setdefault(texts[r.doc_id][1], set()).add(r.shard)
+    assert [len(found[t]) for t in "abcdef"] == [3, 1, 1, 1, 1, 1]
+    assert sum(len(found[f"pair {i}"]) == 1 for i in range(200)) > 180
