@@ -112,7 +112,8 @@ def repeats(shard: Shard, window: int) -> np.ndarray:
     by_offset = np.concatenate([np.append(np.arange(i, n, gram), n) for i in range(gram)])
     text = np.append(grams, 0)[by_offset]
     index = FmIndex(text, steps)
-    doc = np.append(shard.doc, np.iinfo(np.int64).max)[by_offset][index.rows]
+    # A window that runs on into the next segment is in no document.
+    doc = np.append(np.where(shard.whole, shard.doc, np.iinfo(np.int64).max), np.iinfo(np.int64).max)[by_offset][index.rows]
     whole = np.append(shard.whole, False)[by_offset]
     at = np.flatnonzero(whole & (text > 0))
     for i in range(1, steps):

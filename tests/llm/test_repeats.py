@@ -84,6 +84,12 @@ def test_both_on_real_documents(spark, sf001):
             } == expected_bytes(rows, 100)
 
 
+def test_passage_across_two_documents_is_in_neither():
+    rows = [(doc, 0, np.arange(*ends, dtype=np.uint32)) for doc, ends in enumerate([(1, 21), (21, 41), (16, 26), (3, 13)])]
+    marked = fm_index.repeats(repeats.Shard.of(rows, 10), 10)
+    assert np.flatnonzero(marked).tolist() == [50]
+
+
 def test_index_finds_all_places():
     text = np.append(np.random.default_rng(3).integers(1, 9, 2999), 0)
     index = fm_index.FmIndex(text, 3)
