@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on what the stage before it kept:
 documents of poor quality go, one of each class of similar documents stays, text that
-occurred earlier is cut out, documents that repeat benchmark items go, and the rest is
-encoded.  All stages but the last return the columns of the documents table.
+occurred earlier is cut out, documents that mostly repeat benchmark items go, long repeats of
+them are cut out of the others, and the rest is encoded.  All stages but the last return the columns of the documents table.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from ledgerflow.session import job_folder
 NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY = 5, 80
 
 
+def with_length(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return quality.keep_good(docs, quality.train(docs, table(spark, tables_dir, "labels")))
 
@@ -30,12 +34,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return suffix_array.shorten(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return with_length(suffix_array.shorten(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    found = decontamination.contamination(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return with_length(decontamination.decontaminate(docs, table(spark, tables_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

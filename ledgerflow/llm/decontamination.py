@@ -7,12 +7,14 @@ one pass.  The items are cut into blocks of bounded size; each block has an auto
 own and sees all documents, so a larger benchmark costs more passes and no more memory.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z
-lower-cased.  Null or empty texts have no words, hit nothing and stay clean.  Items without
+lower-cased.  ``decontaminate`` drops documents that mostly repeat items, and cuts runs of
+``CUT_WORDS`` hit words or more out of all others.  Null or empty texts have no words, hit nothing and stay clean.  Items without
 words have no window.  Repeated item ids count as one item; null item ids are left out.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,6 +29,8 @@ WINDOW = 13
 BLOCK_BYTES = 4 << 20
 # Hit words times this bound reach the document's words in a contaminated document.
 COVERAGE = 20
+# Shorter runs of hit words, such as items of a word or two, stay in a document that is kept.
+CUT_WORDS = 8
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 MATCHES = "doc_id long, n_words long, spans array<struct<first:int,last:int>>, items array<string>"
@@ -176,13 +180,49 @@ def covered(spans) -> F.Column:
         lambda sofar: sofar.n)
 
 
+def cut(text: str | None, spans: list | None) -> str | None:
+    """The text without its runs of ``CUT_WORDS`` hit words or more."""
+    if text is None or not spans:
+        return text
+    runs: list[list[int]] = []
+    for first, last in sorted((span["first"], span["last"]) for span in spans):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    data = text.encode()
+    places = [word.span() for word in re.finditer(rb"[^ ]+", data.translate(LOWER))]
+    kept, at = [], 0
+    for first, last in runs:
+        if last - first + 1 >= CUT_WORDS:
+            kept.append(data[at:places[first][0]])
+            at = places[last][1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def reaches_limit() -> F.Column:
+    return (F.col("n_hit") > 0) & (F.col("n_hit") * COVERAGE >= F.col("n_words"))
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without contaminated documents, and without long runs of hit words in the others."""
+    # Matches depend on the text alone, so documents find theirs by its hash, whatever their ids.
+    key = F.xxhash64(F.col("text").cast("string"))
+    found = benchmark_matches(docs.select(key.alias("doc_id"), "text"), benchmark).where(F.size("spans") > 0).select(
+        F.col("doc_id").alias("text_key"), "n_words", "spans", covered(F.col("spans")).alias("n_hit")).dropDuplicates(["text_key"])
+    found = found.select("text_key", "spans", reaches_limit().alias("contaminated"))
+    hit = F.when(F.col("spans").isNotNull(), F.col("text"))
+    return (docs.withColumn("text_key", key).join(found, "text_key", "left").where("contaminated IS NOT TRUE")
+            .withColumn("text", F.coalesce(F.udf(lambda text, spans: cut(text, spans), "string")(hit, "spans"), "text")).select(docs.columns))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Contamination verdict for each document: hit words reach a twentieth of its words."""
     found = benchmark_matches(docs, benchmark).withColumn("n_hit", covered(F.col("spans")))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (F.col("n_hit") * COVERAGE >= F.col("n_words"))).alias("contaminated"))
+        reaches_limit().alias("contaminated"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.decontamination import benchmark_matches, contamination, covered
+from ledgerflow.llm.decontamination import benchmark_matches, contamination, covered, decontaminate
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -62,6 +62,18 @@ def test_real_documents(spark, data_root):
     assert any(v[4] for v in got.values())
 
 
+def test_item_in_a_long_document_is_cut_out(spark):
+    # Made up for the test.
+    item, rest = "Which of é, B or c is it then, and why not all of them?", "own words, " * 200
+    docs = spark.createDataFrame([(1, f"{rest}<{item}> {rest}x", 1), (2, item, 1), (3, rest, 1), (3, f"{rest}: {item.upper().replace('É', 'é')}", 1),
+                                  (4, None, 1), (None, "", 1)], "doc_id long, text string, spans_of int")
+    items = spark.createDataFrame([(1, item), (2, "x")], "item_id long, text string")
+    got = decontaminate(docs, items)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in got.collect())) == [
+        (0, ""), (1, f"{rest}<?> {rest}x"), (3, rest), (3, f"{rest}: ?"), (4, "")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
