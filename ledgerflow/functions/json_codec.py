@@ -4,51 +4,30 @@ Decoding is strict about shape and lenient about number form, as a message consu
 bound to the payment record is:
 
 - the value must be exactly one JSON object (no trailing text, no second value),
-  with standard JSON only (no single quotes, NaN, leading zeros or comments);
+  with standard JSON only (no single quotes, NaN, leading zeros or comments) and no
+  name given twice;
 - every field name must be one of the seven payment fields, case included;
 - ``transId``, ``amount`` and ``totalAmount`` take a JSON integer, a JSON decimal cut
   toward zero, or a string holding such a number; anything else, or a value outside
-  the 64-bit range, rejects the message;
+  the 64-bit range, rejects the message.  No number passes through a double;
 - the text fields are kept exactly as sent;
 - a missing or null field is null, except ``transId``, which defaults to 0.
 
 Decoding yields the typed fields and a ``fault`` that is null for accepted messages,
 ``'unknown_field'`` when the only fault is an unknown field name, and ``'malformed'``
-otherwise.  Each parse is a separate projection step, so every message is parsed
-once per function however many fields read the result.
+otherwise.  Each message is parsed once, into variants.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.schemas import PAYMENT_FIELDS, PAYMENT_NUMBER_FIELDS
 
 MALFORMED = "malformed"
 UNKNOWN_FIELD = "unknown_field"
 
-_CORRUPT = "_corrupt_record"
-
-# Every field is first read as text: a string value gives its content, a number its
-# literal.  The corrupt-record column catches text that is not valid JSON.
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in PAYMENT_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
-
-_STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowComments": "false",
-    "allowUnquotedControlChars": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-}
-
 # A decimal number in plain or exponent form, as JSON writes it.
 _NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -58,6 +37,21 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def sealed(raw: Column) -> Column:
+    """The text parsed as the first element of an array whose second is the text's checksum.
+
+    The parser stops where a value ends, so text behind it would go unseen; here it takes the
+    place of the checksum.  Null when the text is not JSON.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]")))
+
+
+def message_object(raw: Column, parsed: Column) -> Column:
+    """The fields of a ``sealed`` text by name; null when it is anything but one JSON object."""
+    whole = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(raw)
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+
+
 def _whole_number(text: Column) -> Column:
     """Number text -> BIGINT cut toward zero; null when not a number or out of range."""
     # Digits beyond the decimal's scale are cut off, since a cast would round them.
@@ -66,57 +60,30 @@ def _whole_number(text: Column) -> Column:
             .when(text.rlike(_NUMBER_TEXT), as_decimal.try_cast("bigint")))
 
 
-def parse_text_fields(raw: Column) -> Column:
-    """The seven fields as text, plus ``_corrupt_record`` when the text is not JSON."""
-    return F.from_json(raw, _TEXT_SCHEMA, _STRICT_JSON)
-
+def payment_field(raw: Column, fields: Column, name: str) -> Column:
+    """One typed field; null when it is missing, null or not of its type.
 
-def object_keys(raw: Column) -> Column:
-    """Field names of a JSON object; null for anything else."""
-    return F.json_object_keys(raw)
-
-
-def single_value(raw: Column) -> Column:
-    """True when the text holds one JSON value and nothing after it (whitespace aside).
-
-    To be used on text that already parsed as an object.  When the only ``}`` in the
-    text is its last non-blank character, that brace closes the object and nothing
-    trails it; only other texts (nested objects, braces in strings, trailing text) pay
-    for a second parse, which counts the values when the text is wrapped in brackets.
+    Variants hold numbers with an exponent, or of more than 38 digits, as doubles.  Those are read
+    from the message again; inside a string the quotes around the name would be escaped.
     """
-    trimmed = F.rtrim(raw, F.lit(" \t\n\r"))
-    flat = trimmed.endswith("}") & (F.instr(raw, "}") == F.length(trimmed))
-    counted = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
-    return F.when(flat, F.lit(True)).otherwise(F.coalesce(counted, F.lit(False)))
-
-
-def payment_fields(parsed: Column) -> list[Column]:
-    """Typed payment fields from the parsed text fields (numbers may still be invalid)."""
-    out = []
-    for name in PAYMENT_FIELDS:
-        col = _whole_number(parsed[name]) if name in PAYMENT_NUMBER_FIELDS else parsed[name]
-        out.append(col.alias(name))
-    return out
-
-
-def texts_are_strings(raw: Column) -> Column:
-    """False when a text field holds a JSON number, boolean, array or object."""
-    names = "|".join(name for name in PAYMENT_FIELDS if name not in PAYMENT_NUMBER_FIELDS)
-    types = F.schema_of_variant(F.try_parse_json(raw))
-    return F.coalesce(~types.rlike(f"[<, ]({names}): (?!STRING|VOID)"), F.lit(True))
+    value = F.try_element_at(fields, F.lit(name))
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    if name not in PAYMENT_NUMBER_FIELDS:
+        return F.when(kind == "STRING", text)
+    sent = F.regexp_extract(raw, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (F.when(kind == "BIGINT", value.try_cast("bigint"))
+            .otherwise(_whole_number(F.when(kind == "DOUBLE", F.coalesce(F.nullif(sent, F.lit("")), text)).otherwise(text))))
 
 
-def payment_fault(raw: Column, parsed: Column, keys: Column, typed: dict[str, Column]) -> Column:
+def payment_fault(fields: Column, typed: dict[str, Column]) -> Column:
     """Null for an accepted message, else ``'unknown_field'`` or ``'malformed'``."""
-    known = F.array(*[F.lit(name) for name in PAYMENT_FIELDS])
-    numbers_ok = F.lit(True)
-    for name in PAYMENT_NUMBER_FIELDS:
-        numbers_ok = numbers_ok & (parsed[name].isNull() | typed[name].isNotNull())
-    only_known = F.forall(keys, lambda k: F.array_contains(known, k))
-    return (F.when(parsed.isNull() | parsed[_CORRUPT].isNotNull() | keys.isNull(), F.lit(MALFORMED))
-            .when(~single_value(raw), F.lit(MALFORMED))
-            .when(~numbers_ok | ~texts_are_strings(raw), F.lit(MALFORMED))
-            .when(~only_known, F.lit(UNKNOWN_FIELD)))
+    mistyped, known = F.lit(False), F.lit(0)
+    for name, column in typed.items():
+        value = F.try_element_at(fields, F.lit(name))
+        mistyped = mistyped | (column.isNull() & value.isNotNull() & ~F.is_variant_null(value))
+        known = known + value.isNotNull().cast("int")
+    return (F.when(fields.isNull() | mistyped, F.lit(MALFORMED))
+            .when(F.size(fields) > known, F.lit(UNKNOWN_FIELD)))
 
 
 def encode_payment(*fields: Column) -> Column:

@@ -8,7 +8,7 @@ so only the previous row matters and a lag over the account's rows is exact.
 
 Optional limits: ``max_event_gap_ms`` on the difference of the two rows' ``event_ms``
 (negative differences pass), and ``max_arrival_gap_ms`` on the difference of their
-arrival times, which is the expiry the streaming detector applies.
+arrival times, or of another clock's times.
 """
 
 from __future__ import annotations
@@ -42,10 +42,14 @@ def by_account(txns: DataFrame, num_partitions: int | None = None) -> DataFrame:
 
 def fraud_alerts(txns: DataFrame, small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
                  max_event_gap_ms: int | None = None, max_arrival_gap_ms: int | None = None,
-                 slices: int | None = None) -> DataFrame:
+                 slices: int | None = None, clock_us: str | None = None) -> DataFrame:
     """One row per alert: ``account_id, txn_seq`` (the large row), ``small_txn_seq,
-    small_amount, large_amount, gap_ms`` (event-time difference), ``alert_line``."""
-    with_arrival = txns.withColumn("_arrival_us", F.unix_micros("arrival_ts"))
+    small_amount, large_amount, gap_ms`` (event-time difference), ``alert_line``.
+
+    ``clock_us`` names a column of microseconds that ``max_arrival_gap_ms`` is measured on in
+    place of the arrival time.
+    """
+    with_arrival = txns.withColumn("_arrival_us", F.col(clock_us) if clock_us else F.unix_micros("arrival_ts"))
     paired = previous_row(with_arrival, "account_id", ARRIVAL_ORDER,
                           ["txn_seq", "amount", "event_ms", "_arrival_us"], slices)
     gap = F.col("event_ms") - F.col("prev_event_ms")

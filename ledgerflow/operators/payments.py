@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_codec import (encode_payment, message_text, object_keys,
-                                            parse_text_fields, payment_fault, payment_fields)
+from ledgerflow.functions.json_codec import (encode_payment, message_object, message_text, payment_fault,
+                                            payment_field, sealed)
 from ledgerflow.sources.tables import spread
 from ledgerflow.operators.common import with_columns_once
 from ledgerflow.operators.ordered import previous_row, running_total
@@ -46,17 +46,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     place = message_place(messages)
     base = [*place, "msg_ts", "raw"]
-    with_text = spread(messages).select(*place, "msg_ts",
-                                        message_text(F.col("value")).alias("raw"))
-    parsed = with_text.select(*base, parse_text_fields(F.col("raw")).alias("_parsed"),
-                              object_keys(F.col("raw")).alias("_keys"))
-    typed = parsed.select(*base, "_parsed", "_keys", *[
-        col.alias(f"_{name}") for name, col in zip(PAYMENT_FIELDS, payment_fields(F.col("_parsed")))])
-    typed_fields = {name: F.col(f"_{name}") for name in PAYMENT_FIELDS}
-    decoded = dict(typed_fields)
-    decoded["transId"] = F.coalesce(typed_fields["transId"], F.lit(0).cast("bigint"))
-    decoded["fault"] = payment_fault(F.col("raw"), F.col("_parsed"), F.col("_keys"), typed_fields)
-    return with_columns_once(typed, decoded).select(*base, *PAYMENT_FIELDS, "fault")
+    raw, fields = F.col("raw"), F.col("_fields")
+    typed = {name: F.col(f"_{name}") for name in PAYMENT_FIELDS}
+    parsed = (spread(messages).select(*place, "msg_ts", message_text(F.col("value")).alias("raw"))
+              .select(*base, sealed(raw).alias("_parsed"))
+              .select(*base, message_object(raw, F.col("_parsed")).alias("_fields"))
+              .select(*base, "_fields", *(payment_field(raw, fields, name).alias(f"_{name}") for name in PAYMENT_FIELDS)))
+    decoded = typed | {"transId": F.coalesce(typed["transId"], F.lit(0).cast("bigint")),
+                       "fault": payment_fault(fields, typed)}
+    return with_columns_once(parsed, decoded).select(*base, *PAYMENT_FIELDS, "fault")
 
 
 def accepted_payments(decoded: DataFrame) -> DataFrame:

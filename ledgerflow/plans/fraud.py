@@ -31,7 +31,7 @@ def fraud_alerts_within_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "account_id", "txn_seq", "small_txn_seq", "small_amount", "large_amount", "gap_ms")
 
 
-def _run(spark: SparkSession, tables_dir: str, clock: str, job: str, folder: str | None = None) -> str:
+def _run(spark: SparkSession, tables_dir: str, clock: str, job: str, folder: str | None) -> str:
     """Run a fraud stream over all new files of the table and return its output folder."""
     folder = job_folder(spark, job, folder)
     # Files of a table are in no order, but an account's rows must come in theirs: one
@@ -41,32 +41,32 @@ def _run(spark: SparkSession, tables_dir: str, clock: str, job: str, folder: str
     return f"{folder}/out"
 
 
-def _stream_alerts(spark: SparkSession, tables_dir: str, clock: str, job: str, folder: str | None = None) -> DataFrame:
-    return spark.read.schema(FS.ALERT_ROW_SCHEMA).parquet(f"{_run(spark, tables_dir, clock, job, folder)}/alerts")
+def _stream_alerts(spark: SparkSession, tables_dir: str, clock: str, job: str, folder: str | None) -> DataFrame:
+    alerts = spark.read.schema(FS.ALERT_ROW_SCHEMA).parquet(f"{_run(spark, tables_dir, clock, job, folder)}/alerts")
+    return alerts.select(*STREAM_COLUMNS)
 
 
-def fraud_alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lines that the streaming fraud job writes to its text folder, one for each alert."""
-    lines = f"{_run(spark, tables_dir, 'arrival', 'fraud_alert_lines')}/alert_lines"
-    return spark.read.text(lines).select(F.col("value").alias("alert_line"))
-
+# The stream jobs go on where their last run stopped if they are given the same ``folder`` again.
 
 def fraud_detection_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """The streaming fraud job: the small amount expires 60 s after its arrival.
+    """The streaming fraud job: the small amount expires 60 s after its arrival."""
+    return _stream_alerts(spark, tables_dir, "arrival", "fraud_detection", folder)
 
-    In a named ``folder`` the job goes on where its last run there stopped.
-    """
-    return _stream_alerts(spark, tables_dir, "arrival", "fraud_detection", folder).select(*STREAM_COLUMNS)
+
+def fraud_alert_lines(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The lines that the streaming fraud job writes to its text folder, one for each alert."""
+    lines = f"{_run(spark, tables_dir, 'arrival', 'fraud_detection', folder)}/alert_lines"
+    return spark.read.text(lines).select(F.col("value").alias("alert_line"))
 
 
-def fraud_alerts_event_gap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fraud_alerts_event_gap_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Replayable streaming alerts with the 60 s limit measured on event time."""
-    return _stream_alerts(spark, tables_dir, "event", "fraud_event_gap").select(*STREAM_COLUMNS)
+    return _stream_alerts(spark, tables_dir, "event", "fraud_event_gap", folder)
 
 
-def fraud_alerts_wall_clock_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fraud_alerts_wall_clock_expiry(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming alerts whose 60 s expiry runs on the engine's processing-time clock."""
-    return _stream_alerts(spark, tables_dir, "wall_clock", "fraud_wall_clock").select(*STREAM_COLUMNS)
+    return _stream_alerts(spark, tables_dir, "wall_clock", "fraud_wall_clock", folder)
 
 
 # Reference SQL (DuckDB): each row paired with the account's previous row in arrival order.

@@ -1,14 +1,16 @@
 """Fraud alerts: a sample, edge cases, gaps, and stream equals batch."""
 
 import datetime
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.fraud import fraud_alerts
+from ledgerflow.plans import fraud
 from ledgerflow.schemas import ACCOUNT_TXNS
 from ledgerflow.sources.tables import read_table, stream_table
-from ledgerflow.streaming.fraud import ALERT_ROW_SCHEMA, start_fraud_job
+from ledgerflow.streaming.fraud import ALERT_ROW_SCHEMA, PENDING_SCHEMA, start_fraud_job
 from ledgerflow.streaming.runner import CATCH_UP, finish
 
 T0 = datetime.datetime(2019, 1, 1, tzinfo=datetime.timezone.utc)
@@ -149,6 +151,63 @@ def test_stream_keeps_rows_that_arrive_an_hour_behind_others(spark, scratch):
     assert sorted(r["txn_seq"] for r in got.collect()) == [1, 11, 21]
 
 
+def run_job(spark, rows, scratch, clock, gap_ms=60_000):
+    """Append rows to a log of files and run the job on it; returns all alerts and the small rows kept."""
+    rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    query = start_fraud_job(spark.readStream.schema(ACCOUNT_TXNS).parquet(f"{scratch}/in"), f"{scratch}/out",
+                            f"{scratch}/ck", clock, gap_ms, CATCH_UP)
+    finish(query)
+    alerts = spark.read.schema(ALERT_ROW_SCHEMA).parquet(f"{scratch}/out/alerts")
+    pending = spark.read.schema(f"{PENDING_SCHEMA}, batch_id BIGINT").parquet(f"{scratch}/ck/pending")
+    last = pending.where(F.col("batch_id") == query.lastProgress["batchId"])
+    return sorted(r.txn_seq for r in alerts.collect()), sorted(r.account_id for r in last.collect())
+
+
+def test_small_rows_of_silent_accounts_expire_on_the_wall_clock(spark, scratch):
+    rows = txns(spark, [(1, 0.5), (2, 0.5), (3, 20), (1, 600), (2, 600), (4, 0.5)])
+    assert run_job(spark, rows.where("txn_seq < 3"), scratch, "wall_clock", 30_000) == ([], [1, 2])
+    assert run_job(spark, rows.where("txn_seq = 3"), scratch, "wall_clock", 30_000) == ([3], [2])
+    time.sleep(3)
+    # With a limit of three seconds, account 2's small row has expired, though nothing came from it.
+    assert run_job(spark, rows.where("txn_seq = 5"), scratch, "wall_clock", 3_000) == ([3], [4])
+    assert run_job(spark, rows.where("txn_seq = 4"), scratch, "wall_clock", 3_000)[0] == [3]
+
+
+def test_small_rows_expire_once_arrivals_are_a_day_on(spark, scratch):
+    rows = txns(spark, [(1, 0.5), (2, 0.5), (3, 0.5), (1, 600)], arrival_step_ms=0)
+    later = F.when(F.col("account_id") == 3, F.make_dt_interval(days=F.lit(2))).otherwise(F.make_dt_interval())
+    rows = rows.withColumn("arrival_ts", F.col("arrival_ts") + later).select(rows.columns)
+    assert run_job(spark, rows.where("txn_seq < 2"), scratch, "arrival") == ([], [1, 2])
+    assert run_job(spark, rows.where("txn_seq = 3"), scratch, "arrival") == ([3], [2])
+    assert run_job(spark, rows.where("txn_seq = 2"), scratch, "arrival") == ([3], [3])
+
+
+def test_busy_account_spreads_over_tasks_in_every_batch(spark, scratch):
+    # One account with all rows: small and large ones in turn, in five files that come in order.
+    rows = spark.range(50_000).selectExpr(
+        "id AS txn_seq", "7L AS account_id", "id AS event_ms", "IF(id % 2 = 0, 0.5D, 600D) AS amount",
+        "timestamp_millis(id * 10) AS arrival_ts")
+    for start in range(0, 50_000, 10_001):
+        rows.where(f"txn_seq BETWEEN {start} AND {start + 10_000}").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(0.01)
+    stream = spark.readStream.schema(ACCOUNT_TXNS).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in")
+    finish(start_fraud_job(stream, f"{scratch}/out", f"{scratch}/ck"))
+    got = spark.read.schema(ALERT_ROW_SCHEMA).parquet(f"{scratch}/out/alerts")
+    assert got.select("batch_id").distinct().count() == 5 and got.count() == got.select("txn_seq").distinct().count() == 25_000
+
+
+@pytest.mark.parametrize("job", [fraud.fraud_alert_lines, fraud.fraud_alerts_event_gap_stream,
+                                 fraud.fraud_alerts_wall_clock_expiry], ids=lambda job: job.__name__)
+def test_jobs_resume_in_their_folder(spark, scratch, job):
+    first, second = ([(1, 0.5), (1, 600), (2, 0.5)], [(2, 700), (3, 600)])
+    txns(spark, first, event_step_ms=10).write.parquet(f"{scratch}/account_txns.parquet")
+    assert job(spark, scratch, f"{scratch}/job").count() == 1
+    later = txns(spark, first + second, event_step_ms=10).where("txn_seq > 2")
+    later.write.mode("append").parquet(f"{scratch}/account_txns.parquet")
+    for _ in range(2):  # the last run finds nothing new
+        assert sorted(r.alert_line for r in job(spark, scratch, f"{scratch}/job").collect()) == ["Alert{id=1}", "Alert{id=2}"]
+
+
 def test_running_total_of_rows_without_key(spark):
     from ledgerflow.operators.ordered import running_total
     rows = spark.createDataFrame([(None, T0, 1, 5), (None, T0, 2, 7), (1, T0, 3, 2)], "k long, ts timestamp, seq long, v long")
