@@ -1,4 +1,4 @@
-"""Text helpers."""
+"""Text and date helpers."""
 
 from __future__ import annotations
 
@@ -23,3 +23,18 @@ def space_tokens(text: Column) -> Column:
 def alert_line(account_id: Column) -> Column:
     """The text an alert prints: ``Alert{id=N}``."""
     return F.concat(F.lit("Alert{id="), account_id.cast("string"), F.lit("}"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
+def written_date(text: Column) -> Column:
+    """The date in a text that reads exactly ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ssZ``.
+
+    Null for other forms, and for dates and times that don't exist.
+    """
+    time = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    return F.when(text.rlike(rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {time}|T{time}Z)\z"),
+                  F.substring(text, 1, 10).try_cast("date"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.cards import card_fields, render_card_line, split_fields
 from ledgerflow.functions.crypto import encrypt_to_base64url, try_decrypt_from_base64url
 from ledgerflow.operators.common import with_columns_once
+from ledgerflow.operators.components import components
 from ledgerflow.schemas import CARD_FIELDS
 from ledgerflow.sources.tables import spread
 
@@ -24,6 +25,12 @@ def parse_card_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*(key for key in LINE_KEYS if key in lines.columns), F.size(parts).alias("n_fields"), *card_fields(parts))
 
 
+def in_file_order(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Lines sorted by file and line number over partitions of about equal size."""
+    dealt = lines.repartitionByRange(*([partitions] if partitions else []), "file_name", "line_no")
+    return dealt.sortWithinPartitions("file_name", "line_no")
+
+
 def decrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
     """Adds ``card_number`` (``''`` when decryption fails) and ``decrypt_ok``."""
     plain = try_decrypt_from_base64url(F.col("cardMasking"), key)
@@ -33,14 +40,44 @@ def decrypt_card_numbers(cards: DataFrame, key: str) -> DataFrame:
             .drop("_plain"))
 
 
-def audit_files(cards: DataFrame) -> DataFrame:
-    """Per ``file_name``, how many decrypted card numbers agree with the digits kept in clear."""
+def audit_kind() -> Column:
+    """Whether a decrypted card number agrees with the digits kept in clear: ``failed`` (not
+    decrypted), ``unchecked`` (no digits), ``confirmed`` or ``conflicting``."""
     number, first, last = F.col("card_number"), F.col("f6no"), F.col("l4no")
     unchecked = (F.coalesce(first, F.lit("")) == "") | (F.coalesce(last, F.lit("")) == "")
-    kind = (F.when(~F.col("decrypt_ok"), "failed").when(unchecked, "unchecked")
+    return (F.when(~F.col("decrypt_ok"), "failed").when(unchecked, "unchecked")
             .when((F.substring(number, 1, 6) == first) & (F.right(number, F.lit(4)) == last), "confirmed")
             .otherwise("conflicting"))
-    return cards.select("file_name", kind.alias("kind")).groupBy("file_name").agg(
+
+
+def client_groups(cards: DataFrame) -> DataFrame:
+    """Clients connected through shared card numbers, over any number of steps.
+
+    ``cards`` are decrypted card lines; those whose number is confirmed say that their client holds
+    that card.  One row per client: ``client_user_id``, ``group_id`` (the group's first client in
+    code-point order), ``n_clients`` and ``n_cards`` of the group.  A card is linked to the first
+    client that holds it, so a card that many clients share gives one link for each of them.
+    """
+    held = (cards.where((audit_kind() == "confirmed") & (F.col("clientUserId") != ""))
+            .select(F.col("clientUserId").alias("client"), F.col("card_number").alias("card")).distinct().checkpoint())
+    first_holders = held.groupBy("card").agg(F.min("client").alias("first"))
+    links = held.join(first_holders, "card").select(F.col("client").alias("high"), F.col("first").alias("low"))
+    groups = components(links)
+
+    def grouped(rows: DataFrame, client: str) -> DataFrame:
+        return rows.join(groups, F.col(client) == F.col("node"), "left").withColumn(
+            "group_id", F.coalesce("component", client))
+
+    members = grouped(held.select("client").distinct(), "client")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("n_clients"))
+    n_cards = grouped(first_holders, "first").groupBy("group_id").agg(F.count("*").alias("n_cards"))
+    return members.join(sizes, "group_id").join(n_cards, "group_id").select(
+        F.col("client").alias("client_user_id"), "group_id", "n_clients", "n_cards")
+
+
+def audit_files(cards: DataFrame) -> DataFrame:
+    """Per ``file_name``, how many decrypted card numbers agree with the digits kept in clear."""
+    return cards.select("file_name", audit_kind().alias("kind")).groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in ("failed", "unchecked", "confirmed", "conflicting")))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +61,28 @@ def adults(holders: DataFrame, min_age: int = 18) -> DataFrame:
     return holders.where(F.col("age") >= F.lit(min_age)).select(
         "holder_id", "name", "age",
         F.concat(F.col("name"), F.lit(": age "), F.col("age").cast("string")).alias("line"))
+
+
+def plain_name(name: str | None) -> str | None:
+    """A name without differences of case, Unicode composition and white space."""
+    return name and " ".join(unicodedata.normalize("NFC", unicodedata.normalize("NFC", name).lower()).split())
+
+
+def merge_people(holders: DataFrame, orders: DataFrame) -> DataFrame:
+    """Holders with equal names and birth dates as one person, with the orders of all their ids.
+
+    One row per person: ``holder_id`` (the lowest id), its ``name`` and ``dob``, ``merged_ids`` in
+    ascending order, and ``n_orders``.  Names match as ``plain_name`` gives them.  Holders without a
+    name or a birth date are persons of their own.  Orders are counted by id before they are joined.
+    """
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        return names.map(plain_name, na_action="ignore")
+
+    n_orders = orders.groupBy(F.col("order_id").alias("holder_id")).agg(F.count("*").alias("n"))
+    keyed = holders.select("holder_id", "name", "dob", F.nullif(plain("name"), F.lit("")).alias("plain"))
+    alone = F.when(F.col("plain").isNull() | F.col("dob").isNull(), F.col("holder_id"))
+    return (keyed.join(n_orders, "holder_id", "left").groupBy("plain", F.col("dob").alias("born"), alone.alias("alone"))
+            .agg(F.min(F.struct("holder_id", "name", "dob")).alias("first"),
+                 F.array_sort(F.collect_list("holder_id")).alias("merged_ids"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_orders"))
+            .select("first.*", "merged_ids", "n_orders"))

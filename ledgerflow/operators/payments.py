@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_codec import (encode_payment, message_object, message_text, payment_fault,
                                             payment_field, sealed)
+from ledgerflow.functions.text import utc_date, written_date
 from ledgerflow.sources.tables import spread
 from ledgerflow.operators.common import with_columns_once
 from ledgerflow.operators.ordered import previous_row, running_total
@@ -35,9 +36,10 @@ def message_place(df: DataFrame) -> list[str]:
     return [c for c in ("msg_partition", "msg_offset") if c in df.columns]
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, *others: str) -> DataFrame:
     """Every message with its text and decoding: ``msg_offset, msg_ts, raw``, the seven
     fields and ``fault`` (null when accepted).  Works on batch and streaming input.
+    ``others`` names further columns to keep.
 
     Offsets are unique within a topic partition only, so ``msg_partition`` is kept if there.
 
@@ -45,10 +47,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     filter such as ``fault IS NULL`` stays above the JSON parse instead of inlining it.
     """
     place = message_place(messages)
-    base = [*place, "msg_ts", "raw"]
+    base = [*place, "msg_ts", *others, "raw"]
     raw, fields = F.col("raw"), F.col("_fields")
     typed = {name: F.col(f"_{name}") for name in PAYMENT_FIELDS}
-    parsed = (spread(messages).select(*place, "msg_ts", message_text(F.col("value")).alias("raw"))
+    parsed = (spread(messages).select(*place, "msg_ts", *others, message_text(F.col("value")).alias("raw"))
               .select(*base, sealed(raw).alias("_parsed"))
               .select(*base, message_object(raw, F.col("_parsed")).alias("_fields"))
               .select(*base, "_fields", *(payment_field(raw, fields, name).alias(f"_{name}") for name in PAYMENT_FIELDS)))
@@ -160,13 +162,28 @@ def totals_changelog(view: DataFrame, slices: int | None = None) -> DataFrame:
             .select("msg_offset", "e.op", "UserId", "e.AmountTT"))
 
 
-def ledger(messages: DataFrame) -> DataFrame:
-    """Each accepted payment once, with ``msg_offset`` of its first delivery and ``n_deliveries``.
+def delivered_once(messages: DataFrame) -> DataFrame:
+    """Each accepted payment once: ``msg_offset`` and ``msg_ts`` of its first delivery, the seven
+    fields and ``n_deliveries``.
 
     Messages of the same bytes are deliveries of one payment; only the first is decoded.
     """
     firsts = (messages.groupBy("value").agg(F.min(F.struct("msg_ts", "msg_offset")).alias("first"),
                                             F.count("*").alias("n_deliveries"))
               .select("first.*", "value", "n_deliveries"))
-    return (accepted_payments(decode_messages(firsts)).join(firsts.select("msg_offset", "n_deliveries"), "msg_offset")
-            .select("msg_offset", *PAYMENT_FIELDS, "n_deliveries"))
+    return (decode_messages(firsts, "n_deliveries").where(F.col("fault").isNull())
+            .select("msg_offset", "msg_ts", *PAYMENT_FIELDS, "n_deliveries"))
+
+
+def settlement(payments: DataFrame) -> DataFrame:
+    """Number and total of the payments of each day and bank: ``pay_date, bank, n_payments, total_amount``.
+
+    A payment belongs to the day in its ``transTime``, so late ones settle on the day they were
+    made; without a readable time, the UTC date of its message counts.  Banks match ignoring case and
+    spaces at either end; payments without a bank have a row of their own.  A busy bank costs one row
+    for each task and day, and a total beyond 64 bits raises.
+    """
+    day = F.coalesce(written_date(F.col("transTime")), utc_date("msg_ts"))
+    bank = F.nullif(F.upper(F.trim("bank")), F.lit(""))
+    return payments.groupBy(day.alias("pay_date"), bank.alias("bank")).agg(
+        F.count("*").alias("n_payments"), F.sum("amount").alias("total_amount"))

@@ -41,6 +41,11 @@ def card_decryption_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.audit_files(C.decrypt_card_numbers(_parsed(spark, tables_dir), CARD_KEY))
 
 
+def shared_card_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of clients who are connected through shared card numbers."""
+    return C.client_groups(C.decrypt_card_numbers(_parsed(spark, tables_dir), CARD_KEY))
+
+
 def encrypt_card_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.encrypt_card_numbers(_parsed(spark, tables_dir), CARD_KEY)
 
@@ -55,11 +60,14 @@ def card_key_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_card_decryption(spark: SparkSession, cards: DataFrame, key: str, out_dir: str) -> DataFrame:
     """Decrypt parsed card lines, write ``out_line`` to ``out_dir`` as text (one folder per
-    input file, lines in order, replacing earlier output), print every failed line with
-    its ciphertext, and return the per-line result."""
+    input file, replacing earlier output), print every failed line with its ciphertext, and
+    return the per-line result.
+
+    Lines are dealt by ranges of file and line number: a long file is written by several tasks,
+    and its parts, in order of their names, hold its lines in order.
+    """
     result = keep(spark, C.decrypt_and_render(cards, key), "card_decryption")
-    ordered = result.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    write_lines(ordered, "out_line", out_dir, partition_by=["file_name"])
+    write_lines(C.in_file_order(result), "out_line", out_dir, partition_by=["file_name"])
     print_failures(result)
     return result.select("line_id", "file_name", "line_no", "card_number", "decrypt_ok", "out_line")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import fraud as FR
+from ledgerflow.operators.activity import account_activity
 from ledgerflow.session import job_folder
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming import fraud as FS
@@ -19,6 +20,11 @@ def account_txns_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.by_account(read_table(spark, tables_dir, "account_txns"))
 
 
+def account_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each transaction's account did in the hour and the day before it."""
+    return account_activity(read_table(spark, tables_dir, "account_txns"))
+
+
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Small transaction directly followed by a large one, with no time limit."""
     return FR.fraud_alerts(read_table(spark, tables_dir, "account_txns")).select(
@@ -95,3 +101,15 @@ FRAUD_ALERTS_ARRIVAL_GAP_LINES_SQL = (
     "WHERE epoch_us(arrival_ts) - epoch_us(small_arrival_ts) < 60000000")
 ACCOUNT_TXNS_SQL = "SELECT txn_seq, account_id, event_ms, amount, arrival_ts FROM account_txns"
 FRAUD_ALERT_TEXT_SQL = f"SELECT alert_line FROM ({FRAUD_ALERTS_ARRIVAL_GAP_LINES_SQL})"
+
+ACCOUNT_ACTIVITY_SQL = """
+WITH numbered AS (
+  SELECT *, epoch_us(arrival_ts) AS t, CASE WHEN isfinite(amount) THEN amount END AS finite FROM account_txns
+)
+SELECT a.txn_seq, a.account_id, a.amount,
+       count(b.txn_seq) FILTER (WHERE a.t - b.t < 3600000000) AS n_hour, count(b.txn_seq) AS n_day,
+       round(coalesce(sum(b.finite) FILTER (WHERE a.t - b.t < 3600000000), 0), 2) AS total_hour,
+       round(coalesce(sum(b.finite), 0), 2) AS total_day, max(b.finite) AS max_day
+FROM numbered a LEFT JOIN numbered b
+  ON a.account_id = b.account_id AND (b.t, b.txn_seq) < (a.t, a.txn_seq) AND a.t - b.t < 86400000000
+GROUP BY ALL"""

@@ -54,6 +54,11 @@ def holder_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _printed(spark, _person(spark, tables_dir, HOLDER_ID), "holder_by_id")
 
 
+def holder_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holder records of one person merged, with that person's number of orders."""
+    return H.merge_people(read_table(spark, tables_dir, "holders"), read_table(spark, tables_dir, "holder_orders"))
+
+
 def holder_order_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _printed(spark, H.join_orders(_people(spark, tables_dir), _orders(spark, tables_dir)),
                     "holder_order_join")
@@ -92,3 +97,17 @@ TABLE_QUERIES_SQL = (f"SELECT 'select' AS query, ID, NAME, DOB, NULL::VARCHAR AS
                      f"UNION ALL SELECT 'join', ID, NAME, DOB, COLOR FROM ({PEOPLE_WITH_ORDERS_SQL})")
 ADULTS_SQL = ("SELECT holder_id, name, age, name || ': age ' || age::VARCHAR AS line "
               "FROM holders WHERE age >= 18")
+
+MERGED_HOLDERS_SQL = r"""
+WITH keyed AS (
+  SELECT *, nullif(trim(regexp_replace(lower(nfc_normalize(name)), '\s+', ' ', 'g')), '') AS plain FROM holders
+), persons AS (
+  SELECT min(holder_id) AS holder_id, list_sort(list(holder_id)) AS merged_ids
+  FROM keyed GROUP BY plain, dob, CASE WHEN plain IS NULL OR dob IS NULL THEN holder_id END
+), counted AS (
+  SELECT p.holder_id, count(o.order_id) AS n_orders
+  FROM (SELECT holder_id, unnest(merged_ids) AS id FROM persons) p LEFT JOIN holder_orders o ON o.order_id = p.id
+  GROUP BY ALL
+)
+SELECT holder_id, name, dob, merged_ids, n_orders FROM persons JOIN counted USING (holder_id) JOIN holders USING (holder_id)
+"""

@@ -8,6 +8,7 @@ from ledgerflow.operators import payments as P
 from ledgerflow.schemas import PAYMENT_FIELDS
 from ledgerflow.session import job_folder
 from ledgerflow.sources.tables import read_table, stream_table
+from ledgerflow.streaming import archive as AR
 from ledgerflow.streaming import relay as R
 from ledgerflow.streaming import totals as UT
 from ledgerflow.streaming.runner import CATCH_UP, finish
@@ -65,7 +66,23 @@ def filter_users_lexicographic(spark: SparkSession, tables_dir: str) -> DataFram
 
 def payment_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment once, however often its message was delivered."""
-    return P.ledger(read_table(spark, tables_dir, "payment_messages"))
+    return P.delivered_once(read_table(spark, tables_dir, "payment_messages")).drop("msg_ts")
+
+
+def bank_settlement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments settled by day and bank, each counted once."""
+    return P.settlement(P.delivered_once(read_table(spark, tables_dir, "payment_messages")))
+
+
+def payment_archive_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the topic as a stream, in steps of bounded size; returns the archive table.
+
+    In a named ``folder`` the job goes on where its last run there stopped.
+    """
+    folder = job_folder(spark, "payment_archive", folder)
+    finish(AR.start_archive(stream_table(spark, tables_dir, "payment_messages"), f"{folder}/out", f"{folder}/checkpoint"))
+    archived = spark.read.schema(AR.ARCHIVE_SCHEMA).parquet(f"{folder}/out/payments")
+    return archived.select("msg_date", "msg_offset", "msg_ts", *PAYMENT_FIELDS)
 
 
 def user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,9 +133,8 @@ def relay_topic(spark: SparkSession, topic: DataFrame, folder: str) -> DataFrame
 
 def _run_totals_stream(spark: SparkSession, tables_dir: str, folder: str | None) -> str:
     folder = job_folder(spark, "user_totals", folder)
-    queries = UT.start_user_totals(stream_table(spark, tables_dir, "payment_messages"),
-                                   f"{folder}/out", f"{folder}/checkpoint", CATCH_UP)
-    finish(*queries)
+    finish(UT.start_user_totals(stream_table(spark, tables_dir, "payment_messages"),
+                                f"{folder}/out", f"{folder}/checkpoint", CATCH_UP))
     return f"{folder}/out"
 
 
@@ -133,7 +149,7 @@ def user_totals_job(spark: SparkSession, tables_dir: str, folder: str | None = N
 def user_totals_batch_updates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The streaming totals job's per-micro-batch updates: ``batch_id, UserId, AmountTT``."""
     updates = UT.read_updates(spark, _run_totals_stream(spark, tables_dir, folder))
-    return updates.select("batch_id", "UserId", "AmountTT")
+    return updates.where("changed").select("batch_id", "UserId", "AmountTT")
 
 
 # Reference SQL (DuckDB) over the raw tables, stating what each query returns.
@@ -217,3 +233,24 @@ UNION ALL
 SELECT msg_offset, '-U', userId, before::BIGINT FROM running WHERE rn > 1 AND before IS DISTINCT FROM after
 UNION ALL
 SELECT msg_offset, '+U', userId, after::BIGINT FROM running WHERE rn > 1 AND before IS DISTINCT FROM after"""
+
+# Payments once each, with the number of their deliveries.
+LEDGER_SQL = f"""{_PAYMENTS}, delivered AS (
+  SELECT p.*, count(*) OVER (PARTITION BY m.value) AS n_deliveries,
+         row_number() OVER (PARTITION BY m.value ORDER BY p.msg_ts, p.msg_offset) AS delivery
+  FROM payments p JOIN payment_messages m USING (msg_offset)
+)
+SELECT * FROM delivered WHERE delivery = 1"""
+PAYMENT_LEDGER_SQL = f"SELECT {_FIELDS}, n_deliveries FROM ({LEDGER_SQL})"
+BANK_SETTLEMENT_SQL = f"""
+WITH dated AS (
+  SELECT *, coalesce(CASE WHEN regexp_full_match(transTime, '\\d{{4}}-\\d\\d-\\d\\d( \\d\\d:\\d\\d:\\d\\d|T\\d\\d:\\d\\d:\\d\\dZ)')
+                          THEN TRY_CAST(TRY_CAST(replace(rtrim(transTime, 'Z'), 'T', ' ') AS TIMESTAMP) AS DATE) END,
+                     msg_ts::DATE) AS pay_date
+  FROM ({LEDGER_SQL})
+)
+SELECT pay_date, nullif(upper(trim(bank, ' ')), '') AS bank, count(*) AS n_payments, sum(amount)::BIGINT AS total_amount
+FROM dated GROUP BY ALL"""
+PAYMENT_ARCHIVE_SQL = f"""{_PAYMENTS}
+SELECT msg_ts::DATE AS msg_date, msg_offset, msg_ts, transId, userId, amount, transTime, bank, status, totalAmount
+FROM payments"""

@@ -15,21 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def source_options(servers: str, topic: str, starting_offsets: str = "latest",
-                   group_id_prefix: str | None = None) -> dict[str, str]:
-    """Options of a Kafka source reading one topic from ``starting_offsets``."""
+# Most messages that one micro-batch takes, and messages for each of its tasks.
+BATCH_MESSAGES = 20_000_000
+TASK_MESSAGES = 500_000
+
+
+def source_options(servers: str, topic: str, starting_offsets: str = "latest", group_id_prefix: str | None = None,
+                   batch_messages: int = BATCH_MESSAGES, task_messages: int = TASK_MESSAGES) -> dict[str, str]:
+    """Options of a Kafka source reading one topic from ``starting_offsets``.
+
+    A long topic is read from its start in many micro-batches of ``batch_messages`` at most, also in
+    a catch-up run.  Topic partitions with more than their share of a micro-batch are read by
+    several tasks.
+    """
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic,
-               "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
+               "startingOffsets": starting_offsets, "failOnDataLoss": "true",
+               "maxOffsetsPerTrigger": str(batch_messages), "minPartitions": str(-(-batch_messages // task_messages))}
     if group_id_prefix:
         options["groupIdPrefix"] = group_id_prefix
     return options
 
 
 def read_message_log(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
-                     group_id_prefix: str | None = None) -> DataFrame:
+                     group_id_prefix: str | None = None, batch_messages: int = BATCH_MESSAGES) -> DataFrame:
     """A topic as ``msg_partition, msg_offset, msg_ts, value``."""
     raw = (spark.readStream.format("kafka")
-           .options(**source_options(servers, topic, starting_offsets, group_id_prefix)).load())
+           .options(**source_options(servers, topic, starting_offsets, group_id_prefix, batch_messages)).load())
     return raw.select(F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
                       F.col("timestamp").alias("msg_ts"), "value")
 

@@ -4,19 +4,22 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from tests.conftest import TABLES
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return int(v) if v.is_integer() and abs(v) < 2 ** 53 else v
-    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date):  # timestamps as well
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

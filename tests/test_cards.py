@@ -1,12 +1,15 @@
 """Card codec vectors, decryption failures, rendering laws and the card file round trip."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.crypto import encrypt_to_base64url, try_decrypt_from_base64url
 from ledgerflow.operators import cards as C
-from ledgerflow.plans.cards import (CARD_KEY, NEW_CARD_KEY, card_decrypt_failures, decrypt_card_folder,
-                                    run_card_decryption)
+from ledgerflow.plans.cards import (CARD_KEY, NEW_CARD_KEY, card_decrypt_failures, card_decryption_audit_job,
+                                    decrypt_card_folder, run_card_decryption, shared_card_groups_job)
+from ledgerflow.sinks import write_lines
 from ledgerflow.sources.card_files import read_card_files
 from ledgerflow.sources.tables import read_table
 
@@ -149,3 +152,51 @@ def test_decrypt_failures_are_the_lines_without_a_number(spark, sf001):
     failures = {r.line_id for r in card_decrypt_failures(spark, sf001).collect()}
     cards = C.decrypt_card_numbers(C.parse_card_lines(read_table(spark, sf001, "card_lines")), CARD_KEY)
     assert failures and failures == {r.line_id for r in cards.where("card_number = '' AND NOT decrypt_ok").collect()}
+
+
+def test_audit_counts_every_line_once(spark, sf001):
+    cards = C.decrypt_card_numbers(C.parse_card_lines(read_table(spark, sf001, "card_lines")), CARD_KEY)
+    expected = {}
+    for r in cards.collect():
+        kind = ("failed" if not r.decrypt_ok else "unchecked" if not r.f6no or not r.l4no else
+                "confirmed" if (r.card_number[:6], r.card_number[-4:]) == (r.f6no, r.l4no) else "conflicting")
+        counts = expected.setdefault(r.file_name, dict.fromkeys(("lines", "failed", "unchecked", "confirmed", "conflicting"), 0))
+        counts[kind] += 1
+        counts["lines"] += 1
+    got = {r.file_name: {k: r[f"n_{k}"] for k in expected[r.file_name]} for r in card_decryption_audit_job(spark, sf001).collect()}
+    assert got == expected
+
+
+def plain_groups(pairs):
+    """Clients by repeatedly merged sets of those that share a card."""
+    groups = []
+    for client, card in pairs:
+        near = [g for g in groups if client in g[0] or card in g[1]]
+        groups = [g for g in groups if g not in near] + [
+            ({client}.union(*(g[0] for g in near)), {card}.union(*(g[1] for g in near)))]
+    return sorted((c, min(clients), len(clients), len(cards)) for clients, cards in groups for c in clients)
+
+
+def test_client_groups(spark, sf001):
+    cards = C.decrypt_card_numbers(C.parse_card_lines(read_table(spark, sf001, "card_lines")), CARD_KEY)
+    held = {(r.clientUserId, r.card_number) for r in cards.where("decrypt_ok").collect()
+            if r.f6no and r.l4no and r.clientUserId and (r.card_number[:6], r.card_number[-4:]) == (r.f6no, r.l4no)}
+    assert sorted(tuple(r) for r in shared_card_groups_job(spark, sf001).collect()) == plain_groups(held)
+
+
+def test_client_groups_over_many_steps(spark):
+    # Made-up card numbers: a chain of 60 clients, a card that 300 clients hold, and lines without a client.
+    pairs = [(f"c{i:02d}", f"{1000 + i + k}999990000") for i in range(60) for k in (0, 1)]
+    pairs += [(f"m{i}", "5555559990000") for i in range(300)] + [("m7", "5555559990000"), ("alone", "7777779990000")]
+    rows = [(client, card, card[:6], card[-4:], True) for client, card in [*pairs, (None, "1000999990000"), ("", "1000999990000")]]
+    cards = spark.createDataFrame(rows, "clientUserId string, card_number string, f6no string, l4no string, decrypt_ok boolean")
+    assert sorted(tuple(r) for r in C.client_groups(cards).collect()) == plain_groups(set(pairs))
+
+
+def test_long_file_is_written_by_several_tasks_in_order(spark, scratch):
+    lines = spark.range(20_000).selectExpr("IF(id % 50 = 0, 'b.csv', 'a.csv') AS file_name", "CAST(id AS INT) AS line_no",
+                                           "CAST(id AS STRING) AS out_line").repartition(4)
+    write_lines(C.in_file_order(lines, 6), "out_line", f"{scratch}/out", partition_by=["file_name"])
+    parts = sorted(pathlib.Path(f"{scratch}/out/file_name=a.csv").glob("part-*"))
+    assert len(parts) >= 5
+    assert [int(x) for part in parts for x in part.read_text().split()] == [i for i in range(20_000) if i % 50]

@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.activity import account_activity
 from ledgerflow.operators.fraud import fraud_alerts
 from ledgerflow.plans import fraud
 from ledgerflow.schemas import ACCOUNT_TXNS
@@ -151,6 +152,19 @@ def test_stream_keeps_rows_that_arrive_an_hour_behind_others(spark, scratch):
     assert sorted(r["txn_seq"] for r in got.collect()) == [1, 11, 21]
 
 
+def test_activity_of_one_busy_account(spark):
+    # Made up for the test: ties, gaps of exactly an hour and a day, amounts that are no numbers.
+    hour, day = 3_600, 86_400
+    times = [0, 0, 1, hour, hour, hour + 1, day - 1, day, day, day + 1, day + hour, 3 * day, 3 * day + 599, 3 * day + 600]
+    amounts = [5, float("nan"), 2.25, -1, float("inf"), 0, 7.5, 100, -float("inf"), 3, 4, float("nan"), 1, 2]
+    rows = [(seq, 7, 0, float(a), T0 + datetime.timedelta(seconds=t)) for seq, (t, a) in enumerate(zip(times, amounts))]
+    got = {r.txn_seq: r[3:] for r in account_activity(spark.createDataFrame(rows, ACCOUNT_TXNS).repartition(3)).collect()}
+    for seq, t in enumerate(times):
+        near = {span: [amounts[i] for i in range(seq) if t - times[i] < span] for span in (hour, day)}
+        finite = {span: [a for a in near[span] if abs(a) < 1e300] for span in near}
+        assert got[seq] == (len(near[hour]), len(near[day]), sum(finite[hour]), sum(finite[day]), max(finite[day], default=None))
+
+
 def run_job(spark, rows, scratch, clock, gap_ms=60_000):
     """Append rows to a log of files and run the job on it; returns all alerts and the small rows kept."""
     rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")

@@ -41,8 +41,10 @@ def test_sliced_scan_shuffles_its_input_once(spark, sf001):
 
 
 def test_message_log_options():
-    src = message_log.source_options("b1:9092", "payments", "earliest", "relay")
+    src = message_log.source_options("b1:9092", "payments", "earliest", "relay", 1_000_001, 100_000)
     assert src == {"kafka.bootstrap.servers": "b1:9092", "subscribe": "payments",
-                   "startingOffsets": "earliest", "failOnDataLoss": "true", "groupIdPrefix": "relay"}
+                   "startingOffsets": "earliest", "failOnDataLoss": "true", "groupIdPrefix": "relay",
+                   "maxOffsetsPerTrigger": "1000001", "minPartitions": "11"}
+    assert {"maxOffsetsPerTrigger", "minPartitions"} <= set(message_log.source_options("b1:9092", "payments"))
     sink = message_log.sink_options("b1:9092", "relayed", "/shared/ck")
     assert sink == {"kafka.bootstrap.servers": "b1:9092", "topic": "relayed", "checkpointLocation": "/shared/ck"}

@@ -33,6 +33,11 @@ CASES = [
     (fraud.account_txns_by_account, fraud.ACCOUNT_TXNS_SQL),
     (fraud.fraud_alerts, fraud.FRAUD_ALERTS_SQL),
     (fraud.fraud_alerts_within_gap, fraud.FRAUD_ALERTS_EVENT_GAP_SQL),
+    (fraud.account_activity_job, fraud.ACCOUNT_ACTIVITY_SQL),
+    (holders.holder_merge_job, holders.MERGED_HOLDERS_SQL),
+    (payments.payment_ledger_job, payments.PAYMENT_LEDGER_SQL),
+    (payments.bank_settlement_job, payments.BANK_SETTLEMENT_SQL),
+    (payments.payment_archive_job, payments.PAYMENT_ARCHIVE_SQL),
 ]
 
 

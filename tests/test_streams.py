@@ -1,18 +1,22 @@
 """Relay and per-user totals as streams equal their batch forms, across batches and a restart."""
 
+import os
 import re
 import shutil
 import subprocess
 import sys
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import payments as P
 from ledgerflow.plans.payments import relay_topic
 from ledgerflow.schemas import PAYMENT_MESSAGES
 from ledgerflow.sources.tables import read_table, stream_table
+from ledgerflow.sources.message_log import publisher
 from ledgerflow.streaming import relay as R
 from ledgerflow.streaming import totals as UT
+from ledgerflow.streaming.archive import ARCHIVE_SCHEMA, REJECTED_SCHEMA, start_archive
 from ledgerflow.streaming.runner import CATCH_UP, finish
 
 
@@ -59,28 +63,55 @@ def test_totals_stream_equals_batch(spark, sf001, scratch):
     for i, part in enumerate(slices):
         shutil.copytree(part, f"{landing}/slice={i:03d}")
         if i in (1, 2):
-            finish(*UT.start_user_totals(_stream(spark, landing), f"{scratch}/out", f"{scratch}/ck", CATCH_UP))
+            finish(UT.start_user_totals(_stream(spark, landing), f"{scratch}/out", f"{scratch}/ck", CATCH_UP))
     assert sorted(tuple(r) for r in UT.read_totals(spark, f"{scratch}/out").collect()) == expected
     updates = UT.read_updates(spark, f"{scratch}/out")
     assert updates.select("batch_id").distinct().count() == 3
 
 
-def test_totals_compaction_keeps_latest_rows(spark, sf001, scratch):
+def test_totals_log_folds_and_cleans_itself(spark, scratch):
+    # Made-up messages: one file for each micro-batch; user 9 pays once, user 7 always, user 8 nothing.
+    for i in range(8):
+        values = [f'{{"userId":"7","amount":{i}}}', '{"userId":"8"}', "x"] + ['{"userId":"9","amount":5}'] * (i == 1)
+        spark.createDataFrame([(10 * i + n, None, v.encode()) for n, v in enumerate(values)], PAYMENT_MESSAGES).coalesce(
+            1).write.parquet(f"{scratch}/in/{i}")
+    query = UT.start_user_totals(_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", CATCH_UP, fold_every=3)
+    finish(query)
+    assert {r.UserId: r.AmountTT for r in UT.read_totals(spark, f"{scratch}/out").collect()} == {"7": 28, "8": None, "9": 5}
+    updates = UT.read_updates(spark, f"{scratch}/out").collect()
+    # After the fold of batch 6, folders before that of batch 3 are gone.
+    assert {r.batch_id for r in updates} == {3, 4, 5, 6, 7}
+    assert all(r.UserId == "7" for r in updates if r.changed) and {r.UserId for r in updates if r.batch_id == 6} == {"7", "8", "9"}
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 8
+
+
+def test_archive_in_steps_with_a_restart_and_a_step_written_twice(spark, sf001, scratch):
     table = read_table(spark, sf001, "payment_messages")
-    landing = _staged_slices(spark, table, f"{scratch}/staged", 1)[0]
-    stream = spark.readStream.schema(PAYMENT_MESSAGES).parquet(landing)
-    finish(*UT.start_user_totals(stream, f"{scratch}/out", f"{scratch}/ck", CATCH_UP))
-    UT.compact_totals(spark, f"{scratch}/out", f"{scratch}/snapshot")
-    def rows(totals):
-        return {(r.UserId, r.AmountTT) for r in totals.collect()}
-
-    current = rows(UT.read_totals(spark, f"{scratch}/out"))
-    assert current and rows(spark.read.schema(UT.UPDATES_SCHEMA).parquet(f"{scratch}/snapshot")) == current
-    # More payments after the snapshot: both ways of reading see them.
-    table.limit(200).coalesce(1).write.mode("append").parquet(landing)
-    finish(*UT.start_user_totals(stream, f"{scratch}/out", f"{scratch}/ck", CATCH_UP))
-    now = rows(UT.read_totals(spark, f"{scratch}/out"))
-    assert now != current and rows(UT.read_totals(spark, f"{scratch}/out", f"{scratch}/snapshot")) == now
+    for i, part in enumerate(_staged_slices(spark, table, f"{scratch}/staged", 4)):
+        shutil.copytree(part, f"{scratch}/landing/{i}")
+        if i in (1, 3):
+            finish(start_archive(_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck"))
+    os.remove(f"{scratch}/ck/archive/commits/3")  # as if the job had stopped before it could note its last step
+    if os.path.exists(f"{scratch}/ck/archive/commits/.3.crc"):
+        os.remove(f"{scratch}/ck/archive/commits/.3.crc")
+    finish(start_archive(_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck"))
+    archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{scratch}/out/payments")
+    rejected = spark.read.schema(REJECTED_SCHEMA).parquet(f"{scratch}/out/rejected")
+    assert archive.select("batch_id").distinct().count() == 4
+    accepted = P.accepted_payments(P.decode_messages(table))
+    assert archive.select(accepted.columns).exceptAll(accepted).count() == 0 and archive.count() == accepted.count()
+    assert archive.where("msg_date != to_date(msg_ts)").count() == 0
+    assert rejected.select(table.columns).exceptAll(table).count() == 0
+    assert rejected.count() + archive.count() == table.count()
+    one_day = archive.where("msg_date = '2026-03-04'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(msg_date" in one_day
+
+
+def test_publisher_sends_values_without_keys(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.append(writer._df))
+    publisher("b1:9092", "relayed")(spark.createDataFrame([(1, "{}")], "msg_offset long, value string"))
+    assert [(f.name, f.dataType.typeName()) for f in sent[0].schema] == [("value", "binary")]
 
 
 def test_print_sink_prints_every_line():
