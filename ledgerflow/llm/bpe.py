@@ -4,7 +4,8 @@ Words of a batch are sorted, which visits their prefix trie depth first.  Each t
 keeps one fact, the last token of the encoding of its prefix, so a prefix that many words
 share is encoded once.  Two tokens may stand side by side only if no merge rule would have
 joined pieces across their border before those pieces were used up; exactly one last token
-satisfies that at every node.
+satisfies that at every node.  The tokens that a prefix ends with come from an automaton over the
+vocabulary, whose nodes are linked to the longest shorter ending that can still become a token.
 
 Null and empty texts encode to no tokens.  Rows are encoded one by one, so repeated rows
 and extra columns change nothing.
@@ -16,6 +17,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,7 +34,10 @@ from ledgerflow.llm.common import bounded, offsets, table
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 NEVER = float("inf")
-CACHED_WORDS = 400_000
+# Words, and chunks of text, that a worker remembers.
+REMEMBERED = 300_000
+# Pairs of tokens that a worker remembers to fit or not.
+PAIRS = 2_000_000
 # Control characters that Python's split() takes for white space but Unicode doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -45,6 +50,28 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+class Token:
+    """A token, how many letters of a word it covers, and which tokens may stand before it."""
+
+    __slots__ = ("text", "size", "number", "after")
+
+    def __init__(self, text: str, size: int, number: int):
+        self.text, self.size, self.number = text, size, number
+        self.after: dict[Token | None, bool] = {None: True}
+
+
+class Node:
+    """An ending of what was read that is the beginning of a token."""
+
+    __slots__ = ("go", "parent", "letter", "token", "endings")
+
+    def __init__(self, parent: Node | None, letter: str):
+        self.go: dict[str, Node] = {}
+        self.parent, self.letter = parent, letter
+        self.token: Token | None = None
+        self.endings: list[Token] | None = None
+
+
 class WordEncoder:
     """Encodes words by walking their prefix trie; see the module's text."""
 
@@ -52,10 +79,19 @@ class WordEncoder:
         self.ids = vocabulary
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in merges}
-        self.longest = max(map(len, vocabulary), default=1)
         self.spines: tuple[dict, dict] = ({}, {})
-        self.fitting: dict[tuple[str, str], bool] = {}
         self.usable: dict[str, bool] = {}
+        self.root = Node(None, "")
+        self.shorter: dict[Node, Node] = {}
+        self.paired: set[Token] = set()
+        for text, number in vocabulary.items():
+            letters = text.removesuffix(WORD_END)
+            node = self.root
+            for letter in letters if letters == text else [*letters, WORD_END]:
+                if letter not in node.go:
+                    node.go[letter] = Node(node, letter)
+                node = node.go[letter]
+            node.token = Token(text, len(letters), number)
 
     def spine(self, token: str, side: int) -> list[tuple[str, float]]:
         """Pieces that once lay at the token's border, with the rank that used each up."""
@@ -88,42 +124,87 @@ class WordEncoder:
             self.usable[text] = known
         return known
 
-    def last_token(self, prefix: str, ends: list[str], suffix: str = "") -> str:
-        for size in range(min(len(prefix), self.longest), 0, -1):
-            token = prefix[-size:] + suffix
-            if token not in self.ids or not self.is_token(token):
-                continue
-            before = ends[len(prefix) - size]
-            if not before:
-                return token
-            pair = (before, token)
-            fits = self.fitting.get(pair)
+    def ending(self, node: Node) -> Node:
+        """The longest shorter ending."""
+        if node not in self.shorter:
+            parent = node.parent
+            self.shorter[node] = self.root if parent is self.root else self.step(self.ending(parent), node.letter)
+        return self.shorter[node]
+
+    def step(self, node: Node, letter: str) -> Node:
+        """The longest ending after one more letter; nodes remember it."""
+        found = node.go.get(letter)
+        if found is None:
+            if node is self.root:
+                return node
+            found = node.go[letter] = self.step(self.ending(node), letter)
+        return found
+
+    def endings(self, node: Node) -> list[Token]:
+        """All tokens that what was read ends with, the longest first."""
+        if node.endings is None:
+            own = [node.token] if node.token and self.is_token(node.token.text) else []
+            node.endings = [] if node is self.root else own + self.endings(self.ending(node))
+        return node.endings
+
+    def last_token(self, node: Node, depth: int, ends: list[Token | None]) -> Token:
+        for token in node.endings or self.endings(node):
+            before = ends[depth - token.size]
+            fits = token.after.get(before)
             if fits is None:
-                fits = self.fitting[pair] = self.fits(before, token)
+                fits = token.after[before] = self.fits(before.text, token.text)
+                self.paired.add(token)
             if fits:
                 return token
-        raise ValueError(f"the vocabulary has no token for {prefix[-1:]!r}")
-
-    def encode(self, words) -> dict[str, list[int]]:
-        """Token ids of distinct words, given without their word-end mark."""
-        if len(self.fitting) > 8 * CACHED_WORDS:
-            self.fitting.clear()
-        encoded, ends, previous = {}, [""], ""
+        raise ValueError(f"the vocabulary has no token for {node.letter or 'a letter'!r}")
+
+    def encode(self, words) -> dict[str, bytes]:
+        """Token ids of distinct words, given without their word-end mark, as 32-bit numbers."""
+        if sum(len(token.after) for token in self.paired) > PAIRS:
+            for token in self.paired:
+                token.after = {None: True}
+            self.paired.clear()
+        encoded, ends, nodes, previous = {}, [None], [self.root], ""
         for word in sorted(words):
-            shared = len(os.path.commonprefix((previous, word)))
-            del ends[min(shared, len(word) - 1) + 1:]
-            for depth in range(len(ends), len(word)):
-                ends.append(self.last_token(word[:depth], ends))
-            token = self.last_token(word, ends, WORD_END)
-            tokens, at = [self.ids[token]], len(word) - len(token) + len(WORD_END)
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
+            del nodes[shared + 1:], ends[shared + 1:]
+            for depth in range(shared, len(word)):
+                node = nodes[-1].go.get(word[depth]) or self.step(nodes[-1], word[depth])
+                nodes.append(node)
+                ends.append(self.last_token(node, depth + 1, ends))
+            token = self.last_token(self.step(nodes[-1], WORD_END), len(word), ends)
+            tokens, at = [token.number], len(word) - token.size
             while at:
-                tokens.append(self.ids[ends[at]])
-                at -= len(ends[at])
-            encoded[word] = tokens[::-1]
-            previous = word[:len(ends) - 1]
+                token = ends[at]
+                tokens.append(token.number)
+                at -= token.size
+            tokens.reverse()
+            encoded[word] = array("i", tokens).tobytes()
+            previous = word
         return encoded
 
 
+class Memory:
+    """Remembers what was used lately: entries that aren't asked for while as many new ones come are lost."""
+
+    def __init__(self):
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def missing(self, keys: set[str]) -> set[str]:
+        """Keys that are not remembered; the others can be found in ``new`` afterwards."""
+        if len(self.new) > REMEMBERED:
+            self.new, self.old = {}, self.new
+        missing = keys - self.new.keys()
+        again = missing & self.old.keys()
+        self.new.update((key, self.old[key]) for key in again)
+        return missing - again
+
+
 class Tokenizer:
     """Text to ids and back, by the rules of a tokenizer file of the word-end kind."""
 
@@ -144,40 +225,40 @@ class Tokenizer:
         for name, number in tokens.items():
             names[number] = name
         self.names = pa.array(names)
-        self.known: dict[str, bytes] = {}
-        self.encoded: dict[str, list[int]] = {}
+        self.chunk_ids, self.word_ids = Memory(), Memory()
 
     def chunks(self, text: str) -> list[str]:
         return [x for x in WHITE_SPACE.split(text) if x] if SEPARATORS.search(text) else text.split()
 
-    def cut(self, chunk: str) -> list[int | str]:
+    def cut(self, chunk: str) -> list[str | bytes]:
         """The words of a chunk without white space; ids where it names special tokens."""
-        found: list[int | str] = []
+        found: list[str | bytes] = []
         for part in self.at_special.split(chunk) if "<|" in chunk else [chunk]:
             if part in self.special:
-                found.append(self.special[part])
+                found.append(array("i", [self.special[part]]).tobytes())
+                continue
+            if part.isascii():
+                found += self.pieces(part.lower())
                 continue
             # Lower case goes letter by letter, so a final sigma needs no rule of its own.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            found += (word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
-                      for word in self.pieces(plain))
-        return found
+            found += self.pieces(plain)
+        return [x if isinstance(x, bytes) or x.isascii() and x.isprintable() else x.encode().decode("latin-1").translate(self.letters)
+                for x in found]
 
     def learn(self, chunks: set[str]) -> None:
-        """Encode chunks that no earlier batch held; the memory of old ones is bounded."""
+        """Encode chunks that are not remembered."""
         cut = {chunk: self.cut(chunk) for chunk in chunks}
-        new = {x for x in chain.from_iterable(cut.values()) if isinstance(x, str)} - self.encoded.keys()
-        self.encoded.update(self.words.encode(new))
-        for chunk, found in cut.items():
-            self.known[chunk] = np.fromiter(chain.from_iterable(
-                self.encoded[x] if isinstance(x, str) else (x,) for x in found), np.int32).tobytes()
+        missing = self.word_ids.missing({x for x in chain.from_iterable(cut.values()) if isinstance(x, str)})
+        known = self.word_ids.new
+        known.update(self.words.encode(missing))
+        self.chunk_ids.new.update((chunk, known[found[0]] if len(found) == 1 and isinstance(found[0], str) else b"".join(
+            [known[x] if isinstance(x, str) else x for x in found])) for chunk, found in cut.items())
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
-        if max(len(self.known), len(self.encoded)) > CACHED_WORDS:
-            self.known, self.encoded = {}, {}
         split = [self.chunks(text or "") for text in texts]
-        self.learn(set().union(*split).difference(self.known))
-        rows = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        self.learn(self.chunk_ids.missing(set().union(*split)))
+        rows = [b"".join(map(self.chunk_ids.new.__getitem__, chunks)) for chunks in split]
         return pa.ListArray.from_arrays(offsets([len(row) // 4 for row in rows]),
                                         np.frombuffer(b"".join(rows), np.int32))
 

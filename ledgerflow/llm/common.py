@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh3_64_intdigest
 
 BATCH_BYTES = 4 << 20
 
@@ -32,6 +33,16 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(int(start), int(end - start))
 
 
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash for each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def plainly_named(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for all columns but ``doc_id`` and ``text`` that clash with no operator's own."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"column {i}" for i, name in enumerate(docs.columns)))
+
+
 def offsets(lengths) -> np.ndarray:
     """Arrow list offsets of consecutive lists with these lengths."""
     out = np.zeros(len(lengths) + 1, dtype=np.int32)

@@ -15,15 +15,16 @@ words have no window.  Repeated item ids count as one item; null item ids are le
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import bounded, table
+from ledgerflow.llm.common import bounded, plainly_named, table
+from ledgerflow.session import job_folder
 
 WINDOW = 13
 BLOCK_BYTES = 4 << 20
@@ -43,7 +44,7 @@ def words(text: str | None) -> list[bytes]:
 class SuffixAutomaton:
     """All word sequences of the items, with the items that hold each window."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: Iterable[tuple[str, str]], window: int):
         self.window, self.ids = window, {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -133,9 +134,15 @@ class SuffixAutomaton:
         return spans, found
 
 
-def match_block(docs: DataFrame, items: list[tuple[str, str]], window: int) -> DataFrame:
+@lru_cache(maxsize=1)
+def automaton_of(items: tuple[tuple[str, str], ...], window: int) -> SuffixAutomaton:
+    """One automaton for each worker process, whatever the number of its tasks."""
+    return SuffixAutomaton(items, window)
+
+
+def match_block(docs: DataFrame, items: tuple[tuple[str, str], ...], window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = SuffixAutomaton(items, window)
+        automaton = automaton_of(items, window)
         for batch in bounded(batches):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
@@ -160,11 +167,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    # Each block is of bounded size, whatever the benchmark's.
-    per_block = [match_block(docs, [tuple(r) for r in items.where(
-        F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).distinct().collect()], window) for b in range(blocks)]
+
+    def matches(block: int) -> DataFrame:
+        # A block is of bounded size, whatever the benchmark's.
+        held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
+        return match_block(docs, tuple(sorted(map(tuple, held))), window)
+
     if blocks == 1:
-        return per_block[0]
+        return matches(0)
+    # Each is written before the next one is read, so that only one is held at a time.
+    per_block = [matches(block).checkpoint() for block in range(blocks)]
     return reduce(DataFrame.unionAll, per_block).groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
@@ -209,11 +221,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Matches depend on the text alone, so documents find theirs by its hash, whatever their ids.
     key = F.xxhash64(F.col("text").cast("string"))
     found = benchmark_matches(docs.select(key.alias("doc_id"), "text"), benchmark).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("text_key"), "n_words", "spans", covered(F.col("spans")).alias("n_hit")).dropDuplicates(["text_key"])
-    found = found.select("text_key", "spans", reaches_limit().alias("contaminated"))
+        F.col("doc_id").alias("key"), "n_words", "spans", covered(F.col("spans")).alias("n_hit")).dropDuplicates(["key"])
+    # Few texts hit an item.  Once theirs are written, Spark sees their size, and leaves the others where
+    # they are if it is small.
+    folder = f"{job_folder(docs.sparkSession, 'benchmark_matches')}/found"
+    found.select("key", "spans", reaches_limit().alias("contaminated")).write.parquet(folder)
+    plain = plainly_named(docs).withColumn("key", key)
+    kept = plain.join(docs.sparkSession.read.parquet(folder), "key", "left").where("contaminated IS NOT TRUE")
     hit = F.when(F.col("spans").isNotNull(), F.col("text"))
-    return (docs.withColumn("text_key", key).join(found, "text_key", "left").where("contaminated IS NOT TRUE")
-            .withColumn("text", F.coalesce(F.udf(lambda text, spans: cut(text, spans), "string")(hit, "spans"), "text")).select(docs.columns))
+    shortened = F.coalesce(F.udf(cut, "string", useArrow=True)(hit, "spans"), "text")
+    return kept.withColumn("text", shortened).select(*(f"`{name}`" for name in plain.columns[:-1])).toDF(*docs.columns)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -14,13 +14,11 @@ empty texts have no words and lose none.  A document never repeats itself.
 
 from __future__ import annotations
 
-from zlib import crc32
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import table
+from ledgerflow.llm.common import table, word_codes
 from ledgerflow.llm.repeats import Shard, Symbols, removal, repeated_spans, without_repeats
 
 PASSAGE_WORDS, GRAM, STEPS = 50, 10, 5
@@ -28,8 +26,7 @@ QUERIES = 1 << 18
 
 
 def read_words(text: str) -> np.ndarray:
-    words = text.encode().split()
-    return np.fromiter(map(crc32, words), np.uint32, len(words))
+    return word_codes(text.encode().split())
 
 
 class Bits:

@@ -17,15 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import bounded, table
-from ledgerflow.llm.components import components
+from ledgerflow.llm.common import bounded, table, word_codes
+from ledgerflow.operators.components import components
 
 SHINGLE_WORDS, SIMILARITY = 3, 90
 GROUP, BLOCK = 4000, 32
@@ -45,7 +44,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     words = (text or "").encode().translate(LOWER).split()
     if not words:
         return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1)
+    codes = word_codes(words)
     size = min(size, len(codes))
     value = np.zeros(len(codes) - size + 1, np.uint64)
     for i in range(size):

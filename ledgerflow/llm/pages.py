@@ -28,14 +28,15 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import bounded, table
 from ledgerflow.operators.ordered import previous_row
 
+# What is left open runs to the end of the page, as in a browser, so each tag is read once.
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
-                 r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+                 r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.I | re.S)
 INLINE = {*("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
             "strike strong sub sup time tt u var wbr").split()}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 DROPPED = {*"head nav header footer aside form button select menu dialog iframe object audio video canvas title".split()}
 ARTICLE = {"article", "main"}
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Words for layout count as whole names only: "no-sidebar" tells of a page, not of a sidebar.
 LAYOUT = re.compile(r"(?:^|\s)(?:banner|complementary|contentinfo|footer|header|menu|nav\w*|sidebar|toolbar|widget)(?:$|\s)", re.I)
 EXTRAS = (r"(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|modal|newsletter|notice|popup|promo\w*|related|share|sharing"
@@ -43,6 +44,18 @@ EXTRAS = (r"(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|modal|news
 TEMPLATE = re.compile(rf"(?:^|[\s_-]){EXTRAS}(?:$|[\s_-])", re.I)
 # Elements of these very names hold articles of their own, such as comments and teasers.
 OTHERS = re.compile(rf"(?:^|\s){EXTRAS}(?:$|\s)", re.I)
+# Parts of a text are often named by what they tell of, and headings have ids to link to.
+TEXT_PARTS = {*"h1 h2 h3 h4 h5 h6 p section blockquote figure table pre dl".split()}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
+
+
+def is_template(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is no part of a text, and whether it may still hold the page's article."""
+    if tag in DROPPED:
+        return True, tag == "form"
+    names = " ".join("".join(values) for kind, *values in NAMED.findall(attributes) if kind.lower() != "id" or tag not in HEADINGS)
+    others = OTHERS.search(names) is not None
+    return others or bool(LAYOUT.search(names) or tag not in TEXT_PARTS and TEMPLATE.search(names)), not others
 
 
 def blocks(html: str | None) -> tuple[list[str], list[str]]:
@@ -77,13 +90,13 @@ def blocks(html: str | None) -> tuple[list[str], list[str]]:
                     skipped = skipped if depth else ""
                 continue
             skipped = ""
-        named = " ".join(filter(None, sum(NAMED.findall(tag[4]), ())))
         if name not in INLINE:
             close()
-        if not tag[2] and name not in VOID and name not in ARTICLE | {"html", "body"} and (
-                name in DROPPED or LAYOUT.search(named) or TEMPLATE.search(named)):
-            skipped, depth, within = name, 1, 0
-            wrapper = name == "form" or name not in DROPPED and not OTHERS.search(named)
+        template = False
+        if not tag[2] and name not in VOID and name not in ARTICLE and name not in ("html", "body"):
+            template, may_wrap = is_template(name, tag[4])
+        if template:
+            skipped, depth, within, wrapper = name, 1, 0, may_wrap
         elif name in ARTICLE:
             article = max(0, article + (-1 if tag[2] else 1))
     if not skipped:

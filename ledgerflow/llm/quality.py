@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import bounded, table
+from ledgerflow.llm.common import bounded, plainly_named, table
 from ledgerflow.llm.labels import examples, held_out
 
 # The model learns from at most this many labelled rows.
@@ -138,7 +138,8 @@ def keep_good(docs: DataFrame, trees: Trees, least: float = GOOD) -> DataFrame:
             x = np.stack([statistics(text) for text in batch.column("text").to_pylist()])
             yield batch.filter(pa.array(trees.score(x) >= least))
 
-    return docs.mapInArrow(run, docs.schema)
+    plain = plainly_named(docs)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

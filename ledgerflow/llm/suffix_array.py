@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import table
+from ledgerflow.llm.common import plainly_named, table
 from ledgerflow.llm.repeats import Shard, Symbols, removal, repeated_spans, without_repeats
 
 LEAST_BYTES, GRAM, FIRST_DEPTH = 100, 24, 8
@@ -96,7 +96,9 @@ def shorten(docs: DataFrame, window: int = LEAST_BYTES) -> DataFrame:
     def shortened(text: str, spans: list[dict] | None) -> tuple[str]:
         return (strip(text, spans)[-1].decode(errors="ignore") if spans else text,)
 
-    return without_repeats(docs, find_repeats(docs, window), shortened, "text string").select(docs.columns)
+    plain = plainly_named(docs)
+    return without_repeats(plain, find_repeats(plain, window), shortened, "text string").select(
+        *(f"`{name}`" for name in plain.columns)).toDF(*docs.columns)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,3 +79,10 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert sorted(map(str, (r.component_id for r in jaccard.similar_documents(table).collect()))) == [
         "2", "2", "2", "None", "None"]
     assert jaccard.similar_documents(table.limit(0)).count() == 0
+
+
+def test_words_with_equal_short_checksums_differ(spark):
+    # CRC-32 can't tell the two made-up words apart, nor some of very many numbers.
+    docs = [(1, "p gnyijstj q"), (2, "p etislvlf q"), (3, " ".join(f"id{i}" for i in range(200_000)))]
+    got = jaccard.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 1), (2, 1, 2), (3, 199_998, 3)]

@@ -1,8 +1,11 @@
 """Main text of made-up pages, and of real ones against their article element."""
 
 import re
+import time
 from html import unescape
 
+import pytest
+
 from ledgerflow.llm.pages import blocks, main_text, page_texts, shared_lines
 
 # Made up for the test.
@@ -13,6 +16,9 @@ PAGES = {
     "<div class='content no-sidebar'><p>m</p><article>in a wrapper</article></div><div class=related-posts><article>t</article></div>": "in a wrapper",
     "<div class='site has-sidebar'><p>no article</p><div class='sidebar left'>s</div></div>": "no article",
     "<div id=page class=comments-open><h1>t</h1><main><p>main</p></main></div><p>after</p>": "main",
+    ("<article><h2 id='related-work'>a</h2><h2 id='cookies'>b</h2><p class='social-history'>c</p><section id='market-share'>d"
+     "</section><div class='share-buttons'>x</div><p class='ad'>x</p></article>"): "a\n\nb\n\nc\n\nd",
+    "<p>text</p><a href='never closed": "text",
     "<p>own</p><section class=comments><article>me too</article></section>": "own",
     "<body><p>open &lt;b&gt; &#233;": "open <b> é",
     "plain > text": "plain > text", "": "", None: "",
@@ -67,3 +73,10 @@ def test_real_pages(spark, data_root):
         parts = [" ".join(unescape(re.sub("<[^>]*>", "", part)).split()) for part in re.split("</?(?:p|h1)>", article)]
         assert rows[page.page_id].text == "\n\n".join(filter(None, parts))
         assert rows[page.page_id].n_chars == len(rows[page.page_id].text)
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a "', "<a '>", "<!x", "<p class=\"ad ", "<"])
+def test_long_malformed_pages_take_no_time(piece):
+    start = time.process_time()
+    blocks(piece * (1_000_000 // len(piece)) + "'")
+    assert time.process_time() - start < 2

@@ -96,3 +96,11 @@ def test_index_finds_all_places():
     for at in range(0, 2990, 7):
         low, high = (x[0] for x in index.intervals(text[None, at:at + 3]))
         assert sorted(index.rows[low:high]) == [i for i in range(2998) if (text[i:i + 3] == text[at:at + 3]).all()]
+
+
+def test_words_with_equal_short_checksums_differ(spark):
+    # CRC-32 can't tell these two made-up words apart.
+    words = [f"w{i}" for i in range(49)]
+    docs = [(1, " ".join([*words, "gnyijstj"])), (2, " ".join([*words, "etislvlf"])), (3, " ".join([*words, "gnyijstj"]))]
+    got = fm_index.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), 50).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (2, 0), (3, 50)]
