@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and works on what the stage before it kept:
 documents of poor quality go, one of each class of similar documents stays, text that
 occurred earlier is cut out, documents that mostly repeat benchmark items go, long repeats of
-them are cut out of the others, and the rest is encoded.  All stages but the last return the columns of the documents table.
+them are cut out of the others, and the rest is encoded.  All stages but the last return the
+columns of the documents table.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     classes = jaccard.similar_documents(docs, NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY)
-    return docs.join(classes.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = classes.where("component_id < doc_id").select(F.col("doc_id").alias("repeated"))
+    return docs.join(repeated, F.col("doc_id") == F.col("repeated"), "left_anti")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def _whole_number(text: Column) -> Column:
             .when(text.rlike(_NUMBER_TEXT), as_decimal.try_cast("bigint")))
 
 
-def payment_field(raw: Column, fields: Column, name: str) -> Column:
-    """One typed field; null when it is missing, null or not of its type.
+def field_text(raw: Column, fields: Column, name: str) -> Column:
+    """A field as text: the content of a string, or a number as it was sent; else null for text fields.
 
     Variants hold numbers with an exponent, or of more than 38 digits, as doubles.  Those are read
     from the message again; inside a string the quotes around the name would be escaped.
@@ -71,8 +71,12 @@ def payment_field(raw: Column, fields: Column, name: str) -> Column:
     if name not in PAYMENT_NUMBER_FIELDS:
         return F.when(kind == "STRING", text)
     sent = F.regexp_extract(raw, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return (F.when(kind == "BIGINT", value.try_cast("bigint"))
-            .otherwise(_whole_number(F.when(kind == "DOUBLE", F.coalesce(F.nullif(sent, F.lit("")), text)).otherwise(text))))
+    return F.when(kind == "DOUBLE", F.coalesce(F.nullif(sent, F.lit("")), text)).otherwise(text)
+
+
+def typed_field(text: Column, name: str) -> Column:
+    """A field from its text; null when a number field holds no number."""
+    return _whole_number(text) if name in PAYMENT_NUMBER_FIELDS else text
 
 
 def payment_fault(fields: Column, typed: dict[str, Column]) -> Column:

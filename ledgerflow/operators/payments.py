@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_codec import (encode_payment, message_object, message_text, payment_fault,
-                                            payment_field, sealed)
+from ledgerflow.functions.json_codec import (encode_payment, field_text, message_object, message_text,
+                                            payment_fault, sealed, typed_field)
 from ledgerflow.functions.text import utc_date, written_date
 from ledgerflow.sources.tables import spread
 from ledgerflow.operators.common import with_columns_once
@@ -53,7 +53,8 @@ def decode_messages(messages: DataFrame, *others: str) -> DataFrame:
     parsed = (spread(messages).select(*place, "msg_ts", *others, message_text(F.col("value")).alias("raw"))
               .select(*base, sealed(raw).alias("_parsed"))
               .select(*base, message_object(raw, F.col("_parsed")).alias("_fields"))
-              .select(*base, "_fields", *(payment_field(raw, fields, name).alias(f"_{name}") for name in PAYMENT_FIELDS)))
+              .select(*base, "_fields", *(field_text(raw, fields, name).alias(f"_{name}") for name in PAYMENT_FIELDS))
+              .select(*base, "_fields", *(typed_field(typed[name], name).alias(f"_{name}") for name in PAYMENT_FIELDS)))
     decoded = typed | {"transId": F.coalesce(typed["transId"], F.lit(0).cast("bigint")),
                        "fault": payment_fault(fields, typed)}
     return with_columns_once(parsed, decoded).select(*base, *PAYMENT_FIELDS, "fault")
