@@ -9,7 +9,8 @@ block: a search visits blocks by their upper bound and stops when no further blo
 a nearer example, which keeps the result exact.
 
 A score is the share of toxic votes among the nearest examples, weighted by similarity and
-drawn towards the overall share.  Null and empty texts have no vector and score that share.
+drawn towards the overall share; the ids of the very nearest ones are its evidence.  Null and empty
+texts have no vector and score the overall share, without evidence.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SIGNIFICANCE = 15.0
 # Weight of one word outside the terms, of one with a term, and share of the term's own weight.
 BACKGROUND, MARKED, OWN = 0.05, 2.0, 0.3
 NEAREST, BLOCK, PRIOR_VOTES, SHARPNESS = 25, 256, 0.25, 8
+# So many examples are named as evidence; of those with equal vectors the one with the least id.
+EVIDENCE = 3
 TOXIC = 0.7
 words = re.compile(r"\w+").findall
 
@@ -88,23 +91,27 @@ class Vectors:
 class NearestExamples:
     """Block-max inverted index over the examples' vectors, with their votes."""
 
-    def __init__(self, vectors: Vectors, rows: list[tuple[int, list[int], list[float]]]):
+    def __init__(self, vectors: Vectors, rows: list[tuple[int, int, list[int], list[float]]]):
         self.vectors = vectors
         votes: dict[tuple, list[int]] = {}
-        for label, terms, values in rows:
+        named: dict[tuple, int] = {}
+        for doc, label, terms, values in rows:
             if terms:
-                votes.setdefault((tuple(terms), tuple(np.round(values, 6))), [0, 0])[label > 0] += 1
+                vector = tuple(terms), tuple(np.round(values, 6))
+                votes.setdefault(vector, [0, 0])[label > 0] += 1
+                named[vector] = min(doc, named.get(vector, doc))
         # Examples with like terms lie in the same blocks, which makes the bounds tight.
         merged = sorted(votes, key=lambda v: (v[0][int(np.argmax(v[1]))], v))
         self.votes = np.array([votes[v] for v in merged], dtype=float).reshape(-1, 2)
-        self.share = sum(label > 0 for label, *_ in rows) / max(len(rows), 1)
+        self.docs = np.array([named[v] for v in merged], dtype=np.int64)
+        self.share = sum(label > 0 for _, label, *_ in rows) / max(len(rows), 1)
         self.blocks = -(-len(merged) // BLOCK)
         postings: dict[int, list[tuple[int, float]]] = {}
         for i, (terms, values) in enumerate(merged):
             for term, value in zip(terms, values, strict=True):
                 postings.setdefault(term, []).append((i, value))
         self.postings, self.bounds = {}, {}
-        self.plain: float | None = None
+        self.plain: tuple[float, list[int]] | None = None
         for term, found in postings.items():
             ids, values = np.array([i for i, _ in found]), np.array([v for _, v in found])
             self.postings[term] = ids, values, np.searchsorted(ids, np.arange(self.blocks + 1) * BLOCK)
@@ -133,10 +140,11 @@ class NearestExamples:
                 kept_ids, kept = kept_ids[kept >= least], kept[kept >= least]
         return kept_ids, kept
 
-    def score(self, text: str | None) -> float:
+    def score(self, text: str | None) -> tuple[float, list[int]]:
+        """The score of a text, and the ids of the examples nearest to it."""
         vector = self.vectors(text)
         if vector is None:
-            return self.share
+            return self.share, []
         # Documents without any marked word have one vector, so they are searched for once.
         plain = len(vector[0]) == 1 and not vector[0][0]
         if plain and self.plain is not None:
@@ -144,18 +152,19 @@ class NearestExamples:
         ids, near = self.nearest(*vector)
         weight = near ** SHARPNESS
         other, toxic = weight @ self.votes[ids] if len(ids) else (0.0, 0.0)
-        score = float((toxic + PRIOR_VOTES * self.share) / (toxic + other + PRIOR_VOTES))
+        found = (float((toxic + PRIOR_VOTES * self.share) / (toxic + other + PRIOR_VOTES)),
+                 self.docs[ids[np.lexsort([self.docs[ids], -near])[:EVIDENCE]]].tolist())
         if plain:
-            self.plain = score
-        return score
+            self.plain = found
+        return found
 
 
 def vectorise(vectors: Vectors, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         rows = [vectors(text) or (np.zeros(0, np.int64), np.zeros(0)) for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), *(
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *(
             pa.array([row[i].tolist() for row in rows], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.float64())))],
-            ["label", "terms", "weights"])
+            ["doc_id", "label", "terms", "weights"])
 
 
 def association(n_toxic: int, n_other: int) -> F.Column:
@@ -182,20 +191,21 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) -> NearestE
               .orderBy(F.desc(F.col("toxic") - F.col("other")), "term").limit(TERMS).collect())
     total = sum(sizes.values())
     vectors = Vectors({r.term: float(np.log(1 + total / (r.toxic + r.other))) for r in chosen})
-    found = rows.select("text", "label").mapInArrow(
-        partial(vectorise, vectors), "label int, terms array<long>, weights array<double>").collect()
+    found = rows.select("doc_id", "text", "label").mapInArrow(
+        partial(vectorise, vectors), "doc_id long, label int, terms array<long>, weights array<double>").collect()
     return NearestExamples(vectors, [tuple(r) for r in found])
 
 
 def score_documents(docs: DataFrame, index: NearestExamples) -> DataFrame:
-    """``doc_id`` and ``score``, the likelihood that a document is toxic."""
+    """``doc_id``, ``score``, the likelihood that a document is toxic, and the ids of the ``nearest`` examples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            scores = [index.score(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            scores, nearest = zip(*map(index.score, batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(nearest, pa.list_(pa.int64()))],
+                                             ["doc_id", "score", "nearest"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, score double")
+        run, "doc_id long, score double, nearest array<long>")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,4 +213,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     scores = score_documents(docs, train(docs, table(spark, tables_dir, "labels")))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "nearest")

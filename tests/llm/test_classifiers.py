@@ -43,9 +43,9 @@ def test_index_finds_the_nearest_examples():
     names = [f"w{i}" for i in range(30)]
     vectors = toxicity.Vectors({name: 1 + i / 10 for i, name in enumerate(names)})
     texts = [" ".join(random.choice([*names, *"abcdefgh"], random.integers(1, 12))) for _ in range(900)]
-    rows = [(i % 2, *map(np.ndarray.tolist, vectors(text))) for i, text in enumerate(texts)]
+    rows = [(i, i % 2, *map(np.ndarray.tolist, vectors(text))) for i, text in enumerate(texts)]
     index = toxicity.NearestExamples(vectors, rows)
-    dense = np.zeros((len(set((tuple(t), tuple(np.round(w, 6))) for _, t, w in rows)), 40))
+    dense = np.zeros((len(set((tuple(t), tuple(np.round(w, 6))) for *_, t, w in rows)), 40))
     for term, (ids, weights, _) in index.postings.items():
         dense[ids, term] = weights
     for text in texts[:100]:
@@ -55,3 +55,6 @@ def test_index_finds_the_nearest_examples():
         ids, found = index.nearest(terms, values)
         assert set(np.flatnonzero(near > least + 1e-6)) <= set(ids) <= set(np.flatnonzero(near >= least - 1e-6))
         assert np.allclose(found, near[ids])
+        # The evidence for an example's own text is that example, or an earlier one with the same vector.
+        evidence = index.score(text)[1]
+        assert len(evidence) == toxicity.EVIDENCE and np.allclose(rows[evidence[0]][3], values)
