@@ -5,8 +5,11 @@ least some parts alike.  Documents with like parts form a group around the first
 Within a group, similar documents lie in blocks that store the union of their tokens; the
 overlap of a document with a union bounds its overlap with every member, so only blocks that
 reach the least overlap are opened.  Blocks whose members are already linked to the document
-stay closed too, which spares large groups of copies their many pairs.  Groups of more than
-``GROUP`` documents are compared in pairs of slices, each in a task of its own.
+stay closed too, which spares large groups of copies their many pairs.
+
+Groups of more than ``GROUP`` documents are cut into slices, each in a task of its own and each
+with the group's first document, so that what is linked to it needs no comparison across
+slices.  Only documents that are not linked to it are then compared with the other slices.
 
 Equal sets are one node of the join, held by the first document that has them.  Documents
 without words have an empty set and are linked with nothing.  Rows with equal ``doc_id`` are
@@ -27,7 +30,7 @@ from ledgerflow.llm.common import bounded, table, word_codes
 from ledgerflow.operators.components import components
 
 SHINGLE_WORDS, SIMILARITY = 3, 90
-GROUP, BLOCK = 4000, 32
+GROUP, BLOCK = 500, 32
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -162,29 +165,39 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
         for batch in bounded(batches):
             rows = [(*place, doc, shingles(text, words).tobytes()) for doc, text, places in zip(
                 *(batch.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True)
-                for place in sorted({(p["head"], p["slices"]) for p in places})]
+                for place in sorted({(p["head"], p["slice"]) for p in places})]
             for start in range(0, len(rows), 1000):
-                heads, slices, ids, sets = zip(*rows[start:start + 1000], strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(heads, pa.int64()), pa.array(slices, pa.string()),
+                heads, numbers, ids, sets = zip(*rows[start:start + 1000], strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(heads, pa.int64()), pa.array(numbers, pa.int64()),
                                                   pa.array(ids, pa.int64()), pa.array(sets, pa.binary())],
-                                                 ["head", "slices", "doc_id", "tokens"])
+                                                 ["head", "slice", "doc_id", "tokens"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, group, ids = None, None, []
 
         def links() -> pa.RecordBatch:
-            roots = [ids[group.root(i)] for i in range(len(ids))] if ids else []
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(roots, pa.int64())], ["high", "low"])
+            roots = [group.root(i) for i in range(len(ids))]
+            return pa.RecordBatch.from_arrays([
+                pa.array(ids, pa.int64()), pa.array([ids[root] for root in roots], pa.int64()),
+                pa.array([last[0] if last else None] * len(ids), pa.int64()), pa.array([root > 0 for root in roots], pa.bool_())],
+                ["high", "low", "head", "apart"])
 
         for batch in batches:
-            for head, slices, doc, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (head, slices) != last:
+            for head, number, doc, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (head, number) != last:
                     yield links()
-                    last, group, ids = (head, slices), Group(similarity), []
+                    last, group, ids = (head, number), Group(similarity), []
                 group.add(np.frombuffer(tokens, np.uint64))
                 ids.append(doc)
         yield links()
 
+    def compare(places: DataFrame) -> DataFrame:
+        """Links within each slice, and which documents are ``apart`` from the first one there."""
+        listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("head", "slice")).alias("places"))
+        sets = docs.join(listed, "doc_id").mapInArrow(read, "head long, slice long, doc_id long, tokens binary")
+        return sets.repartition("head", "slice").sortWithinPartitions("head", "slice", "doc_id").mapInArrow(
+            link, "high long, low long, head long, apart boolean").checkpoint()
+
     described = docs.mapInArrow(describe, "doc_id long, n_shingles long, same binary").checkpoint()
     # Grouped by more than the set, so that the last join shuffles both sides and Spark can split a common set.
     firsts = described.dropna().groupBy("same", "n_shingles").agg(F.min("doc_id").alias("first"))
@@ -199,16 +212,26 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
             .where((F.col("all") >= least) & (F.col("n") * F.col("heads") >= least)).select("head", "doc_id").distinct()
             .join(firsts.select(F.col("first").alias("doc_id")), "doc_id").checkpoint())
     # Grouped by more than the head for the same reason: a head may have very many documents.
-    counts = near.groupBy("head", F.col("head") > 0).agg(
-        F.ceil(F.count("*") / GROUP).cast("int").alias("n"),
-        F.bool_or(F.col("head") != F.col("doc_id")).alias("several")).where("several").select("head", "n")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int")
-    places = near.join(counts, "head").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
-        "doc_id", F.struct("head", F.concat_ws("-", F.least(own, "other"), F.greatest(own, "other")).alias("slices")).alias("at"))
-    sets = docs.join(places.groupBy("doc_id").agg(F.collect_list("at").alias("places")), "doc_id").mapInArrow(
-        read, "head long, slices string, doc_id long, tokens binary")
-    linked = components(sets.repartition("head", "slices").sortWithinPartitions("head", "slices", "doc_id").mapInArrow(
-        link, "high long, low long"))
+    groups = near.groupBy("head", F.col("head") > 0).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1").select(
+        "head", "pivot", F.ceil(F.col("n") / GROUP).alias("slices"))
+    members = near.join(groups, "head").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
+    every = F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    links = compare(members.select("doc_id", "head", F.explode(
+        F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array("own"))).alias("slice")))
+    sliced = members.where("slices > 1")
+    apart = sliced.join(links.where("apart").select("head", F.col("high").alias("doc_id")), ["head", "doc_id"]).checkpoint()
+    if not apart.isEmpty():
+        # Those apart are cut into chunks of their own, and each chunk meets every slice.
+        chunks = apart.groupBy("head", F.col("head") > 0).agg(F.ceil(F.count("*") / GROUP).alias("chunks")).select("head", "chunks")
+        chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
+        meet = apart.join(chunks, "head").withColumn("at", F.explode(every)).select(
+            "doc_id", "head", (F.col("at") * F.col("chunks") + chunk).alias("slice"))
+        others = sliced.join(chunks, "head").withColumn("at", F.explode(
+            F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).select(
+            "doc_id", "head", (F.col("own") * F.col("chunks") + F.col("at")).alias("slice"))
+        links = links.unionAll(compare(meet.unionAll(others)))
+    linked = components(links.select("high", "low"))
     classes = firsts.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
         "same", F.coalesce("component", "first").alias("component"))
     return described.join(classes, "same", "left").select(

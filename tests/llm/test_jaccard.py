@@ -46,7 +46,7 @@ def made_up_documents(n):
     return list(enumerate(docs, 10))
 
 
-@pytest.mark.parametrize(("size", "similarity", "group"), [(3, 90, 4000), (3, 90, 5), (5, 80, 4000)])
+@pytest.mark.parametrize(("size", "similarity", "group"), [(3, 90, 500), (3, 90, 5), (5, 80, 500)])
 def test_made_up_rows(spark, monkeypatch, size, similarity, group):
     monkeypatch.setattr(jaccard, "GROUP", group)
     docs = made_up_documents(250)
