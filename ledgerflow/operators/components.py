@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 def contract(links: DataFrame) -> DataFrame:
     """Point every node at the least node near it; components stay as they are."""
     both = links.unionAll(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
+    # Grouped by more than the node, so that the joins shuffle both sides and Spark can split a node with very many links.
+    node = "high", F.xxhash64("high").alias("hashed")
+    least = both.groupBy(*node).agg(F.least(F.min("low"), F.col("high")).alias("least")).drop("hashed")
     # Greater neighbours of a node are linked to its least neighbour, then smaller ones as well.
     large = both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    least = large.groupBy("high").agg(F.min("low").alias("least"))
+    least = large.groupBy(*node).agg(F.min("low").alias("least")).drop("hashed")
     joined = large.join(least, "high")
     return (joined.select(F.col("low").alias("high"), F.col("least").alias("low"))
             .unionAll(least.select("high", F.col("least").alias("low"))).where("low < high").distinct())
