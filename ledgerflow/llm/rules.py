@@ -3,9 +3,9 @@
 All of it runs in DataFrame functions.  The last rule compares two histograms of a document,
 of its character classes and of its language's commonest words beside all others, with the
 average document of that language by Jensen-Shannon distance.  The commonest words are
-those of letters only with the largest average share of a document.  Documents with fewer than ``LEAST_WORDS``
-words, or in a language with less than ``LEAST_SHARE`` of all documents, are too little to go
-by and pass it.
+those of letters only with the largest average share of a document.  Every language has its own,
+however few its documents are.  Documents with fewer than ``LEAST_WORDS`` words are too short to
+go by and pass it.
 
 Null and empty texts have no words and fail for being short.  Rows are judged one by one.
 """
@@ -28,8 +28,8 @@ CLASS_LIMIT, WORD_LIMIT = 0.3, 0.25
 # Character classes beside small ASCII letters and white space; all others make one more class.
 CLASSES = ["[A-Z]", "[0-9]", "[.,;:!?'\"()-]"]
 COMMON_WORDS = 12
-# Of all documents, so that there can be 100 languages at most, which are broadcast.
-LEAST_SHARE = 0.01
+# Up to so many languages are broadcast; more are joined by a shuffle.
+BROADCAST_LANGUAGES = 20_000
 
 
 def let(value: Column, use) -> Column:
@@ -54,10 +54,9 @@ def repeated_words(words: Column) -> Column:
 
 
 def common_words(docs: DataFrame) -> DataFrame:
-    """``lang`` and its commonest words, ``common_words``, for languages with enough documents."""
-    languages = docs.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SHARE * docs.count()).select("lang")
+    """``lang`` and its commonest words, ``common_words``, for every language."""
     share = F.floor(F.lit(10 ** 9) / F.size("words")).alias("share")
-    counts = (docs.join(F.broadcast(languages), "lang").where(F.size("words") >= LEAST_WORDS)
+    counts = (docs.where(F.col("lang").isNotNull() & (F.size("words") >= LEAST_WORDS))
               .select("lang", share, F.explode("words").alias("word")).groupBy("lang", "word").agg(F.sum("share").alias("share"))
               .where(F.col("word").rlike(r"^\p{L}+$")))
     # Spark keeps the first rows of each language before it shuffles them.
@@ -66,21 +65,24 @@ def common_words(docs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("word")).alias("common_words"))
 
 
+def with_language(docs: DataFrame, languages: DataFrame) -> DataFrame:
+    """``docs`` with the columns of their language, null where it has none."""
+    languages = languages.checkpoint()
+    return docs.join(F.broadcast(languages) if languages.count() <= BROADCAST_LANGUAGES else languages, "lang", "left")
+
+
 def counted(docs: DataFrame) -> DataFrame:
     """The counts that the rules need, and both histograms as shares."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), text.alias("text"),
                        F.array_remove(F.split(text, SPACE), "").alias("words"))
     text = F.col("text")
-    common = common_words(docs).checkpoint()
-    # At most COMMON_WORDS for each language.
-    every = sorted({word for row in common.collect() for word in row.common_words})
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     # Most of a text is small letters and spaces: the other classes are counted in what is left.
     rest = F.length("rest")
     classes = [rest - F.length(F.regexp_replace("rest", kind + "+", "")) for kind in CLASSES]
     white = F.length("text") - F.length("joined")
-    return (docs.join(F.broadcast(common), "lang", "left")
+    return (with_language(docs, common_words(docs))
             .withColumn("joined", F.array_join("words", ""))
             .withColumn("rest", F.regexp_replace("joined", "[a-z]+", ""))
             .select("doc_id", "lang", F.size("words").cast("long").alias("n_words"),
@@ -89,7 +91,7 @@ def counted(docs: DataFrame) -> DataFrame:
                     let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
                     repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
                     shares(F.array(white, F.length("joined") - rest, *classes, rest - reduce(Column.__add__, classes))).alias("classes"),
-                    let(let(F.filter("words", lambda w: w.isin(every)), lambda found: F.transform(
+                    let(let(F.filter("words", lambda w: F.array_contains("common_words", w)), lambda found: F.transform(
                         "common_words", lambda w: F.size(found) - F.size(F.array_remove(found, w)))),
                         lambda n: shares(F.concat(n, F.array(F.size("words") - F.aggregate(n, F.lit(0), lambda a, b: a + b))))
                         ).alias("common")))
@@ -122,7 +124,7 @@ def judge(docs: DataFrame) -> DataFrame:
         average("classes", len(CLASSES) + 3), average("common", COMMON_WORDS + 1))
     from_average = {f"{name}_distance": F.when(long_enough & F.col("average_common").isNotNull(), distance(F.col(histogram), F.col(f"average_{histogram}")))
                     for name, histogram in (("class", "classes"), ("word", "common"))}
-    return counts.join(F.broadcast(averages), "lang", "left").withColumns(from_average).select(
+    return with_language(counts, averages).withColumns(from_average).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("class_distance", F.lit(0.0)) <= CLASS_LIMIT)
          & (F.coalesce("word_distance", F.lit(0.0)) <= WORD_LIMIT)).alias("kept"), "class_distance", "word_distance")

@@ -49,6 +49,16 @@ def test_text_without_common_words(spark):
     assert rows[9].word_distance > rows[0].word_distance and rows[10].word_distance is None
 
 
+def test_language_with_few_documents(spark):
+    # Made up for the test: 10 documents in a language of their own among 1,200 others.
+    plain = " ".join(f"{w} {a}{w} {w}{a}" for a in "bdfgk" for w in ["ka", "lo", "mi", "nu", "pe", "ra", "so", "ti", "vu", "we", "xa", "zo"])
+    other = " ".join(a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnr")
+    docs = spark.createDataFrame([*((i, plain, "qx") for i in range(9)), (9, other, "qx"), *((i, "a b", "en") for i in range(10, 1210))],
+                                 "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in judge(docs).where("doc_id < 10").collect()}
+    assert {i: r.kept for i, r in rows.items()} == {i: i != 9 for i in range(10)}
+
+
 def by_hand(a, b):
     """Jensen-Shannon distance from entropies."""
     def entropy(shares):
