@@ -31,6 +31,7 @@ from ledgerflow.operators.components import components
 
 SHINGLE_WORDS, SIMILARITY = 3, 90
 GROUP, BLOCK = 500, 32
+MARKS = 1 << 26
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,6 +136,18 @@ def common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
 
 
+def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with a ``doc_id`` in ``ids`` and few others, found without a shuffle of ``docs``.
+
+    The ids are marked by hash in bitmaps of ``MARKS`` bits in all, which are broadcast.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(bitmaps), (bucket == F.col("bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)).select(*docs.columns)
+
+
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
@@ -163,14 +176,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            rows = [(*place, doc, shingles(text, words).tobytes()) for doc, text, places in zip(
-                *(batch.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True)
-                for place in sorted({(p["head"], p["slice"]) for p in places})]
-            for start in range(0, len(rows), 1000):
-                heads, numbers, ids, sets = zip(*rows[start:start + 1000], strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(heads, pa.int64()), pa.array(numbers, pa.int64()),
-                                                  pa.array(ids, pa.int64()), pa.array(sets, pa.binary())],
-                                                 ["head", "slice", "doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(
+                [shingles(text, words).tobytes() for text in batch.column("text").to_pylist()], pa.binary())], ["doc_id", "tokens"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, group, ids = None, None, []
@@ -193,9 +200,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
 
     def compare(places: DataFrame) -> DataFrame:
         """Links within each slice, and which documents are ``apart`` from the first one there."""
-        listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("head", "slice")).alias("places"))
-        sets = docs.join(listed, "doc_id").mapInArrow(read, "head long, slice long, doc_id long, tokens binary")
-        return sets.repartition("head", "slice").sortWithinPartitions("head", "slice", "doc_id").mapInArrow(
+        dealt = places.distinct().join(sets, "doc_id").select("head", "slice", "doc_id", "tokens")
+        return dealt.repartition("head", "slice").sortWithinPartitions("head", "slice", "doc_id").mapInArrow(
             link, "high long, low long, head long, apart boolean").checkpoint()
 
     described = docs.mapInArrow(describe, "doc_id long, n_shingles long, same binary").checkpoint()
@@ -216,6 +222,9 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: i
         F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1").select(
         "head", "pivot", F.ceil(F.col("n") / GROUP).alias("slices"))
     members = near.join(groups, "head").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
+    # Texts are shuffled once, and only those that may have a partner.
+    partners = members.select("doc_id").distinct()
+    sets = marked(docs, partners).join(partners, "doc_id").mapInArrow(read, "doc_id long, tokens binary").checkpoint()
     every = F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
     links = compare(members.select("doc_id", "head", F.explode(
         F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array("own"))).alias("slice")))

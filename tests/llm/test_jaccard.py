@@ -86,3 +86,13 @@ def test_words_with_equal_short_checksums_differ(spark):
     docs = [(1, "p gnyijstj q"), (2, "p etislvlf q"), (3, " ".join(f"id{i}" for i in range(200_000)))]
     got = jaccard.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted(tuple(r) for r in got) == [(1, 1, 1), (2, 1, 2), (3, 199_998, 3)]
+
+
+def test_texts_without_partners_are_left_out_before_the_shuffle(spark):
+    docs = spark.range(-20_000, 20_000).selectExpr("id AS doc_id", "'a' AS text")
+    ids = docs.where("doc_id % 100 = 0").select("doc_id")
+    found = jaccard.marked(docs, ids)
+    assert found.columns == docs.columns
+    assert found.join(ids, "doc_id").count() == 400
+    assert found.count() < 500
+    assert jaccard.marked(docs, ids.limit(0)).count() == 0
