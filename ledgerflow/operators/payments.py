@@ -65,6 +65,11 @@ def accepted_payments(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("fault").isNull()).select(*message_place(decoded), "msg_ts", *PAYMENT_FIELDS)
 
 
+def rejected_text_only(decoded: DataFrame, text: str = "raw") -> DataFrame:
+    """Decoded messages to keep for several outputs: accepted ones lose their ``text``, which the payment replaces."""
+    return decoded.withColumn(text, F.when(F.col("fault").isNotNull(), F.col(text)))
+
+
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """Quarantine rows: the message's place, ``msg_ts, raw, reason``."""
     return decoded.where(F.col("fault").isNotNull()).select(

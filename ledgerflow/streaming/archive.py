@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.text import utc_date
-from ledgerflow.operators.payments import accepted_payments, decode_messages, message_place
+from ledgerflow.operators.payments import accepted_payments, decode_messages, message_place, rejected_text_only
 from ledgerflow.streaming.runner import CATCH_UP, BatchTable
 
 ARCHIVE_SCHEMA = ("msg_offset BIGINT, msg_ts TIMESTAMP, transId BIGINT, userId STRING, amount BIGINT, transTime STRING, "
@@ -27,7 +27,7 @@ def start_archive(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigge
     rejected = BatchTable(messages.sparkSession, f"{out_dir}/rejected")
 
     def archive(raw: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(raw, "value").persist()
+        decoded = rejected_text_only(decode_messages(raw, "value").drop("raw"), "value").persist()
         try:
             rejected.write(decoded.where("fault IS NOT NULL").select(*place, "msg_ts", "value"), batch_id)
             (accepted_payments(decoded).withColumns({"msg_date": utc_date("msg_ts"), "batch_id": F.lit(batch_id)})

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.json_codec import encode_payment
 from ledgerflow.operators.payments import (accepted_payments, decode_messages, keep_large, message_place,
-                                           rejected_messages, stamp_status)
+                                           rejected_messages, rejected_text_only, stamp_status)
 from ledgerflow.schemas import PAYMENT_FIELDS
 from ledgerflow.sinks import print_lines
 from ledgerflow.streaming.runner import CATCH_UP, batch_path
@@ -44,7 +44,7 @@ def start_relay(messages: DataFrame, out_dir: str, checkpoint_dir: str, threshol
     example to send them to a topic (``message_log.publisher``); a replayed batch is sent again.
     """
     def write_batch(raw: DataFrame, batch_id: int) -> None:
-        batch = decode_messages(raw).persist()
+        batch = rejected_text_only(decode_messages(raw)).persist()
         try:
             rejected_messages(batch).write.mode("overwrite").parquet(
                 batch_path(f"{out_dir}/quarantine", batch_id))

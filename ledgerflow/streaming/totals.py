@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.payments import (USER_TOTALS_SQL, VIEW_NAME, accepted_payments, decode_messages,
-                                           message_place, payments_view, rejected_messages)
+                                           message_place, payments_view, rejected_messages, rejected_text_only)
 from ledgerflow.streaming.runner import CATCH_UP, BatchTable
 
 UPDATES_SCHEMA = "UserId STRING, AmountTT BIGINT, changed BOOLEAN, batch_id BIGINT"
@@ -47,7 +47,7 @@ def start_user_totals(messages: DataFrame, out_dir: str, checkpoint_dir: str, tr
 
     def upsert(raw: DataFrame, batch_id: int) -> None:
         spark = raw.sparkSession
-        decoded = decode_messages(raw).persist()
+        decoded = rejected_text_only(decode_messages(raw)).persist()
         try:
             quarantine.write(rejected_messages(decoded), batch_id)
             payments_view(accepted_payments(decoded), view_name)
