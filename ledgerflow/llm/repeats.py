@@ -3,8 +3,10 @@
 Every window of ``window`` symbols has an anchor, the gram in it with the least hash.  Equal
 windows have equal anchors, so only text around anchors that occur twice can repeat.  Such
 text is cut into segments that hold the anchor's windows whole, and is sent to the shard of
-the first document with that anchor; anchors that very many documents share get a shard of
-their own.  An index over each shard then decides exactly which windows occur earlier.
+the first document with that anchor; anchors in many places get a shard of their own.  Where
+even that would be large, the windows of an anchor are dealt by the longer text around it that
+they have in common, so a phrase that stands in ever more contexts doesn't gather in one task.
+An index over each shard then decides exactly which windows occur earlier.
 
 A document's rows are found again by ``doc_id``: it must be unique to tell documents apart.
 Rows with equal ids count as one document, null ids match nothing.
@@ -25,8 +27,10 @@ from ledgerflow.llm.common import bounded
 
 # Anchors in more places than this are not gathered at their first document.
 COMMON = 200
+# The windows of anchors in more places than this are dealt by the text around the anchor.
+CROWDED = 2000
 # Symbols that one index holds, unless a single shard has more.
-SHARD_SYMBOLS = 1 << 21
+SHARD_SYMBOLS = 1 << 19
 POSITION_BITS = 24
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,10 +64,8 @@ class Shard:
                      within + window <= np.repeat(sizes, sizes))
 
 
-def anchors(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of the anchor of each window, each anchor once."""
-    if len(symbols) < window:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def gram_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` symbols that start at each place."""
     value = symbols.astype(np.uint64) + np.uint64(1)
     value *= MIX
     value ^= value >> np.uint64(29)
@@ -75,6 +77,14 @@ def anchors(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np
     hashed = hashed * MIX
     hashed ^= hashed >> np.uint64(32)
     hashed *= MIX
+    return hashed
+
+
+def anchors(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of the anchor of each window, each anchor once."""
+    if len(symbols) < window:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashed = gram_hashes(symbols, gram)
     at = np.arange(len(hashed), dtype=np.uint64)
     least = hashed >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS) | at & np.uint64(2 ** POSITION_BITS - 1)
     span, size = window - gram + 1, 1
@@ -90,9 +100,28 @@ def anchors(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np
     return hashed[places], places
 
 
+def around(symbols: np.ndarray, found: list[tuple[int, int]], kind: Symbols) -> list[tuple[int, int, int]]:
+    """Shard, start and end of the windows of crowded anchors, a few neighbouring windows at a time.
+
+    Equal windows have their anchor at the same offset, so they are in the same part, and the
+    text that all windows of a part share names its shard.
+    """
+    hashed_places = anchors(symbols, kind.window, kind.gram)[1] if any(until > place for place, until in found) else None
+    places = np.concatenate([
+        hashed_places[slice(*np.searchsorted(hashed_places, [place, until + 1]))] if until > place else [place]
+        for place, until in found]).astype(np.int64)
+    step = max(1, kind.window // 8)
+    first = (places[:, None] - np.arange(kind.window - kind.gram, -1, -step)).ravel()
+    first = first[(first + step > 0) & (first + kind.window <= len(symbols))]
+    shards = gram_hashes(symbols, kind.window - step + 1)[first + step - 1].view(np.int64)
+    return list(zip(shards.tolist(), np.maximum(first, 0).tolist(),
+                    np.minimum(first + step - 1 + kind.window, len(symbols)).tolist(), strict=True))
+
+
 def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFrame:
     """``shard``, ``doc_id``, ``start`` and ``symbols`` of all text that may repeat.
 
+    ``several`` says that a segment holds the anchor more than once, and so may repeat itself.
     ``across`` asks for repeats between documents only.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,19 +144,23 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
                 if not places:
                     continue
                 symbols, last = kind.read(text), None
-                for shard, place, until in sorted((p["shard"], p["place"], p["until"]) for p in places):
-                    start, end = max(0, place - kind.window + kind.gram), min(len(symbols), until + kind.window)
+                parts = [(p["shard"], max(0, p["place"] - kind.window + kind.gram), min(len(symbols), p["until"] + kind.window),
+                          p["until"] > p["place"]) for p in places if p["shard"] is not None]
+                crowded = [(p["place"], p["until"]) for p in places if p["shard"] is None]
+                if crowded:
+                    parts += [(*part, False) for part in around(symbols, crowded, kind)]
+                for shard, start, end, several in sorted(parts):
                     if last and last[0] == shard and start <= last[3]:
-                        last[3] = end
+                        last[3], last[5] = max(last[3], end), True
                     else:
-                        last = [shard, doc, start, end, symbols]
+                        last = [shard, doc, start, end, symbols, several]
                         rows.append(last)
             if rows:
-                shards, ids, starts, ends, texts = zip(*rows, strict=True)
+                shards, ids, starts, ends, texts, several = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(shards, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
-                    pa.array([t[a:b].tobytes() for a, b, t in zip(starts, ends, texts, strict=True)])],
-                    ["shard", "doc_id", "start", "symbols"])
+                    pa.array([t[a:b].tobytes() for a, b, t in zip(starts, ends, texts, strict=True)]),
+                    pa.array(several, pa.bool_())], ["shard", "doc_id", "start", "symbols", "several"])
 
     found = docs.select("doc_id", "text").dropna().mapInArrow(find, "anchor long, doc_id long, place int, until int")
     # Counted before the shuffle and joined back.  Grouped by more than the anchor, so that the
@@ -136,11 +169,12 @@ def candidate_segments(docs: DataFrame, kind: Symbols, across: bool) -> DataFram
         F.min("doc_id").alias("first"), F.max("doc_id").alias("final"),
         F.sum(F.when(F.col("until") > F.col("place"), 2).otherwise(1)).alias("places"))
         .where(F.col("first") < F.col("final") if across else F.col("places") > 1)
-        .select("anchor", F.when(F.col("places") > COMMON, F.col("anchor")).otherwise(F.xxhash64("first")).alias("shard")))
+        .select("anchor", F.when(F.col("places") > CROWDED, F.lit(None)).when(F.col("places") > COMMON, F.col("anchor"))
+                .otherwise(F.xxhash64("first")).alias("shard")))
     places = found.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("shard", "place", "until")).alias("_places"))
     # The same left join as the one that removes the spans: Spark shuffles the texts once for both.
-    return docs.join(places, "doc_id", "left").mapInArrow(cut, "shard long, doc_id long, start int, symbols binary")
+    return docs.join(places, "doc_id", "left").mapInArrow(cut, "shard long, doc_id long, start int, symbols binary, several boolean")
 
 
 def repeated_spans(docs: DataFrame, kind: Symbols, index: Callable[[Shard, int], np.ndarray],
@@ -162,15 +196,19 @@ def repeated_spans(docs: DataFrame, kind: Symbols, index: Callable[[Shard, int],
             yield spans(doc[new], place[new], place[np.append(new[1:], len(at)) - 1] + kind.window if len(at) else place)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, last, seen = [], 0, None, {}
+        rows, size, last, seen, begun, alone = [], 0, None, {}, 0, False
         for batch in batches:
             again = []
-            for shard, doc, start, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for shard, doc, start, data, several in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if shard != last:
+                    if alone and len(rows) == begun + 1:
+                        # Nothing in the shard differs from this segment, and it doesn't repeat itself.
+                        size -= len(rows.pop()[2])
                     if size >= shard_symbols:
                         yield from settle(rows)
                         rows, size = [], 0
-                    last, seen = shard, {}
+                    last, seen, begun, alone = shard, {}, len(rows), True
+                alone = alone and not several
                 symbols = np.frombuffer(data, dtype)
                 # Of equal segments only the first needs the index: the others repeat it whole.
                 first = seen.setdefault(data, (doc, start))

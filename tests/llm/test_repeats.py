@@ -76,6 +76,27 @@ def test_repeated_words(spark, monkeypatch, window, common):
     assert len(rows) == len(docs)
 
 
+@pytest.mark.parametrize("window", [100, 30, 7])
+def test_crowded_anchors_lose_no_repeat(spark, monkeypatch, window):
+    monkeypatch.setattr(repeats, "CROWDED", 3)
+    docs = made_up_documents(70, " ")
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = suffix_array.remove_repeated_bytes(table, window).collect()
+    assert {r[0]: (*r[1:4], bytes(r[4])) for r in rows} == expected_bytes(docs, window)
+    rows = fm_index.remove_repeated_passages(table, window).collect()
+    assert {r[0]: tuple(r)[1:] for r in rows} == expected_words(docs, window)
+
+
+def test_phrase_in_many_contexts_is_not_one_shard(spark):
+    # Made-up texts that share one phrase, too short to be a repeat.
+    chance = random.Random(5)
+    noise = lambda: "".join(chance.choices("abcdefgh ", k=150))
+    docs = [(i, noise() + "one phrase of eighty letters that stands in each of these made-up texts, no more." + noise()) for i in range(5000)]
+    found = repeats.candidate_segments(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       repeats.Symbols(suffix_array.read_bytes, 100, 24), False)
+    assert max((r["count"] for r in found.groupBy("shard").count().collect()), default=0) <= 2000
+
+
 def test_both_on_real_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = sorted(map(tuple, docs.select("doc_id", "text").collect()))
