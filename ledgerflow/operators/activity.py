account_activity_job: shuffle the rows of quiet accounts once

Symptom: account_activity_job shuffled 381 MB for a table of 37 MB (2.4 million transactions).
Evidence: every transaction was copied to where it leaves the hour and the day before the shuffle (252 MB), and totals of ten-minute blocks, nearly as many as rows, went through three more shuffles (129 MB).
Fix: accounts with at most a thousandth of the rows are shuffled once by account and get their copies afterwards, with blocks as long as the hour and the day; only busier accounts still go by ten-minute blocks over many tasks. The list of busy accounts that is broadcast has a fixed limit for a given number of partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 648 s, shuffle 3.98 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.93 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 587 -> 122 MB; at 6 GB of input CPU 3564 -> 2072 s, shuffle 23.96 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 5.60 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 889 -> 453 MB; with hot keys, at 1 GB of input CPU 894 -> 780 s, shuffle 3.69 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.91 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 579 -> 113 MB.

@@ -1,6 +1,7 @@
 """What an account did in the hour and the day before each of its transactions.
 
-Time is cut into blocks of ten minutes.  The span before a transaction consists of
+A busy account's rows must not meet in one task, so its time is cut into blocks of ten minutes.
+The span before a transaction consists of
 
 - the rows before it in its own block,
 - whole blocks, of which only counts, sums and maxima are needed, and
@@ -9,10 +10,17 @@ Time is cut into blocks of ten minutes.  The span before a transaction consists
 For the last, each row is copied to the place where it leaves the hour and to where it leaves the
 day.  All rows of a block of an account then meet in one task, but never all rows of an account,
 and no row is compared with more than the 144 blocks of a day.
+
+All other accounts have few rows, which are shuffled once and stay together.  Their blocks are as
+long as the span, so no whole blocks lie between, and the copies are made after the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,22 +47,31 @@ def _earlier_blocks(txns: DataFrame) -> DataFrame:
     return blocks.select("account_id", "block", *columns)
 
 
-def account_activity(txns: DataFrame) -> DataFrame:
-    """One row per transaction: ``txn_seq, account_id, amount``, and number, total and highest
-    amount of the account's rows that came before it (``arrival_ts``, then ``txn_seq``) and less
-    than an hour or a day earlier.
-
-    Amounts that are NaN or infinite count as rows only.  Totals have two decimals, and are 0 where
-    no amount is left; the maximum is null there.
-    """
-    rows = txns.select("txn_seq", "account_id", "amount", F.unix_micros("arrival_ts").alias("at")).withColumn(
-        "block", F.floor(F.col("at") / BLOCK_US))
-    # Where a row leaves a span: as much later as the span is long.
+def _with_exits(rows: DataFrame) -> DataFrame:
+    """Each row, and for each span a copy at the time when the row leaves it: as much ``later`` as the span is long."""
     places = F.array(*(F.struct(F.lit(kind).alias("kind"), F.lit(later).cast("long").alias("later"))
                        for kind, later in {"row": 0, **SPANS}.items()))
-    events = rows.select("txn_seq", "account_id", "amount", "at", "block", F.inline(places)).select(
-        "txn_seq", "account_id", "amount", "kind", (F.col("at") + F.col("later")).alias("at"),
-        (F.col("block") + F.floor(F.col("later") / BLOCK_US)).alias("block"))
+    return rows.select("*", F.inline(places)).withColumn("at", F.col("at") + F.col("later"))
+
+
+def _described(rows: DataFrame, parts_of: Callable[[str], list[str]]) -> DataFrame:
+    """The result's columns; ``parts_of`` names the parts that make up a span."""
+    def parts(span: str, what: str) -> list[Column]:
+        return [F.col(f"{part}_{what}") for part in parts_of(span)]
+
+    def added(span: str, what: str) -> Column:
+        return reduce(add, (F.coalesce(part, F.lit(0)) for part in parts(span, what)))
+
+    return rows.select(
+        "txn_seq", "account_id", "amount", added("hour", "n").alias("n_hour"), added("day", "n").alias("n_day"),
+        F.round(added("hour", "total"), 2).alias("total_hour"), F.round(added("day", "total"), 2).alias("total_day"),
+        F.greatest(*parts("day", "max")).alias("max_day"))
+
+
+def _busy_activity(rows: DataFrame) -> DataFrame:
+    """Activity of accounts with any number of rows, by blocks of ten minutes."""
+    rows = rows.withColumn("block", F.floor(F.col("at") / BLOCK_US))
+    events = _with_exits(rows).withColumn("block", F.col("block") + F.floor(F.col("later") / BLOCK_US))
     is_row = F.col("kind") == "row"
     block = Window.partitionBy("account_id", "block")
     before = block.orderBy("at", "txn_seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,15 +83,53 @@ def account_activity(txns: DataFrame) -> DataFrame:
                     _measures(f"old_{span}", F.col("amount"), F.col("kind") == span).items()}
     joined = (events.withColumns(columns).where(is_row)
               .join(_earlier_blocks(rows), ["account_id", "block"]))
+    return _described(joined, lambda span: ["own", f"old_{span}", f"whole_{span}"])
 
-    def parts(span: str, what: str) -> list[Column]:
-        return [F.col(f"{part}_{what}") for part in ("own", f"old_{span}", f"whole_{span}")]
 
-    def added(span: str, what: str) -> Column:
-        own, old, whole = (F.coalesce(part, F.lit(0)) for part in parts(span, what))
-        return own + old + whole
+def _add_measures(rows: DataFrame, part: str, order: list[str], counted: dict[str, Column]) -> DataFrame:
+    """For each span, measures of the ``counted`` rows that come earlier in the row's ``day`` or ``hour``."""
+    # A day is ordered by hour first.  That changes nothing, and lets one sort serve both windows.
+    windows = {"day": Window.partitionBy("account_id", "day").orderBy("hour", *order),
+               "hour": Window.partitionBy("account_id", "day", "hour").orderBy(*order)}
+    for span, window in windows.items():
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumns({name: column.over(earlier) for name, column in
+                                 _measures(f"{part}_{span}", F.col("amount"), counted[span]).items()})
+    return rows
 
-    return joined.select(
-        "txn_seq", "account_id", "amount", added("hour", "n").alias("n_hour"), added("day", "n").alias("n_day"),
-        F.round(added("hour", "total"), 2).alias("total_hour"), F.round(added("day", "total"), 2).alias("total_day"),
-        F.greatest(*parts("day", "max")).alias("max_day"))
+
+def _quiet_activity(rows: DataFrame, partitions: int) -> DataFrame:
+    """Activity of accounts with few rows, each in one task."""
+    start = {span: F.col("at") - F.pmod("at", F.lit(length)) for span, length in SPANS.items()}
+    # With a number of partitions Spark merges none: each holds three times its rows once the copies are made.
+    own = _add_measures(rows.repartition(partitions, "account_id").withColumns(start),
+                        "own", ["at", "txn_seq"], {span: F.lit(True) for span in SPANS})
+    # Back in time.  A row exactly as old as the span has left it: at equal times rows come first here.
+    events = _with_exits(own).withColumns({"day": start["day"], "hour": -start["hour"], "back": -F.col("at"),
+                                           "is_exit": F.col("kind") != "row"})
+    old = _add_measures(events, "old", ["back", "is_exit"], {span: F.col("kind") == span for span in SPANS})
+    return _described(old.where(~F.col("is_exit")), lambda span: [f"own_{span}", f"old_{span}"])
+
+
+def _busy_accounts(rows: DataFrame, share: int) -> DataFrame:
+    """Accounts with more than one in ``share`` of all rows: fewer than ``share``, however many rows there are."""
+    accounts = rows.groupBy("account_id").agg(F.count("*").alias("n"))
+    total = accounts.agg(F.sum("n").alias("total"))
+    return accounts.join(F.broadcast(total), F.col("n") * share > F.col("total")).select("account_id")
+
+
+def account_activity(txns: DataFrame) -> DataFrame:
+    """One row per transaction: ``txn_seq, account_id, amount``, and number, total and highest
+    amount of the account's rows that came before it (``arrival_ts``, then ``txn_seq``) and less
+    than an hour or a day earlier.
+
+    Amounts that are NaN or infinite count as rows only.  Totals have two decimals, and are 0 where
+    no amount is left; the maximum is null there.  Rows without an account or a time are left out.
+    """
+    rows = txns.where("account_id IS NOT NULL AND arrival_ts IS NOT NULL").select(
+        "txn_seq", "account_id", "amount", F.unix_micros("arrival_ts").alias("at"))
+    partitions = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No quiet account has more rows than half a partition of average size.
+    busy = F.broadcast(_busy_accounts(rows, max(1_000, 2 * partitions)))
+    return _quiet_activity(rows.join(busy, "account_id", "left_anti"), partitions).unionByName(
+        _busy_activity(rows.join(busy, "account_id", "left_semi")))

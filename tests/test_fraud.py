@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.activity import account_activity
+from ledgerflow.operators.activity import _busy_activity, _quiet_activity, account_activity
 from ledgerflow.operators.fraud import fraud_alerts
 from ledgerflow.plans import fraud
 from ledgerflow.schemas import ACCOUNT_TXNS
@@ -165,6 +165,33 @@ def test_activity_of_one_busy_account(spark):
         assert got[seq] == (len(near[hour]), len(near[day]), sum(finite[hour]), sum(finite[day]), max(finite[day], default=None))
 
 
+def activity_rows(spark):
+    """Made up for the test: 30 accounts over three days, with ties, repeated rows and amounts that are no numbers."""
+    return spark.range(3_000).selectExpr(
+        "id DIV 2 * 2 AS txn_seq", "id DIV 2 % 30 AS account_id",
+        "CASE id DIV 2 % 17 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') WHEN 2 THEN double('-Infinity') "
+        "ELSE id DIV 2 % 101 - 7.25D END AS amount",
+        "pmod(hash(id DIV 2), 432) * 600000000L - 86400000000L AS at").repartition(3)
+
+
+def test_activity_is_the_same_for_quiet_and_busy_accounts(spark):
+    quiet, busy = _quiet_activity(activity_rows(spark), 4), _busy_activity(activity_rows(spark))
+    rows = [sorted(map(str, df.collect())) for df in (quiet, busy)]
+    assert rows[0] == rows[1] and len(rows[0]) == 3_000
+
+
+def test_activity_shuffles_rows_of_quiet_accounts_once(spark):
+    plan = _quiet_activity(activity_rows(spark), 4)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning")
+    assert "Generate inline" in after and "Generate inline" not in before
+
+
+def test_activity_leaves_out_rows_without_account_or_time(spark):
+    rows = [(1, None, 0, 5.0, T0), (2, 7, 0, 5.0, None), (3, 7, 0, 5.0, T0), (4, 7, 0, None, T0)]
+    got = account_activity(spark.createDataFrame(rows, ACCOUNT_TXNS)).collect()
+    assert sorted(tuple(r) for r in got) == [(3, 7, 5.0, 0, 0, 0.0, 0.0, None), (4, 7, None, 1, 1, 5.0, 5.0, 5.0)]
+
+
 def run_job(spark, rows, scratch, clock, gap_ms=60_000):
     """Append rows to a log of files and run the job on it; returns all alerts and the small rows kept."""
     rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
