account_activity_job: keep the shuffle partitions of busy accounts apart

Symptom: with one account holding a fifth of 24 million transactions, a task of account_activity_job took 772 MB for sorting, and 65 MB were spilled.
Evidence: Spark merged shuffle partitions by their compressed size, and rows of one account compress well, so the largest task read 2.3 million rows.
Fix: rows of busy accounts are dealt by account and ten-minute block into the number of partitions that the session sets, which Spark doesn't merge; their columns for the windows are made after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 648 s, shuffle 3.98 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.93 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 587 -> 122 MB; at 6 GB of input CPU 3564 -> 2072 s, shuffle 23.96 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 5.60 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 889 -> 453 MB; with hot keys, at 1 GB of input CPU 894 -> 780 s, shuffle 3.69 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.91 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 579 -> 113 MB.

@@ -68,7 +68,7 @@ def _described(rows: DataFrame, parts_of: Callable[[str], list[str]]) -> DataFra
         F.greatest(*parts("day", "max")).alias("max_day"))
 
 
-def _busy_activity(rows: DataFrame) -> DataFrame:
+def _busy_activity(rows: DataFrame, partitions: int) -> DataFrame:
     """Activity of accounts with any number of rows, by blocks of ten minutes."""
     rows = rows.withColumn("block", F.floor(F.col("at") / BLOCK_US))
     events = _with_exits(rows).withColumn("block", F.col("block") + F.floor(F.col("later") / BLOCK_US))
@@ -81,7 +81,7 @@ def _busy_activity(rows: DataFrame) -> DataFrame:
     for span in SPANS:
         columns |= {name: column.over(still_in) for name, column in
                     _measures(f"old_{span}", F.col("amount"), F.col("kind") == span).items()}
-    joined = (events.withColumns(columns).where(is_row)
+    joined = (events.repartition(partitions, "account_id", "block").withColumns(columns).where(is_row)
               .join(_earlier_blocks(rows), ["account_id", "block"]))
     return _described(joined, lambda span: ["own", f"old_{span}", f"whole_{span}"])
 
@@ -101,7 +101,6 @@ def _add_measures(rows: DataFrame, part: str, order: list[str], counted: dict[st
 def _quiet_activity(rows: DataFrame, partitions: int) -> DataFrame:
     """Activity of accounts with few rows, each in one task."""
     start = {span: F.col("at") - F.pmod("at", F.lit(length)) for span, length in SPANS.items()}
-    # With a number of partitions Spark merges none: each holds three times its rows once the copies are made.
     own = _add_measures(rows.repartition(partitions, "account_id").withColumns(start),
                         "own", ["at", "txn_seq"], {span: F.lit(True) for span in SPANS})
     # Back in time.  A row exactly as old as the span has left it: at equal times rows come first here.
@@ -128,8 +127,10 @@ def account_activity(txns: DataFrame) -> DataFrame:
     """
     rows = txns.where("account_id IS NOT NULL AND arrival_ts IS NOT NULL").select(
         "txn_seq", "account_id", "amount", F.unix_micros("arrival_ts").alias("at"))
+    # Spark merges no partitions if their number is given.  It would judge them by their size in the shuffle, but
+    # the windows sort wider rows, and for quiet accounts three times as many.
     partitions = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # No quiet account has more rows than half a partition of average size.
     busy = F.broadcast(_busy_accounts(rows, max(1_000, 2 * partitions)))
     return _quiet_activity(rows.join(busy, "account_id", "left_anti"), partitions).unionByName(
-        _busy_activity(rows.join(busy, "account_id", "left_semi")))
+        _busy_activity(rows.join(busy, "account_id", "left_semi"), partitions))

@@ -175,7 +175,7 @@ def activity_rows(spark):
 
 
 def test_activity_is_the_same_for_quiet_and_busy_accounts(spark):
-    quiet, busy = _quiet_activity(activity_rows(spark), 4), _busy_activity(activity_rows(spark))
+    quiet, busy = _quiet_activity(activity_rows(spark), 4), _busy_activity(activity_rows(spark), 4)
     rows = [sorted(map(str, df.collect())) for df in (quiet, busy)]
     assert rows[0] == rows[1] and len(rows[0]) == 3_000
 
@@ -186,6 +186,12 @@ def test_activity_shuffles_rows_of_quiet_accounts_once(spark):
     assert "Generate inline" in after and "Generate inline" not in before
 
 
+def test_activity_keeps_the_partitions_it_asks_for(spark):
+    # Merged ones would hold too many rows for one task once the windows widen them.
+    for activity in (_quiet_activity, _busy_activity):
+        assert activity(activity_rows(spark), 7).rdd.getNumPartitions() == 7
+
+
 def test_activity_leaves_out_rows_without_account_or_time(spark):
     rows = [(1, None, 0, 5.0, T0), (2, 7, 0, 5.0, None), (3, 7, 0, 5.0, T0), (4, 7, 0, None, T0)]
     got = account_activity(spark.createDataFrame(rows, ACCOUNT_TXNS)).collect()
